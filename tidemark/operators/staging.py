@@ -41,6 +41,18 @@ STAGED_COLUMNS = [
 ]
 
 
+def _check_exclusions(exclude: Iterable[str], key_cols: Sequence[str], reg_col: str | None) -> None:
+    """Key and registration fields always count in the hash.
+
+    Versioning relies on it: equal hashes must mean equal keys and equal registration days,
+    because a touch keeps the stored day and deletion is scoped by it.
+    """
+    protected = set(key_cols) | ({reg_col} if reg_col else set())
+    clash = protected & set(exclude)
+    if clash:
+        raise ValueError(f"key and registration fields cannot be left out of the hash: {sorted(clash)}")
+
+
 def _date_problem(reg_text: Column, reg_date: Column) -> Column:
     return F.when(reg_text.isNull(), F.lit("missing_date")).when(reg_date.isNull(), F.lit("bad_date"))
 
@@ -59,6 +71,7 @@ def stage_typed(
     A null key column counts as a missing key. With ``reg_col`` the registration day is read
     as ``yyyy-M-d``; a missing or unreadable day is flagged.
     """
+    _check_exclusions(exclude, key_cols, reg_col)
     canonical = canonical_record(batch, record_cols, exclude)
     reg_text = F.col(reg_col) if reg_col else F.lit(None).cast("string")
     reg_date = parse_day(reg_text) if reg_col else F.lit(None).cast("date")
@@ -93,6 +106,7 @@ def stage_json(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Fingerprint JSON bodies: one pandas UDF call per row parses, tags and canonicalises it."""
+    _check_exclusions(exclude, key_fields, reg_field)
     rec = json_record(
         F.col(raw_col),
         key_fields,

@@ -396,3 +396,172 @@ def validate_extract_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()]).alias("_r"),
     )
     return flagged.select("extract_id", "endpoint", F.explode("_r").alias("reason")).where(F.col("reason").isNotNull())
+
+
+def snapshot_diff(
+    spark: SparkSession,
+    data_dir: str,
+    first_window_end: dt.date = dt.date(2025, 10, 31),
+    rescan_day: dt.date = dt.date(2026, 1, 1),
+) -> DataFrame:
+    """Classify grant ids between the backfill slice ending ``first_window_end`` and the annual rescan.
+
+    Only rows registered on days both windows cover are compared; per id the sets of distinct
+    content hashes decide: ``new`` (only in the rescan), ``missing`` (only in the slice),
+    ``unchanged`` (equal sets) or ``changed``.
+    """
+    requests = _grant_requests(spark, data_dir)
+    a = requests.where((F.col("run_type") == "backfill") & (F.col("_win_end") == F.lit(first_window_end)))
+    b = requests.where((F.col("run_type") == "annual") & (F.to_date("requested_at") == F.lit(rescan_day)))
+    sides = a.select("extract_id", F.lit("a").alias("_side"), "_win_start", "_win_end").unionByName(
+        b.select("extract_id", F.lit("b").alias("_side"), "_win_start", "_win_end")
+    )
+    scope = sides.agg(F.max("_win_start").alias("_lo"), F.min("_win_end").alias("_hi"))
+    rows = tables.grant_extracts(spark, data_dir).join(F.broadcast(sides.select("extract_id", "_side")), "extract_id")
+    hashed = rows.select(
+        "id",
+        "_side",
+        parse_day("fechaAlta").alias("_day"),
+        row_hash(canonical_record(rows, tables.GRANT_RECORD_COLUMNS)).alias(H),
+    )
+    in_scope = hashed.join(F.broadcast(scope), F.col("_day").between(F.col("_lo"), F.col("_hi")))
+    per_id = in_scope.groupBy("id").agg(
+        F.array_sort(F.collect_set(F.when(F.col("_side") == "a", F.col(H)))).alias("_a"),
+        F.array_sort(F.collect_set(F.when(F.col("_side") == "b", F.col(H)))).alias("_b"),
+    )
+    status = (
+        F.when(F.size("_a") == 0, F.lit("new"))
+        .when(F.size("_b") == 0, F.lit("missing"))
+        .when(F.col("_a") == F.col("_b"), F.lit("unchanged"))
+        .otherwise(F.lit("changed"))
+    )
+    return per_id.select("id", status.alias("status"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables registered as views under their names). Tests compare
+# the Spark queries above with these independent formulations.
+
+HOT_KEY_REPORT_SQL = """
+WITH counts AS (SELECT idPersona, count(*) AS rows FROM grant_extracts GROUP BY idPersona),
+total AS (SELECT count(*) AS n FROM grant_extracts)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, idPersona) AS INTEGER) AS rank,
+       idPersona, rows, rows / n AS share
+FROM counts, total
+WHERE idPersona IS NOT NULL
+ORDER BY rows DESC, idPersona
+LIMIT 20
+"""
+
+PAGE_DUPLICATE_AUDIT_SQL = """
+WITH g AS (
+  SELECT extract_id, count(*) AS rows, count(DISTINCT id) AS distinct_keys FROM grant_extracts GROUP BY extract_id
+), gd AS (
+  SELECT extract_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM grant_extracts) GROUP BY extract_id
+), c AS (
+  SELECT extract_id, count(*) AS rows, count(DISTINCT numeroConvocatoria) AS distinct_keys FROM call_listings GROUP BY extract_id
+), cd AS (
+  SELECT extract_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM call_listings) GROUP BY extract_id
+)
+SELECT 'grant_extracts' AS source, extract_id, rows, distinct_rows, distinct_keys, rows - distinct_rows AS repeated_rows
+FROM g JOIN gd USING (extract_id)
+UNION ALL
+SELECT 'call_listings', extract_id, rows, distinct_rows, distinct_keys, rows - distinct_rows
+FROM c JOIN cd USING (extract_id)
+"""
+
+BATCH_CONFLICT_AUDIT_SQL = """
+WITH g AS (
+  SELECT extract_id, CAST(id AS VARCHAR) AS key, count(*) AS copies,
+         count(DISTINCT to_json(struct_pack(id, codConcesion, fechaConcesion, beneficiario, instrumento, importe,
+           ayudaEquivalente, urlBR, tieneProyecto, numeroConvocatoria, idConvocatoria, convocatoria,
+           descripcionCooficial, nivel1, nivel2, nivel3, codigoInvente, idPersona, fechaAlta))) AS variants
+  FROM grant_extracts GROUP BY extract_id, id
+), c AS (
+  SELECT extract_id, numeroConvocatoria AS key, count(*) AS copies,
+         count(DISTINCT to_json(struct_pack(id, mrr, numeroConvocatoria, descripcion, descripcionLeng,
+           fechaRecepcion, nivel1, nivel2, nivel3, codigoInvente))) AS variants
+  FROM call_listings GROUP BY extract_id, numeroConvocatoria
+)
+SELECT 'grant_extracts' AS source, extract_id, key, copies, variants FROM g WHERE variants > 1
+UNION ALL
+SELECT 'call_listings', extract_id, key, copies, variants FROM c WHERE variants > 1
+"""
+
+VALIDATE_EXTRACT_REQUESTS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN upper_bound = 'exclusive' THEN date_to - 1 ELSE date_to END AS last_day,
+         CASE run_type WHEN 'weekly' THEN 7 WHEN 'monthly' THEN 30 WHEN 'annual' THEN 365 END AS want_days,
+         CASE endpoint WHEN 'concesiones_busqueda' THEN 'exclusive' WHEN 'partidospoliticos_busqueda' THEN 'exclusive'
+                       WHEN 'convocatorias_busqueda' THEN 'inclusive' WHEN 'convocatorias' THEN 'inclusive' END AS want_bound
+  FROM extract_runs
+)
+SELECT extract_id, endpoint, 'reversed_range' AS reason FROM r WHERE date_from > date_to
+UNION ALL
+SELECT extract_id, endpoint, 'missing_window' FROM r
+WHERE run_type <> 'full' AND (date_from IS NULL OR date_to IS NULL OR upper_bound IS NULL)
+UNION ALL
+SELECT extract_id, endpoint, 'window_on_snapshot' FROM r
+WHERE run_type = 'full' AND (date_from IS NOT NULL OR date_to IS NOT NULL OR upper_bound IS NOT NULL)
+UNION ALL
+SELECT extract_id, endpoint, 'wrong_bound' FROM r
+WHERE run_type <> 'full' AND want_bound IS NOT NULL AND upper_bound IS NOT NULL AND upper_bound <> want_bound
+UNION ALL
+SELECT extract_id, endpoint, 'wrong_length' FROM r
+WHERE want_days IS NOT NULL AND date_from IS NOT NULL AND date_to IS NOT NULL
+  AND (last_day - date_from + 1 <> want_days
+       OR last_day <> CAST(timezone('UTC', requested_at) AS DATE) - 1)
+"""
+
+WINDOW_CASCADE_COVERAGE_SQL = """
+WITH req AS (
+  SELECT requested_at, run_type, date_from AS lo, date_to - 1 AS hi
+  FROM extract_runs
+  WHERE endpoint = 'concesiones_busqueda' AND date_from <= date_to
+), days AS (
+  SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)
+)
+SELECT day, count(requested_at) AS requests, min(requested_at) AS first_at, max(requested_at) AS last_at,
+       arg_max(run_type, (hi - lo, requested_at)) AS widest
+FROM days LEFT JOIN req ON day BETWEEN lo AND hi
+GROUP BY day
+"""
+
+WINDOW_BOUNDARY_AUDIT_SQL = """
+WITH req AS (
+  SELECT extract_id, date_from AS lo, date_to - 1 AS hi FROM extract_runs
+  WHERE endpoint = 'concesiones_busqueda' AND date_from <= date_to
+    AND CAST(timezone('UTC', requested_at) AS DATE) = DATE '2026-01-01'
+), rows AS (
+  SELECT try_strptime(fechaAlta, '%Y-%-m-%-d')::DATE AS d FROM grant_extracts WHERE extract_id IN (SELECT extract_id FROM req)
+), days AS (
+  SELECT CAST(x AS DATE) AS day FROM req, range(lo, hi, INTERVAL 1 DAY) t(x)
+)
+SELECT day,
+       (SELECT count(*) FROM rows WHERE d = day) AS rows_day,
+       (SELECT count(*) FROM rows WHERE d = day + 1) AS rows_next,
+       (SELECT count(*) FROM rows WHERE d BETWEEN day AND day + 1) AS rows_pair,
+       0 AS overlap,
+       (SELECT count(*) FROM rows WHERE d BETWEEN day AND day + 1)
+         = (SELECT count(*) FROM rows WHERE d = day) + (SELECT count(*) FROM rows WHERE d = day + 1) AS additive
+FROM days
+"""
+
+LATE_ARRIVAL_AUDIT_SQL = """
+WITH req AS (
+  SELECT extract_id, requested_at, date_from AS lo, date_to - 1 AS hi FROM extract_runs
+  WHERE endpoint = 'concesiones_busqueda' AND date_from <= date_to
+), rows AS (
+  SELECT g.id, g.fechaAlta, g.fetched_at, g.page_no, r.requested_at
+  FROM grant_extracts g JOIN req r USING (extract_id)
+), firsts AS (
+  SELECT id, try_strptime(arg_min(fechaAlta, (requested_at, fetched_at, page_no)), '%Y-%-m-%-d')::DATE AS reg_day,
+         min(requested_at) AS first_seen
+  FROM rows GROUP BY id
+)
+SELECT f.id, f.reg_day, min(r.requested_at) AS first_covering, f.first_seen,
+       count(*) FILTER (WHERE r.requested_at < f.first_seen) AS missed
+FROM firsts f JOIN req r ON f.reg_day BETWEEN r.lo AND r.hi
+GROUP BY f.id, f.reg_day, f.first_seen
+HAVING f.first_seen > min(r.requested_at)
+"""

@@ -4,18 +4,16 @@ Two ways to run an entity:
 
 * ``write_sync`` publishes the result of a set-based fold (all requests at once): the history
   table(s), the run log, the error log and the last-success marker, in a fresh folder.
-* ``HistoryStore`` keeps a history that grows one request at a time, as a daily job does.
-  Plain Parquet has no transactions, so every run writes its rows to folders of its own
-  (``current/run_id=N`` holds the whole current set, ``closed/run_id=N`` the rows that run
-  closed) and only then appends its ``success`` event. Readers take ``current`` from the
-  latest successful run and ``closed`` from all successful runs, so a run that fails or
-  stops half way is invisible, and rerunning a request that already succeeded is skipped.
+* ``HistoryStore`` keeps a history that grows one request (or one micro-batch) at a time, as
+  a daily job does. Plain Parquet has no transactions, so every commit writes its rows to
+  folders of its own (``current/commit=C`` holds the whole current set, ``closed/commit=C``
+  the rows that commit closed) and only then appends one row to the commit log. Readers take
+  ``current`` from the latest commit and ``closed`` from all commits, so a run that fails or
+  stops half way is invisible, and rerunning a request that a commit already holds is skipped.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,29 +53,23 @@ def write_sync(spark: SparkSession, result: SyncResult, name: str, folder: str |
     return written.select(*history.columns)
 
 
+COMMIT_SCHEMA = "table_name string, commit string, seq long, run_ids array<long>"
+
+
 class HistoryStore:
-    """Histories committed run by run, with the run log as the source of truth (module docstring)."""
+    """Histories committed run by run; a commit log decides what readers see (module docstring).
+
+    Layout under ``root``: ``<table>/current/commit=<c>`` (the whole current set after commit
+    ``c``), ``<table>/closed/commit=<c>`` (rows closed by ``c``), ``_commits`` (one row per
+    commit: table, name, sequence number and the run ids it applied), ``_sync_runs``,
+    ``_sync_errors`` and ``_sync_state``. A commit becomes visible when its ``_commits`` row is
+    appended, after its data folders are complete.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- paths -------------------------------------------------------------------------------
-    def _runs_path(self) -> str:
-        return f"{self.root}/_sync_runs"
-
-    def _errors_path(self) -> str:
-        return f"{self.root}/_sync_errors"
-
-    def _state_path(self) -> str:
-        return f"{self.root}/_sync_state"
-
-    def _current_path(self, table: str, run_id: int) -> str:
-        return f"{self.root}/{table}/current/run_id={run_id}"
-
-    def _closed_root(self, table: str) -> str:
-        return f"{self.root}/{table}/closed"
-
     # -- reads -------------------------------------------------------------------------------
     def _read(self, path: str, schema) -> DataFrame:
         try:
@@ -86,53 +78,90 @@ class HistoryStore:
             return self.spark.createDataFrame([], schema)
 
     def run_log(self) -> DataFrame:
-        return self._read(self._runs_path(), RUN_EVENT_SCHEMA)
+        return self._read(f"{self.root}/_sync_runs", RUN_EVENT_SCHEMA)
 
     def error_log(self) -> DataFrame:
-        return self._read(self._errors_path(), ERROR_SCHEMA)
-
-    def successful_runs(self, table: str) -> list[int]:
-        """Run ids with a ``success`` event for ``table``, oldest first (one row per run)."""
-        rows = (
-            self.run_log()
-            .where((F.col("table_name") == table) & (F.col("event") == "success"))
-            .groupBy("run_id")
-            .agg(F.min("occurred_at").alias("at"))
-            .orderBy("at", "run_id")
-            .collect()
-        )
-        return [r["run_id"] for r in rows]
+        return self._read(f"{self.root}/_sync_errors", ERROR_SCHEMA)
+
+    def sync_state(self) -> DataFrame:
+        return self._read(f"{self.root}/_sync_state", "table_name string, last_synced_at timestamp, last_run_id long")
+
+    def commits(self, table: str) -> list:
+        """Commits of ``table`` in order (one small row per commit)."""
+        rows = self._read(f"{self.root}/_commits", COMMIT_SCHEMA).where(F.col("table_name") == table).collect()
+        return sorted(rows, key=lambda r: r["seq"])
+
+    def applied_runs(self, table: str) -> set[int]:
+        return {run_id for row in self.commits(table) for run_id in row["run_ids"]}
 
     def read(self, table: str) -> DataFrame | None:
         """The published history of ``table``: latest current set plus every committed close."""
-        runs = self.successful_runs(table)
-        if not runs:
+        commits = self.commits(table)
+        if not commits:
             return None
-        current = self._read(self._current_path(table, runs[-1]), HISTORY_SCHEMA)
-        try:
-            closed = (
-                self.spark.read.option("basePath", self._closed_root(table))
-                .parquet(self._closed_root(table))
-                .where(F.col("run_id").isin(runs))
-                .select(*HISTORY_COLUMNS)
-            )
-        except AnalysisException:
-            closed = self.spark.createDataFrame([], HISTORY_SCHEMA)
+        names = [row["commit"] for row in commits]
+        current = self._read(f"{self.root}/{table}/current/commit={names[-1]}", HISTORY_SCHEMA)
+        # Every commit wrote its closed folder (possibly empty); the schema is declared.
+        closed_paths = [f"{self.root}/{table}/closed/commit={name}" for name in names]
+        closed = self.spark.read.schema(HISTORY_SCHEMA).parquet(*closed_paths)
         return closed.unionByName(current.select(*HISTORY_COLUMNS))
 
     # -- writes ------------------------------------------------------------------------------
     def _append_events(self, rows: DataFrame) -> None:
-        rows.select(*RUN_EVENT_COLUMNS).write.mode("append").parquet(self._runs_path())
+        rows.select(*RUN_EVENT_COLUMNS).write.mode("append").parquet(f"{self.root}/_sync_runs")
+
+    def _started(self, requests: DataFrame, table: str) -> None:
+        self._append_events(
+            requests.select(
+                F.col("extract_id").alias("run_id"),
+                F.lit(table).alias("table_name"),
+                "run_type",
+                F.lit("started").alias("event"),
+                F.col("requested_at").alias("occurred_at"),
+                *[F.lit(None).cast("long").alias(c) for c in ("rows_fetched", "rows_inserted", "rows_soft_deleted", "rows_skipped")],
+                F.lit(None).cast("string").alias("error"),
+            )
+        )
 
-    def _event(self, run_id: int, table: str, run_type: str, event: str, at: dt.datetime, error: str | None = None):
-        row = [(run_id, table, run_type, event, at, None, None, None, None, error)]
-        return self.spark.createDataFrame(row, RUN_EVENT_SCHEMA)
+    def apply_many(
+        self, spec: EntitySpec, requests: DataFrame, staged: DataFrame, commit: str, run_ids: list[int] | None = None
+    ) -> list[dict]:
+        """Apply, in request order, every request of ``staged`` not yet committed; commit them together.
+
+        ``requests`` is the endpoint's request log (``endpoint_requests``); only requests whose
+        rows appear in ``staged`` (or, when given, those of ``run_ids``, which may have no rows at
+        all) and that no earlier commit applied are run. Returns their per-request reports.
+        """
+        if run_ids is None:
+            run_ids = [r["extract_id"] for r in staged.select("extract_id").distinct().collect()]
+        present = list(run_ids)
+        done = self.applied_runs(spec.name)
+        todo = [e for e in present if e not in done]
+        if not todo:
+            return []
+        batch_requests = requests.where(F.col("extract_id").isin(todo) & F.col("_valid"))
+        self._started(batch_requests, spec.name)
+        history = self.read(spec.name)
+        result = sync_entity(spec, batch_requests, staged.where(F.col("extract_id").isin(todo)), history)
+        reports = [r.asDict() for r in result.requests.collect()]
+        applied = [r["extract_id"] for r in reports if r["status"] == "success"]
+        table_root = f"{self.root}/{spec.name}"
+        result.fold.current().write.mode("overwrite").parquet(f"{table_root}/current/commit={commit}")
+        result.fold.newly_closed().write.mode("overwrite").parquet(f"{table_root}/closed/commit={commit}")
+        seq = len(self.commits(spec.name)) + 1
+        marker = self.spark.createDataFrame([(spec.name, commit, seq, applied)], COMMIT_SCHEMA)
+        marker.write.mode("append").parquet(f"{self.root}/_commits")
+        # After the commit: terminal events, rejected bodies of successful runs, the marker.
+        self._append_events(run_log_rows(result.requests).where(F.col("event") != "started"))
+        result.errors.select(*ERROR_COLUMNS).write.mode("append").parquet(f"{self.root}/_sync_errors")
+        sync_state_rows(self.run_log()).write.mode("overwrite").parquet(f"{self.root}/_sync_state")
+        return reports
 
     def apply(self, spec: EntitySpec, request: DataFrame, staged: DataFrame) -> dict | None:
-        """Apply one request (a one-row ``endpoint_requests`` frame) and commit it.
+        """Apply one request (a one-row ``endpoint_requests`` frame) as its own commit.
 
-        Returns its counters, or None when the run had already succeeded. On any error a
-        ``failed`` event is appended and the published history stays as it was.
+        Returns its report, or None when it was already applied. On an error a ``failed``
+        event is appended and the published history stays as it was.
         """
         meta = request.select("extract_id", "run_type", "requested_at", "_valid").collect()
         if len(meta) != 1:
@@ -140,31 +169,25 @@ class HistoryStore:
         run_id, run_type, at, valid = meta[0]
         if not valid:
             return {"extract_id": run_id, "status": "rejected", "error": "reversed range"}
-        if run_id in self.successful_runs(spec.name):
+        if run_id in self.applied_runs(spec.name):
             return None
-        self._append_events(self._event(run_id, spec.name, run_type, "started", at))
         try:
-            history = self.read(spec.name)
-            result = sync_entity(spec, request, staged, history)
-            report = result.requests.collect()[0].asDict()
-            if report["status"] != "success":
-                self._append_events(self._event(run_id, spec.name, run_type, "failed", at, report["error"]))
-                return report
-            result.fold.current().write.mode("overwrite").parquet(self._current_path(spec.name, run_id))
-            result.fold.newly_closed().write.mode("overwrite").parquet(f"{self._closed_root(spec.name)}/run_id={run_id}")
-            # The success event publishes the run; rejected bodies are stored after it.
-            success = run_log_rows(result.requests).where(F.col("event") == "success")
-            self._append_events(success)
-            result.errors.select(*ERROR_COLUMNS).write.mode("append").parquet(self._errors_path())
-            self._write_state()
-            return report
-        except Exception as exc:  # the failure is recorded, then re-raised for the caller
-            self._append_events(self._event(run_id, spec.name, run_type, "failed", at, str(exc)[:2000]))
+            reports = self.apply_many(
+                spec, request, staged.where(F.col("extract_id") == run_id), f"run-{run_id}", run_ids=[run_id]
+            )
+        except Exception as exc:  # recorded in the run log, then raised to the caller
+            row = [(run_id, spec.name, run_type, "failed", at, None, None, None, None, str(exc)[:2000])]
+            self._append_events(self.spark.createDataFrame(row, RUN_EVENT_SCHEMA))
             raise
+        return reports[0] if reports else {"extract_id": run_id, "status": "success", "fetched": 0}
 
-    def _write_state(self) -> None:
-        state = sync_state_rows(self.run_log())
-        state.write.mode("overwrite").parquet(self._state_path())
 
-    def sync_state(self) -> DataFrame:
-        return self._read(self._state_path(), "table_name string, last_synced_at timestamp, last_run_id long")
+def rewrite_history(spark: SparkSession, history: DataFrame, name: str, target: str | None = None) -> DataFrame:
+    """Write a repaired history as a new table version and return it as written.
+
+    The repaired rows go to a fresh folder; the old version stays until readers are pointed
+    at the new one, so a failure half way never leaves a partial table.
+    """
+    target = target or new_run_folder(spark, name)
+    history.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(*HISTORY_COLUMNS)

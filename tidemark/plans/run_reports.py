@@ -52,3 +52,80 @@ def error_log(spark: SparkSession, data_dir: str, target: str | None = None) ->
     errors = union_results(jobs).errors
     errors.write.mode("append").parquet(target)
     return spark.read.parquet(target).orderBy(F.col("error_id").desc())
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables registered as views under their names).
+
+_RUN_STATE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM sync_events),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY table_name, run_id
+    ORDER BY occurred_at DESC,
+             CASE event WHEN 'failed' THEN 2 WHEN 'success' THEN 1 ELSE 0 END DESC) AS rn
+  FROM e
+), runs AS (
+  SELECT table_name, run_id,
+         min(occurred_at) FILTER (WHERE event = 'started') AS started_at,
+         max(occurred_at) FILTER (WHERE event IN ('success', 'failed')) AS last_terminal_at,
+         arg_max(run_type, occurred_at) AS run_type
+  FROM e GROUP BY table_name, run_id
+), status AS (
+  SELECT r.table_name, r.run_id, r.run_type, k.event AS status, r.started_at, r.last_terminal_at,
+         CASE WHEN k.event <> 'started' THEN k.occurred_at END AS finished_at,
+         CASE WHEN k.event <> 'started' THEN k.rows_fetched END AS rows_fetched,
+         CASE WHEN k.event <> 'started' THEN k.rows_inserted END AS rows_inserted,
+         CASE WHEN k.event <> 'started' THEN k.rows_soft_deleted END AS rows_soft_deleted,
+         CASE WHEN k.event <> 'started' THEN k.rows_skipped END AS rows_skipped,
+         CASE WHEN k.event <> 'started' THEN k.error END AS error
+  FROM runs r JOIN ranked k ON k.table_name = r.table_name AND k.run_id = r.run_id AND k.rn = 1
+)
+"""
+
+RUN_STATUS_SQL = _RUN_STATE_SQL + """
+SELECT table_name, run_id, run_type, status, started_at, finished_at, rows_fetched, rows_inserted,
+       rows_soft_deleted, rows_skipped, error,
+       row_number() OVER (PARTITION BY table_name ORDER BY started_at DESC NULLS LAST, run_id DESC) = 1 AS latest
+FROM status
+"""
+
+RUN_DURATIONS_SQL = _RUN_STATE_SQL + """
+SELECT table_name, run_id, status,
+       (epoch_us(last_terminal_at) - epoch_us(started_at)) / 1e6 AS seconds
+FROM status
+WHERE started_at IS NOT NULL AND last_terminal_at IS NOT NULL
+"""
+
+SYNC_WATERMARK_SQL = """
+SELECT table_name, max(occurred_at) AS last_synced_at, arg_max(run_id, (occurred_at, run_id)) AS last_run_id
+FROM sync_events WHERE event = 'success' GROUP BY table_name
+"""
+
+RUN_COUNTERS_DAILY_SQL = """
+WITH ok AS (
+  SELECT table_name, run_id,
+         arg_max((occurred_at, rows_fetched, rows_inserted, rows_soft_deleted, rows_skipped), occurred_at) AS e
+  FROM (SELECT DISTINCT * FROM sync_events WHERE event = 'success')
+  GROUP BY table_name, run_id
+)
+SELECT table_name, CAST(timezone('UTC', e[1]) AS DATE) AS day, count(*) AS runs,
+       coalesce(sum(e[2]), 0) AS rows_fetched, coalesce(sum(e[3]), 0) AS rows_inserted,
+       coalesce(sum(e[4]), 0) AS rows_soft_deleted, coalesce(sum(e[5]), 0) AS rows_skipped
+FROM ok GROUP BY ALL
+"""
+
+RESUME_AFTER_STOP_SQL = """
+WITH e AS (SELECT DISTINCT * FROM sync_events),
+latest AS (
+  SELECT table_name, run_id, arg_max(event, (occurred_at, CASE event WHEN 'failed' THEN 2 WHEN 'success' THEN 1 ELSE 0 END)) AS last,
+         bool_or(event = 'success') AS has_success
+  FROM e GROUP BY table_name, run_id
+)
+SELECT r.extract_id, r.endpoint AS table_name, r.requested_at,
+       CASE WHEN l.last IS NULL THEN 'not_run' WHEN l.last = 'failed' THEN 'failed' ELSE 'unfinished' END AS status
+FROM extract_runs r
+LEFT JOIN latest l ON l.run_id = r.extract_id AND l.table_name = r.endpoint
+WHERE ((r.date_from IS NULL AND r.date_to IS NULL) OR r.date_from <= r.date_to)
+  AND NOT coalesce(l.has_success, false)
+"""
