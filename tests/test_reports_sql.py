@@ -6,7 +6,7 @@ import pytest
 
 from tidemark.plans import extract_audits, run_reports
 
-from conftest import assert_same, duck
+from compare import assert_same, duck
 
 CASES = [
     ("hot_key_report", extract_audits.hot_key_report, extract_audits.HOT_KEY_REPORT_SQL),
