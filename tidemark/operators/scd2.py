@@ -111,7 +111,7 @@ def fold(
     )
     if bounds is None:
         bounds = request_bounds(req)
-    n_requests, covered_days = bounds
+    n_requests, covered_days, n_full = bounds
     if n_requests > BROADCAST_ROW_LIMIT:
         raise ValueError(f"{n_requests} requests in one fold; split the fold into smaller runs")
 
@@ -141,8 +141,11 @@ def fold(
     )
     parts = [new]
     closed = None
+    untouched = None
     if history is not None:
         live = history.where(F.col("_is_current"))
+        if n_full == 0:
+            live, untouched = _split_live(live, events, req, covered_days)
         parts.append(
             live.select(
                 F.col(K),
@@ -227,13 +230,43 @@ def fold(
         F.col("_f._reg_date").alias("_reg_date"),
         F.col("_f.payload").alias("payload"),
     )
+    if untouched is not None:
+        folded = folded.unionByName(untouched)
     full = closed.unionByName(folded) if closed is not None else folded
     classified = obs.select(K, H, "_seq", "_kind", F.col("_del")["seq"].alias("_deleted_by"))
     return FoldResult(history=full, classified=classified, touched_versions=folded)
 
 
-def request_bounds(requests: DataFrame) -> tuple[int, int]:
-    """``(requests, covered day-slots)``: size bounds of the fold's lookup tables.
+def _split_live(live: DataFrame, events: DataFrame, req: DataFrame, covered_days: int):
+    """Split current rows into those the requests can change and those they cannot.
+
+    Without a full snapshot among the requests, a current row can only change when its key is
+    in a batch or its registration day lies in some request's window. The rest pass through
+    without being shuffled, which keeps a daily window cheap against a large history. The
+    batch keys are broadcast only when their counted number is within the limit; otherwise
+    every current row goes through the fold.
+    """
+    keys = events.select(K).distinct()
+    n_keys = keys.count()
+    if n_keys > BROADCAST_ROW_LIMIT or covered_days > BROADCAST_ROW_LIMIT:
+        return live, None
+    hit = F.broadcast(keys.select(K, F.lit(True).alias("_key_hit")))
+    days = (
+        req.where((F.col("_delete") == DELETE_WINDOW) & (F.col("_win_start") <= F.col("_win_end")))
+        .select(F.explode(F.sequence("_win_start", "_win_end")).alias("_hit_day"))
+        .distinct()
+        .select("_hit_day", F.lit(True).alias("_day_hit"))
+    )
+    flagged = live.join(hit, K, "left").join(F.broadcast(days), live["_reg_date"] == F.col("_hit_day"), "left")
+    affected = F.coalesce(F.col("_key_hit"), F.lit(False)) | F.coalesce(F.col("_day_hit"), F.lit(False))
+    return (
+        flagged.where(affected).select(*HISTORY_COLUMNS),
+        flagged.where(~affected).select(*HISTORY_COLUMNS),
+    )
+
+
+def request_bounds(requests: DataFrame) -> tuple[int, int, int]:
+    """``(requests, covered day-slots, full snapshots)``: size bounds of the fold's lookup tables.
 
     Computed from the request log (one row per request), which is cheap; callers that filter
     requests later may pass the bounds of the unfiltered log, since filtering only shrinks them.
@@ -242,8 +275,9 @@ def request_bounds(requests: DataFrame) -> tuple[int, int]:
     row = requests.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(win, F.datediff("_win_end", "_win_start") + 1)).alias("days"),
+        F.count_if(F.col("_delete") == DELETE_FULL).alias("full"),
     ).collect()[0]
-    return int(row["n"] or 0), int(row["days"] or 0)
+    return int(row["n"] or 0), int(row["days"] or 0), int(row["full"] or 0)
 
 
 def request_counters(classified: DataFrame) -> DataFrame:
