@@ -82,3 +82,17 @@ def test_store_commits_are_resumable(spark, small_dir):
     assert _rows(one_by_one) == _rows(at_once)
     log = store.run_log()
     assert log.where("event = 'started'").count() == len(ids)
+
+
+def test_scoped_catalog_fold_equals_one_fold_per_endpoint(spark, small_dir):
+    endpoints = ["sectores", "objetivos", "organos", "reglamentos"]
+    together = catalogs.catalogs_result(spark, small_dir, endpoints)
+    apart = None
+    for e in endpoints:
+        h = catalogs.catalog_result(spark, small_dir, e).history.select(F.lit(e).alias("table_name"), "*")
+        apart = h if apart is None else apart.unionByName(h)
+    assert _rows(together.history) == _rows(apart)
+    counters = {r["extract_id"]: r["soft_deleted"] for r in together.requests.collect()}
+    assert len(counters) == sum(
+        endpoint_requests(tables.extract_runs(spark, small_dir), e).count() for e in endpoints
+    )

@@ -90,7 +90,8 @@ def fold(
     requests: DataFrame,
     history: DataFrame | None = None,
     pick: Column | None = None,
-    bounds: tuple[int, int] | None = None,
+    bounds: tuple[int, int, int] | None = None,
+    scope: str | None = None,
 ) -> FoldResult:
     """Apply ``requests`` in ``_seq`` order to ``history`` (or an empty one).
 
@@ -100,9 +101,17 @@ def fold(
     request: ``_seq`` (unique, at least 1), ``_run_ts``, ``_delete`` (``full``, ``window`` or
     ``none``) and the inclusive window ``_win_start``/``_win_end`` for ``window``.
     ``bounds`` (see ``request_bounds``) sizes the lookup tables; computed when not given.
+
+    ``scope`` names a column of events, requests (and history) that splits one fold into
+    independent tables, e.g. several catalogs: a request only observes, deletes and counts
+    within its own scope, and the output keeps the column.
     """
+    S = "_scope"
+    scoped = (lambda df: F.col(scope).alias(S)) if scope else (lambda df: F.lit("").alias(S))
     spark = events.sparkSession
+    out_cols = ([scope] if scope else []) + HISTORY_COLUMNS
     req = requests.select(
+        scoped(requests),
         F.col("_seq").cast("long").alias("_seq"),
         F.unix_micros(F.col("_run_ts").cast("timestamp")).alias("_ts_us"),
         F.col("_delete"),
@@ -117,12 +126,15 @@ def fold(
 
     # Next full snapshot after each request (and after sequence 0, the existing history).
     # The request table has one row per request, so this single ordered window is small.
-    origin = spark.createDataFrame([(0, None, None)], "_seq long, _ts_us long, _delete string")
-    after = Window.orderBy("_seq").rowsBetween(1, Window.unboundedFollowing)
+    origin = req.select(S).distinct().select(
+        S, F.lit(0).cast("long").alias("_seq"), F.lit(None).cast("long").alias("_ts_us"), F.lit(None).cast("string").alias("_delete")
+    )
+    after = Window.partitionBy(S).orderBy("_seq").rowsBetween(1, Window.unboundedFollowing)
     lookup = (
-        req.select("_seq", "_ts_us", "_delete")
+        req.select(S, "_seq", "_ts_us", "_delete")
         .unionByName(origin)
         .select(
+            S,
             "_seq",
             "_ts_us",
             F.min(F.when(F.col("_delete") == DELETE_FULL, _step(F.col("_seq"), F.col("_ts_us")))).over(after).alias("_next_full"),
@@ -130,6 +142,7 @@ def fold(
     )
 
     new = events.select(
+        scoped(events),
         F.col(K),
         F.col(H),
         F.col("payload"),
@@ -145,9 +158,10 @@ def fold(
     if history is not None:
         live = history.where(F.col("_is_current"))
         if n_full == 0:
-            live, untouched = _split_live(live, events, req, covered_days)
+            live, untouched = _split_live(live, events, req, covered_days, scope)
         parts.append(
             live.select(
+                scoped(live),
                 F.col(K),
                 F.col(H),
                 F.col("payload"),
@@ -158,31 +172,36 @@ def fold(
                 F.lit(None).cast(new.schema["_pick"].dataType).alias("_pick"),
             )
         )
-        closed = history.where(~F.col("_is_current")).select(*HISTORY_COLUMNS)
+        closed = history.where(~F.col("_is_current")).select(*out_cols)
     observed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     # One shuffle on the key; every window and aggregate below reuses this partitioning.
     observed = observed.repartition(K)
-    pick_order = Window.partitionBy(K, "_seq").orderBy(F.col("_pick").desc_nulls_last(), F.col(H).desc())
+    pick_order = Window.partitionBy(S, K, "_seq").orderBy(F.col("_pick").desc_nulls_last(), F.col(H).desc())
     observed = observed.withColumn("_rn", F.row_number().over(pick_order)).where("_rn = 1").drop("_rn", "_pick")
 
-    observed = observed.join(F.broadcast(lookup), "_seq", "left")
+    observed = observed.join(F.broadcast(lookup), [S, "_seq"], "left")
 
     windowed = req.where((F.col("_delete") == DELETE_WINDOW) & (F.col("_win_start") <= F.col("_win_end")))
     coverage = (
-        windowed.select(_step(F.col("_seq"), F.col("_ts_us")).alias("_s"), F.explode(F.sequence("_win_start", "_win_end")).alias("_day"))
-        .groupBy("_day")
+        windowed.select(
+            F.col(S).alias("_cov_scope"),
+            _step(F.col("_seq"), F.col("_ts_us")).alias("_s"),
+            F.explode(F.sequence("_win_start", "_win_end")).alias("_day"),
+        )
+        .groupBy("_cov_scope", "_day")
         .agg(F.array_sort(F.collect_list("_s")).alias("_cov"))
     )
     if covered_days:
         right = F.broadcast(coverage) if covered_days <= BROADCAST_ROW_LIMIT else coverage
-        observed = observed.join(right, observed["_reg_date"] == right["_day"], "left")
+        cond = (observed[S] == right["_cov_scope"]) & (observed["_reg_date"] == right["_day"])
+        observed = observed.join(right, cond, "left")
         next_window = F.array_min(F.filter("_cov", lambda s: s["seq"] > F.col("_seq")))
         next_delete = F.least(next_window, F.col("_next_full"))
     else:
         next_delete = F.col("_next_full")
 
-    w = Window.partitionBy(K).orderBy("_seq")
+    w = Window.partitionBy(S, K).orderBy("_seq")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_seq = F.lead("_seq").over(w)
     # Deleted after this observation: the next request whose rule covers it, if that request
@@ -191,6 +210,7 @@ def fold(
         next_delete.isNotNull() & (next_seq.isNull() | (next_delete["seq"] < next_seq)), next_delete
     )
     obs = observed.select(
+        S,
         K,
         H,
         "payload",
@@ -215,12 +235,13 @@ def fold(
     )
     obs = obs.select("*", F.sum(F.col("_opens").cast("long")).over(running).alias("_ver"))
 
-    versions = obs.groupBy(K, "_ver").agg(
+    versions = obs.groupBy(S, K, "_ver").agg(
         F.min_by(F.struct(H, "payload", "_reg_date", "_from_us"), "_seq").alias("_f"),
         F.max_by(F.struct("_synced_us", "_del", "_next_ts"), "_seq").alias("_l"),
     )
     valid_to_us = F.coalesce(F.col("_l._del.ts"), F.col("_l._next_ts"))
     folded = versions.select(
+        *([F.col(S).alias(scope)] if scope else []),
         F.col(K),
         F.col("_f")[H].alias(H),
         F.timestamp_micros(F.col("_f._from_us")).alias("_valid_from"),
@@ -233,11 +254,11 @@ def fold(
     if untouched is not None:
         folded = folded.unionByName(untouched)
     full = closed.unionByName(folded) if closed is not None else folded
-    classified = obs.select(K, H, "_seq", "_kind", F.col("_del")["seq"].alias("_deleted_by"))
+    classified = obs.select(S, K, H, "_seq", "_kind", F.col("_del")["seq"].alias("_deleted_by"))
     return FoldResult(history=full, classified=classified, touched_versions=folded)
 
 
-def _split_live(live: DataFrame, events: DataFrame, req: DataFrame, covered_days: int):
+def _split_live(live: DataFrame, events: DataFrame, req: DataFrame, covered_days: int, scope: str | None):
     """Split current rows into those the requests can change and those they cannot.
 
     Without a full snapshot among the requests, a current row can only change when its key is
@@ -246,22 +267,27 @@ def _split_live(live: DataFrame, events: DataFrame, req: DataFrame, covered_days
     batch keys are broadcast only when their counted number is within the limit; otherwise
     every current row goes through the fold.
     """
-    keys = events.select(K).distinct()
+    cols = ([scope] if scope else []) + HISTORY_COLUMNS
+    in_scope = (lambda df: F.col(scope)) if scope else (lambda df: F.lit(""))
+    keys = events.select(in_scope(events).alias("_hit_scope"), F.col(K).alias("_hit_key")).distinct()
     n_keys = keys.count()
     if n_keys > BROADCAST_ROW_LIMIT or covered_days > BROADCAST_ROW_LIMIT:
         return live, None
-    hit = F.broadcast(keys.select(K, F.lit(True).alias("_key_hit")))
+    hit = F.broadcast(keys.select("_hit_scope", "_hit_key", F.lit(True).alias("_key_hit")))
     days = (
         req.where((F.col("_delete") == DELETE_WINDOW) & (F.col("_win_start") <= F.col("_win_end")))
-        .select(F.explode(F.sequence("_win_start", "_win_end")).alias("_hit_day"))
+        .select(F.col("_scope").alias("_day_scope"), F.explode(F.sequence("_win_start", "_win_end")).alias("_hit_day"))
         .distinct()
-        .select("_hit_day", F.lit(True).alias("_day_hit"))
+        .select("_day_scope", "_hit_day", F.lit(True).alias("_day_hit"))
+    )
+    live_scope = in_scope(live)
+    flagged = live.join(hit, (live_scope == F.col("_hit_scope")) & (live[K] == F.col("_hit_key")), "left").join(
+        F.broadcast(days), (live_scope == F.col("_day_scope")) & (live["_reg_date"] == F.col("_hit_day")), "left"
     )
-    flagged = live.join(hit, K, "left").join(F.broadcast(days), live["_reg_date"] == F.col("_hit_day"), "left")
     affected = F.coalesce(F.col("_key_hit"), F.lit(False)) | F.coalesce(F.col("_day_hit"), F.lit(False))
     return (
-        flagged.where(affected).select(*HISTORY_COLUMNS),
-        flagged.where(~affected).select(*HISTORY_COLUMNS),
+        flagged.where(affected).select(*cols),
+        flagged.where(~affected).select(*cols),
     )
 
 

@@ -19,8 +19,6 @@ from tidemark.plans.engine import (
     SyncResult,
     reject_columns,
     sync_entity,
-    union_results,
-    with_table_name,
 )
 from tidemark.sources import tables
 from tidemark.sources.requests import endpoint_requests
@@ -78,8 +76,22 @@ def catalog_result(spark: SparkSession, data_dir: str, endpoint: str, history: D
 
 
 def catalogs_result(spark: SparkSession, data_dir: str, endpoints) -> SyncResult:
-    """Fold several catalog endpoints, each into its own history, tagged with ``table_name``."""
-    return union_results([with_table_name(catalog_result(spark, data_dir, e), e) for e in endpoints])
+    """Fold several catalog endpoints in one plan, each into its own history (``table_name``).
+
+    All catalogs share one rule set (full snapshots, malformed lines fail their snapshot), so
+    one scoped fold versions them together; each snapshot only touches its own endpoint.
+    """
+    endpoints = list(endpoints)
+    runs = tables.extract_runs(spark, data_dir)
+    pages = tables.catalog_pages(spark, data_dir)
+    requests = endpoint_requests(runs, endpoints)
+    staged = None
+    for endpoint in endpoints:
+        part = stage_catalog_lines(pages, endpoint).withColumn("table_name", F.lit(endpoint))
+        staged = part if staged is None else staged.unionByName(part)
+    keys = sorted({k for e in endpoints for k in CATALOG_SPECS[e].key_fields})
+    spec = EntitySpec("catalogs", tuple(keys))
+    return sync_entity(spec, requests, staged, scope="table_name")
 
 
 def listed_years(runs: DataFrame, pages: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def _failure(spec: EntitySpec) -> Column:
     checks = []
     if spec.malformed == FAIL:
         checks.append((F.col("malformed") > 0, F.lit("record is not a JSON object")))
-    checks.append((F.col("key_missing") > 0, F.concat(F.lit("missing key field: "), F.lit(",".join(spec.key_fields)))))
+    checks.append((F.col("key_missing") > 0, F.lit("missing key field: " + ",".join(spec.key_fields))))
     if spec.reg_field and spec.deletion == DELETE_WINDOW:
         checks.append((F.col("date_missing") > 0, F.lit(f"missing registration date {spec.reg_field}")))
         checks.append((F.col("date_bad") > 0, F.lit(f"unreadable registration date {spec.reg_field}")))
@@ -98,12 +98,19 @@ def sync_entity(
     requests: DataFrame,
     staged: DataFrame,
     history: DataFrame | None = None,
+    scope: str | None = None,
 ) -> SyncResult:
     """Apply every valid request of ``requests`` (see ``sources.requests.endpoint_requests``).
 
     ``staged`` holds the staged rows of all those requests (``operators.staging``), plus
     ``_reject_context``/``_reject_content`` for quarantined sources.
+
+    With ``scope`` (a column of ``staged``, e.g. ``table_name``) one call versions several
+    endpoints of the same kind at once, each into its own history: requests are scoped by
+    their ``endpoint`` and the history keeps the scope column.
     """
+    if scope:
+        requests = requests.withColumn(scope, F.col("endpoint"))
     valid = requests.where(F.col("_valid"))
     order = Window.orderBy("requested_at", "extract_id")
     valid = valid.withColumn("_seq", F.row_number().over(order).cast("long"))
@@ -117,6 +124,7 @@ def sync_entity(
         F.count_if(F.col("_ok") & (F.col("_date_problem") == "bad_date")).alias("date_bad"),
     )
     status = valid.join(stats, "extract_id", "left").select(
+        *([scope] if scope else []),
         "extract_id",
         "endpoint",
         "run_type",
@@ -132,6 +140,7 @@ def sync_entity(
 
     good = status.where(F.col("error").isNull())
     fold_requests = good.select(
+        *([scope] if scope else []),
         "_seq",
         F.col("requested_at").alias("_run_ts"),
         F.lit(spec.deletion if spec.deletion != DELETE_WINDOW or uses_dates else DELETE_NONE).alias("_delete"),
@@ -147,7 +156,7 @@ def sync_entity(
         )
     )
     events = staged.where(F.col("_ok")).join(F.broadcast(good.select("extract_id", "_seq")), "extract_id")
-    folded = fold(events, fold_requests, history=history, pick=F.col("_pick"), bounds=bounds)
+    folded = fold(events, fold_requests, history=history, pick=F.col("_pick"), bounds=bounds, scope=scope)
 
     def report() -> DataFrame:
         skipped_expr = F.col("malformed") if spec.malformed == QUARANTINE else F.lit(0).cast("long")
@@ -189,7 +198,7 @@ def sync_entity(
         ).select(*ERROR_COLUMNS)
 
     result = SyncResult(
-        history=folded.history.select(*HISTORY_COLUMNS),
+        history=folded.history.select(*([scope] if scope else []), *HISTORY_COLUMNS),
         requests=report,
         events=run_events,
         errors=rejected,

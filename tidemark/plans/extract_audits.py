@@ -162,8 +162,9 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the quarantined records to their own table and return them."""
     target = target or new_run_folder(spark, "quarantine")
-    quarantine_rows(spark, data_dir).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    rows = quarantine_rows(spark, data_dir)
+    rows.write.mode("overwrite").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def detail_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

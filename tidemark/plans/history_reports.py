@@ -271,7 +271,7 @@ def export_current_partitioned(spark: SparkSession, data_dir: str, target: str |
     cur = hist.current_rows(windows.grant_history(spark, data_dir))
     out = cur.withColumn("reg_month", F.date_format("_reg_date", "yyyy-MM"))
     out.write.mode("overwrite").partitionBy("reg_month").parquet(target)
-    written = spark.read.parquet(target)
+    written = spark.read.schema(out.schema).parquet(target)
     return written.groupBy(F.col("reg_month").cast("string").alias("reg_month")).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct(K).alias("keys")
     )

@@ -48,8 +48,9 @@ def write_sync(spark: SparkSession, result: SyncResult, name: str, folder: str |
     events = result.events
     events.write.mode("append").parquet(f"{folder}/_sync_runs")
     result.errors.write.mode("append").parquet(f"{folder}/_sync_errors")
-    sync_state_rows(spark.read.parquet(f"{folder}/_sync_runs")).write.mode("overwrite").parquet(f"{folder}/_sync_state")
-    written = spark.read.parquet(target)
+    logged = spark.read.schema(RUN_EVENT_SCHEMA).parquet(f"{folder}/_sync_runs")
+    sync_state_rows(logged).write.mode("overwrite").parquet(f"{folder}/_sync_state")
+    written = spark.read.schema(history.schema).parquet(target)
     return written.select(*history.columns)
 
 
@@ -190,4 +191,4 @@ def rewrite_history(spark: SparkSession, history: DataFrame, name: str, target:
     """
     target = target or new_run_folder(spark, name)
     history.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*HISTORY_COLUMNS)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(target).select(*HISTORY_COLUMNS)

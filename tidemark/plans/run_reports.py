@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import run_log
 from tidemark.plans import catalogs, windows
 from tidemark.plans.engine import union_results
+from tidemark.schema import ERROR_SCHEMA
 from tidemark.session import new_run_folder
 from tidemark.sources import tables
 
@@ -23,7 +24,7 @@ def sync_watermark(spark: SparkSession, data_dir: str, target: str | None = None
     marker = run_log.sync_watermark(tables.sync_events(spark, data_dir))
     # The marker is rebuilt from the whole log, so overwriting it is the upsert.
     marker.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(marker.schema).parquet(target)
 
 
 def run_counters_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def error_log(spark: SparkSession, data_dir: str, target: str | None = None) ->
     ]
     errors = union_results(jobs).errors
     errors.write.mode("append").parquet(target)
-    return spark.read.parquet(target).orderBy(F.col("error_id").desc())
+    return spark.read.schema(ERROR_SCHEMA).parquet(target).orderBy(F.col("error_id").desc())
 
 
 # ---------------------------------------------------------------------------------------------
