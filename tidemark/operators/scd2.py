@@ -176,9 +176,18 @@ def fold(
     observed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     # One shuffle on the key; every window and aggregate below reuses this partitioning.
-    observed = observed.repartition(K)
-    pick_order = Window.partitionBy(S, K, "_seq").orderBy(F.col("_pick").desc_nulls_last(), F.col(H).desc())
-    observed = observed.withColumn("_rn", F.row_number().over(pick_order)).where("_rn = 1").drop("_rn", "_pick")
+    # Batches staged already partitioned by the key (``stage_typed(spread=True)``) are not
+    # shuffled again when there is no history to merge in.
+    part = [S, K] if scope else [K]
+    if len(parts) > 1:
+        observed = observed.repartition(*part)
+    # Winner per key and request: the first row of each request in (pick, hash) order.
+    pick_order = Window.partitionBy(*part).orderBy("_seq", F.col("_pick").desc_nulls_last(), F.col(H).desc())
+    observed = (
+        observed.withColumn("_prev_seq", F.lag("_seq").over(pick_order))
+        .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("_seq")))
+        .drop("_prev_seq", "_pick")
+    )
 
     observed = observed.join(F.broadcast(lookup), [S, "_seq"], "left")
 
@@ -201,7 +210,7 @@ def fold(
     else:
         next_delete = F.col("_next_full")
 
-    w = Window.partitionBy(S, K).orderBy("_seq")
+    w = Window.partitionBy(*part).orderBy("_seq")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_seq = F.lead("_seq").over(w)
     # Deleted after this observation: the next request whose rule covers it, if that request
@@ -235,7 +244,7 @@ def fold(
     )
     obs = obs.select("*", F.sum(F.col("_opens").cast("long")).over(running).alias("_ver"))
 
-    versions = obs.groupBy(S, K, "_ver").agg(
+    versions = obs.groupBy(*part, "_ver").agg(
         F.min_by(F.struct(H, "payload", "_reg_date", "_from_us"), "_seq").alias("_f"),
         F.max_by(F.struct("_synced_us", "_del", "_next_ts"), "_seq").alias("_l"),
     )

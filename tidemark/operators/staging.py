@@ -65,11 +65,15 @@ def stage_typed(
     exclude: Iterable[str] = (),
     pick: Sequence[str] = ("fetched_at", "page_no"),
     keep: Sequence[str] = (),
+    spread: bool = True,
 ) -> DataFrame:
     """Fingerprint typed rows natively: key, canonical hash (``exclude`` left out), payload, day.
 
     A null key column counts as a missing key. With ``reg_col`` the registration day is read
-    as ``yyyy-M-d``; a missing or unreadable day is flagged.
+    as ``yyyy-M-d``; a missing or unreadable day is flagged. With ``spread`` the rows are first
+    hash-partitioned by natural key, so the JSON and hash work runs on as many tasks as the
+    shuffle has partitions (not as many as the input has row groups), the shuffle carries
+    the compact typed columns rather than JSON text, and versioning reuses the partitioning.
     """
     _check_exclusions(exclude, key_cols, reg_col)
     canonical = canonical_record(batch, record_cols, exclude)
@@ -78,10 +82,12 @@ def stage_typed(
     key_missing = F.lit(False)
     for c in key_cols:
         key_missing = key_missing | F.col(c).isNull()
+    if spread:
+        batch = batch.withColumn(K, natural_key(*key_cols)).repartition(K)
     return batch.select(
         *keep,
         F.col("extract_id"),
-        natural_key(*key_cols).alias(K),
+        (F.col(K) if spread else natural_key(*key_cols)).alias(K),
         row_hash(canonical).alias(H),
         payload_json(record_cols).alias("payload"),
         reg_date.alias("_reg_date"),
