@@ -99,6 +99,7 @@ def sync_entity(
     staged: DataFrame,
     history: DataFrame | None = None,
     scope: str | None = None,
+    checks: DataFrame | None = None,
 ) -> SyncResult:
     """Apply every valid request of ``requests`` (see ``sources.requests.endpoint_requests``).
 
@@ -108,6 +109,9 @@ def sync_entity(
     With ``scope`` (a column of ``staged``, e.g. ``table_name``) one call versions several
     endpoints of the same kind at once, each into its own history: requests are scoped by
     their ``endpoint`` and the history keeps the scope column.
+
+    ``checks`` is the same staging without the key partitioning (``stage_typed(spread=False)``)
+    so that the per-request checks aggregate the input where it lies, without a shuffle.
     """
     if scope:
         requests = requests.withColumn(scope, F.col("endpoint"))
@@ -116,7 +120,7 @@ def sync_entity(
     valid = valid.withColumn("_seq", F.row_number().over(order).cast("long"))
 
     uses_dates = spec.reg_field is not None and spec.deletion == DELETE_WINDOW
-    stats = staged.groupBy("extract_id").agg(
+    stats = (checks if checks is not None else staged).groupBy("extract_id").agg(
         F.count_if(F.col("_ok")).alias("fetched"),
         F.count_if(~F.col("_ok")).alias("malformed"),
         F.count_if(F.col("_ok") & F.col("_key_missing")).alias("key_missing"),
@@ -137,6 +141,9 @@ def sync_entity(
     status = status.withColumn("error", _failure(spec))
     if not uses_dates:
         status = status.withColumn("_win_start", F.lit(None).cast("date")).withColumn("_win_end", F.lit(None).cast("date"))
+    # One row per request: computed once and held as a local table, so the checks pass over
+    # the input runs once however often the plan below refers to the request statuses.
+    status = staged.sparkSession.createDataFrame(status.collect(), status.schema)
 
     good = status.where(F.col("error").isNull())
     fold_requests = good.select(

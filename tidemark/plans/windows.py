@@ -44,7 +44,7 @@ def endpoint_rows(runs: DataFrame, landed: DataFrame, endpoint: str) -> DataFram
     return landed.join(F.broadcast(ids), "extract_id", "left_semi")
 
 
-def stage_grants(batch: DataFrame, spec: EntitySpec = GRANTS_SPEC, exclude=()) -> DataFrame:
+def stage_grants(batch: DataFrame, spec: EntitySpec = GRANTS_SPEC, exclude=(), spread: bool = True) -> DataFrame:
     return stage_typed(
         batch,
         tables.GRANT_RECORD_COLUMNS,
@@ -52,6 +52,7 @@ def stage_grants(batch: DataFrame, spec: EntitySpec = GRANTS_SPEC, exclude=()) -
         reg_col=spec.reg_field,
         exclude=exclude,
         pick=("fetched_at", "page_no"),
+        spread=spread,
     )
 
 
@@ -60,7 +61,7 @@ def grants_result(spark: SparkSession, data_dir: str, history: DataFrame | None
     runs = tables.extract_runs(spark, data_dir)
     batch = endpoint_rows(runs, tables.grant_extracts(spark, data_dir), GRANTS_SPEC.name)
     requests = endpoint_requests(runs, GRANTS_SPEC.name)
-    return sync_entity(GRANTS_SPEC, requests, stage_grants(batch), history)
+    return sync_entity(GRANTS_SPEC, requests, stage_grants(batch), history, checks=stage_grants(batch, spread=False))
 
 
 def party_grants_result(spark: SparkSession, data_dir: str) -> SyncResult:
@@ -68,16 +69,22 @@ def party_grants_result(spark: SparkSession, data_dir: str) -> SyncResult:
     runs = tables.extract_runs(spark, data_dir)
     batch = endpoint_rows(runs, tables.grant_extracts(spark, data_dir), PARTY_GRANTS_SPEC.name)
     requests = endpoint_requests(runs, PARTY_GRANTS_SPEC.name)
-    return sync_entity(PARTY_GRANTS_SPEC, requests, stage_grants(batch, PARTY_GRANTS_SPEC))
+    return sync_entity(
+        PARTY_GRANTS_SPEC,
+        requests,
+        stage_grants(batch, PARTY_GRANTS_SPEC),
+        checks=stage_grants(batch, PARTY_GRANTS_SPEC, spread=False),
+    )
 
 
-def stage_call_listings(batch: DataFrame) -> DataFrame:
+def stage_call_listings(batch: DataFrame, spread: bool = True) -> DataFrame:
     return stage_typed(
         batch,
         tables.CALL_RECORD_COLUMNS,
         CALL_LISTING_SPEC.key_fields,
         reg_col=CALL_LISTING_SPEC.reg_field,
         pick=("fetched_at", "page_no"),
+        spread=spread,
     )
 
 
@@ -86,7 +93,9 @@ def call_listing_result(spark: SparkSession, data_dir: str) -> SyncResult:
     runs = tables.extract_runs(spark, data_dir)
     batch = endpoint_rows(runs, tables.call_listings(spark, data_dir), CALL_LISTING_SPEC.name)
     requests = endpoint_requests(runs, CALL_LISTING_SPEC.name)
-    return sync_entity(CALL_LISTING_SPEC, requests, stage_call_listings(batch))
+    return sync_entity(
+        CALL_LISTING_SPEC, requests, stage_call_listings(batch), checks=stage_call_listings(batch, spread=False)
+    )
 
 
 def listed_call_keys(runs: DataFrame, listings: DataFrame) -> DataFrame:
