@@ -100,7 +100,7 @@ def test_approx_distinct_keys_within_tolerance(spark, mid_dir):
 
 
 def test_edit_lag_quantiles_within_rank_tolerance(spark, mid_dir):
-    lags = sorted(r[0] for r in hist.edit_lags(windows.grant_history(spark, mid_dir)).collect())
+    lags = sorted(r["lag_days"] for r in hist.edit_lags(windows.grant_history(spark, mid_dir)).collect())
     n = len(lags)
     assert n > 0
     for r in history_reports.approx_edit_lag_quantiles(spark, mid_dir).collect():
