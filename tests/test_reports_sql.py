@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tidemark.plans import extract_audits, run_reports
@@ -16,6 +18,9 @@ CASES = [
     ("window_cascade_coverage", extract_audits.window_cascade_coverage, extract_audits.WINDOW_CASCADE_COVERAGE_SQL),
     ("window_boundary_audit", extract_audits.window_boundary_audit, extract_audits.WINDOW_BOUNDARY_AUDIT_SQL),
     ("late_arrival_audit", extract_audits.late_arrival_audit, extract_audits.LATE_ARRIVAL_AUDIT_SQL),
+    ("quarantine_malformed", extract_audits.quarantine_rows, extract_audits.QUARANTINE_MALFORMED_SQL),
+    ("detail_coverage_audit", extract_audits.detail_coverage_audit, extract_audits.DETAIL_COVERAGE_AUDIT_SQL),
+    ("record_validation", extract_audits.record_validation, extract_audits.RECORD_VALIDATION_SQL),
     ("run_status", run_reports.run_status, run_reports.RUN_STATUS_SQL),
     ("sync_watermark", run_reports.sync_watermark, run_reports.SYNC_WATERMARK_SQL),
     ("run_counters_daily", run_reports.run_counters_daily, run_reports.RUN_COUNTERS_DAILY_SQL),
@@ -28,3 +33,14 @@ CASES = [
 def test_matches_sql(spark, mid_dir, name, query, sql):
     expected = duck(sql, mid_dir)
     assert_same(query(spark, mid_dir), expected)
+
+
+ODD_CASES = [c for c in CASES if c[0] in {"quarantine_malformed", "record_validation", "page_duplicate_audit", "run_status", "resume_after_stop", "batch_conflict_audit"}]
+
+
+@pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_matches_sql_on_odd_rows(spark, data_root, name, query, sql):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows copy of the tables")
+    assert_same(query(spark, odd), duck(sql, odd))

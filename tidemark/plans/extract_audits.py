@@ -566,3 +566,69 @@ FROM firsts f JOIN req r ON f.reg_day BETWEEN r.lo AND r.hi
 GROUP BY f.id, f.reg_day, f.first_seen
 HAVING f.first_seen > min(r.requested_at)
 """
+
+_IS_OBJECT_SQL = "(CASE WHEN json_valid(raw) THEN json_type(raw) = 'OBJECT' ELSE false END)"
+
+QUARANTINE_MALFORMED_SQL = f"""
+SELECT 'catalog_pages' AS source, extract_id, endpoint,
+       endpoint || ' extract=' || extract_id || ' sweep=' || coalesce(sweep_value, '')
+         || ' page=' || page_no || ' line=' || line_no AS context,
+       substr(raw, 1, 200) AS content
+FROM catalog_pages WHERE NOT coalesce({_IS_OBJECT_SQL}, false)
+UNION ALL
+SELECT 'detail_responses', extract_id, endpoint, endpoint || ' key=' || lookup_key, substr(raw, 1, 200)
+FROM detail_responses WHERE NOT coalesce({_IS_OBJECT_SQL}, false)
+"""
+
+DETAIL_COVERAGE_AUDIT_SQL = f"""
+WITH det AS (
+  SELECT extract_id, date_from, date_to, CAST(timezone('UTC', requested_at) AS DATE) AS day
+  FROM extract_runs WHERE endpoint = 'convocatorias'
+), lst AS (
+  SELECT extract_id AS listing_id, date_from, date_to, CAST(timezone('UTC', requested_at) AS DATE) AS day
+  FROM extract_runs WHERE endpoint = 'convocatorias_busqueda'
+), listed AS (
+  SELECT DISTINCT d.extract_id, c.numeroConvocatoria AS k
+  FROM det d JOIN lst l ON d.day = l.day AND d.date_from = l.date_from AND d.date_to = l.date_to
+  JOIN call_listings c ON c.extract_id = l.listing_id
+  WHERE c.numeroConvocatoria IS NOT NULL
+), resp AS (
+  SELECT extract_id, lookup_key AS k, bool_or(coalesce({_IS_OBJECT_SQL}, false)) AS has_object
+  FROM detail_responses WHERE endpoint = 'convocatorias' GROUP BY extract_id, lookup_key
+)
+SELECT d.extract_id,
+  (SELECT count(*) FROM listed l WHERE l.extract_id = d.extract_id) AS listed,
+  (SELECT count(*) FROM listed l JOIN resp r ON r.extract_id = l.extract_id AND r.k = l.k
+    WHERE l.extract_id = d.extract_id AND r.has_object) AS answered,
+  (SELECT count(*) FROM listed l JOIN resp r ON r.extract_id = l.extract_id AND r.k = l.k
+    WHERE l.extract_id = d.extract_id AND NOT r.has_object) AS malformed,
+  (SELECT count(*) FROM listed l WHERE l.extract_id = d.extract_id
+    AND NOT EXISTS (SELECT 1 FROM resp r WHERE r.extract_id = l.extract_id AND r.k = l.k)) AS missing,
+  (SELECT count(*) FROM resp r WHERE r.extract_id = d.extract_id
+    AND NOT EXISTS (SELECT 1 FROM listed l WHERE l.extract_id = r.extract_id AND l.k = r.k)) AS unlisted
+FROM det d
+"""
+
+RECORD_VALIDATION_SQL = f"""
+WITH g AS (
+  SELECT g.extract_id, CAST(g.id AS VARCHAR) AS key, g.id IS NULL AS no_key, g.fechaAlta AS d
+  FROM grant_extracts g JOIN extract_runs r USING (extract_id) WHERE r.endpoint = 'concesiones_busqueda'
+), c AS (
+  SELECT extract_id, numeroConvocatoria AS key, numeroConvocatoria IS NULL AS no_key, fechaRecepcion AS d
+  FROM call_listings
+), dt AS (
+  SELECT extract_id, lookup_key AS key, NOT list_contains(json_keys(raw), 'codigo') AS no_key,
+         json_extract_string(raw, '$.fechaRecepcion') AS d
+  FROM detail_responses WHERE endpoint = 'convocatorias' AND coalesce({_IS_OBJECT_SQL}, false)
+), all_rows AS (
+  SELECT 'grant_extracts' AS source, * FROM g
+  UNION ALL SELECT 'call_listings', * FROM c
+  UNION ALL SELECT 'detail_responses', * FROM dt
+)
+SELECT source, extract_id, key, 'missing_key' AS problem, CAST(NULL AS VARCHAR) AS value FROM all_rows WHERE no_key
+UNION ALL
+SELECT source, extract_id, key, 'missing_date', NULL FROM all_rows WHERE d IS NULL
+UNION ALL
+SELECT source, extract_id, key, 'bad_date', d FROM all_rows
+WHERE d IS NOT NULL AND try_strptime(d, '%Y-%-m-%-d') IS NULL
+"""
