@@ -8,6 +8,7 @@ columns and push filters for every projection and predicate written against thes
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _I, _D, _B, _TS, _DT = (
@@ -153,3 +154,12 @@ def large_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sync_events")
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Landed snapshot pages as raw text, one line per row (``raw``), with the file it came from.
+
+    Lines are kept as text, so nothing is inferred and a malformed line stays visible to the
+    quarantine step instead of being dropped or nulled by a JSON reader.
+    """
+    return spark.read.text(path).select(F.col("value").alias("raw"), F.input_file_name().alias("source_file"))
