@@ -116,6 +116,7 @@ def sync_entity(
     if scope:
         requests = requests.withColumn(scope, F.col("endpoint"))
     valid = requests.where(F.col("_valid"))
+    # The request log has one row per request, so numbering it in one ordered window is cheap.
     order = Window.orderBy("requested_at", "extract_id")
     valid = valid.withColumn("_seq", F.row_number().over(order).cast("long"))
 
