@@ -20,6 +20,7 @@ import json
 import sys
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
+from json.encoder import encode_basestring as _quote
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -129,25 +130,26 @@ def _number_text(value, canonical: bool) -> str:
 
 def _dump(value, canonical: bool) -> str:
     """JSON text of a parsed value; canonical mode sorts keys and elements and normalises numbers."""
+    kind = type(value)
+    if kind is str:
+        return _quote(value)
+    if kind is dict:
+        items = sorted(value.items()) if canonical else value.items()
+        return "{" + ",".join([_quote(k) + ":" + _dump(v, canonical) for k, v in items]) + "}"
+    if kind is list:
+        parts = [_dump(v, canonical) for v in value]
+        if canonical:
+            parts.sort()
+        return "[" + ",".join(parts) + "]"
     if value is None:
         return "null"
     if value is True:
         return "true"
     if value is False:
         return "false"
-    if isinstance(value, (int, Decimal)):
+    if kind is int or kind is Decimal:
         return _number_text(value, canonical)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, dict):
-        keys = sorted(value) if canonical else list(value)
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _dump(value[k], canonical) for k in keys) + "}"
-    if isinstance(value, list):
-        items = [_dump(v, canonical) for v in value]
-        if canonical:
-            items.sort()
-        return "[" + ",".join(items) + "]"
-    return json.dumps(str(value), ensure_ascii=False)
+    return _quote(str(value))
 
 
 def canonical_text(text: str | None) -> str | None:
