@@ -86,17 +86,3 @@ def warehouse_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the warehouse root for one job invocation."""
     return f"{warehouse_root(spark)}/{name}/{uuid.uuid4().hex}"
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the session's checkpoint folder and return a DataFrame reading it.
-
-    Used between steps of long sequential folds so that plans do not grow with every step;
-    a reliable checkpoint survives the loss of an executor, unlike a local one.
-    """
-    spark = df.sparkSession
-    if not (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running sequential folds")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get(CHECKPOINT_CONF))
-    return df.checkpoint(eager=True)
