@@ -88,3 +88,20 @@ def test_diff_joins_agree_with_fold_counters(spark):
         "touched": counters["touched"], "soft_deleted": counters["soft_deleted"], "skipped": 0,
     }
     assert (stats["inserted"], stats["updated"], stats["touched"], stats["soft_deleted"]) == (1, 1, 1, 1)
+
+
+def test_batch_dedup_picks_one_winner_per_key(spark):
+    from tidemark.operators.staging import pick_winners
+
+    rows = [
+        (1, "[1]", "a" * 64, (dt.datetime(2025, 1, 1, 1), 1)),
+        (1, "[1]", "a" * 64, (dt.datetime(2025, 1, 1, 1), 1)),
+        (1, "[1]", "b" * 64, (dt.datetime(2025, 1, 1, 2), 1)),
+        (1, "[2]", "c" * 64, (dt.datetime(2025, 1, 1, 1), 2)),
+        (1, "[2]", "d" * 64, (dt.datetime(2025, 1, 1, 1), 1)),
+        (2, "[1]", "a" * 64, (dt.datetime(2025, 1, 2, 1), 1)),
+    ]
+    df = spark.createDataFrame(rows, "extract_id long, _natural_key string, _row_hash string, _pick struct<fetched_at:timestamp,page_no:int>")
+    out = sorted((r["extract_id"], r["_natural_key"], r["_row_hash"][0]) for r in pick_winners(df).collect())
+    # Latest fetch wins, then the highest page; identical copies collapse to one row.
+    assert out == [(1, "[1]", "b"), (1, "[2]", "c"), (2, "[1]", "a")]

@@ -119,13 +119,11 @@ def large_beneficiaries_result(spark: SparkSession, data_dir: str) -> SyncResult
     kept = totals.join(F.broadcast(req_days), "extract_id").join(
         F.broadcast(catalog), ["_day", "ejercicio"], "left_semi"
     )
-    staged = stage_typed(
-        kept,
-        ["idPersona", "beneficiario", "ejercicio", "ayudaETotal"],
-        ["idPersona", "ejercicio"],
-        pick=(),
-    )
-    return sync_entity(LARGE_BENEFICIARIES_SPEC, requests, staged)
+    record = ["idPersona", "beneficiario", "ejercicio", "ayudaETotal"]
+    key = ["idPersona", "ejercicio"]
+    staged = stage_typed(kept, record, key, pick=())
+    checks = stage_typed(kept, record, key, pick=(), spread=False)
+    return sync_entity(LARGE_BENEFICIARIES_SPEC, requests, staged, checks=checks)
 
 
 def listed_plan_ids(runs: DataFrame, pages: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.scd2 import DELETE_FULL, DELETE_NONE, DELETE_WINDOW, FoldResult, fold, request_bounds
 from tidemark.schema import ERROR_COLUMNS, HISTORY_COLUMNS, RUN_EVENT_COLUMNS
+from tidemark.sources.requests import with_sequence
 
 FAIL = "fail"
 QUARANTINE = "quarantine"
@@ -115,10 +116,7 @@ def sync_entity(
     """
     if scope:
         requests = requests.withColumn(scope, F.col("endpoint"))
-    valid = requests.where(F.col("_valid"))
-    # The request log has one row per request, so numbering it in one ordered window is cheap.
-    order = Window.orderBy("requested_at", "extract_id")
-    valid = valid.withColumn("_seq", F.row_number().over(order).cast("long"))
+    valid = with_sequence(requests.where(F.col("_valid")))
 
     uses_dates = spec.reg_field is not None and spec.deletion == DELETE_WINDOW
     stats = (checks if checks is not None else staged).groupBy("extract_id").agg(

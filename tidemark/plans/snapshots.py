@@ -26,15 +26,18 @@ def reconcile_snapshots(
     Snapshot ``i`` (from 1) is logged as run ``i``.
     """
     spec = EntitySpec(name, tuple(key), deletion=DELETE_FULL)
-    staged = None
+    staged = checks = None
     request_rows = []
     for i, (frame, at) in enumerate(snapshots, start=1):
         cols = frame.columns
-        part = stage_typed(frame.withColumn("extract_id", F.lit(i).cast("long")), cols, key, pick=())
+        tagged = frame.withColumn("extract_id", F.lit(i).cast("long"))
+        part = stage_typed(tagged, cols, key, pick=())
+        check = stage_typed(tagged, cols, key, pick=(), spread=False)
         staged = part if staged is None else staged.unionByName(part)
+        checks = check if checks is None else checks.unionByName(check)
         request_rows.append((i, name, "full", None, None, None, at))
     requests = spark.createDataFrame(
         request_rows,
         "extract_id long, endpoint string, run_type string, date_from date, date_to date, upper_bound string, requested_at timestamp",
     ).withColumns({"_win_start": F.col("date_from"), "_win_end": F.col("date_to"), "_valid": F.lit(True)})
-    return sync_entity(spec, requests, staged, history)
+    return sync_entity(spec, requests, staged, history, checks=checks)

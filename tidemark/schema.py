@@ -55,7 +55,3 @@ ERROR_SCHEMA = T.StructType(
 )
 
 ERROR_COLUMNS = [f.name for f in ERROR_SCHEMA.fields]
-
-SYNC_STATE_COLUMNS = ["table_name", "last_synced_at", "last_run_id"]
-
-COUNTER_COLUMNS = ["fetched", "inserted", "updated", "touched", "soft_deleted", "skipped"]
