@@ -48,14 +48,14 @@ def model(requests, batches):
     )
 
 
-def random_case(seed: int):
+def random_case(seed: int, modes=("full", "window", "none")):
     rnd = random.Random(seed)
     n_req = rnd.randint(1, 6)
     requests, batches = [], {}
     # The registration day is part of the hashed record, so one (key, hash) has one day.
     day_of = {}
     for seq in range(1, n_req + 1):
-        mode = rnd.choice(["full", "window", "none"])
+        mode = rnd.choice(list(modes))
         lo = rnd.choice(DAYS)
         hi = lo + dt.timedelta(days=rnd.randint(0, 3))
         ts = BASE + dt.timedelta(days=seq)
@@ -110,9 +110,11 @@ def test_fold_matches_sequential_model(spark, seed):
     assert collected(result.history) == as_micros(model(requests, batches))
 
 
-@pytest.mark.parametrize("seed", [11, 12, 13])
-def test_fold_continues_an_existing_history(spark, seed):
-    requests, batches = random_case(seed)
+@pytest.mark.parametrize("seed,modes", [(11, None), (12, None), (13, None), (21, ("window", "none")), (22, ("window",))])
+def test_fold_continues_an_existing_history(spark, seed, modes):
+    """The second half runs against the stored first half; windowed-only halves take the path
+    where untouched current rows bypass the shuffle."""
+    requests, batches = random_case(seed, modes) if modes else random_case(seed)
     if len(requests) < 2:
         requests.append((len(requests) + 1, BASE + dt.timedelta(days=30), "full", None, None))
     cut = len(requests) // 2
