@@ -96,3 +96,17 @@ def test_scoped_catalog_fold_equals_one_fold_per_endpoint(spark, small_dir):
     assert len(counters) == sum(
         endpoint_requests(tables.extract_runs(spark, small_dir), e).count() for e in endpoints
     )
+
+
+def test_deletion_guard_blocks_mass_closures(spark, small_dir):
+    from tidemark.plans import replay
+
+    rows = replay.deletion_guard(spark, small_dir).collect()
+    assert len(rows) == endpoint_requests(tables.extract_runs(spark, small_dir), list(catalogs.FLAT_CATALOGS)).count()
+    for r in rows:
+        if r["would_close"] is None:
+            assert not r["blocked"]
+        else:
+            assert r["blocked"] == (r["current_before"] > 0 and r["would_close"] > r["current_before"] / 2)
+    # The landed pages hold one snapshot with no lines at all; with current rows it is refused.
+    assert any(r["blocked"] for r in rows)
