@@ -135,14 +135,3 @@ def closed_without_successor(history: DataFrame) -> DataFrame:
     """Versions closed with no version of the same key starting at the same instant (deletions)."""
     starts = history.select(K, F.col("_valid_from").alias("_valid_to"))
     return history.where(F.col("_valid_to").isNotNull()).join(starts, [K, "_valid_to"], "left_anti")
-
-
-def versions_current_before(history: DataFrame, requests: DataFrame) -> DataFrame:
-    """Pairs of (request, version) where the version was current just before the request ran.
-
-    ``requests`` needs ``extract_id`` and ``requested_at``; a version is current just before
-    time ``T`` when ``_valid_from < T <= _valid_to`` (or it is still open).
-    """
-    t = F.col("requested_at")
-    cond = (F.col("_valid_from") < t) & (F.col("_valid_to").isNull() | (t <= F.col("_valid_to")))
-    return history.join(F.broadcast(requests), cond)
