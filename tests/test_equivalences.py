@@ -56,7 +56,7 @@ def test_export_round_trip(spark, small_dir, tmp_path):
     current = hist.current_rows(windows.grant_history(spark, small_dir))
     months = current.groupBy(F.date_format("_reg_date", "yyyy-MM").alias("m")).count().collect()
     assert report == {r["m"]: (r["count"], r["count"]) for r in months}
-    written = spark.read.parquet(target).drop("reg_month")
+    written = spark.read.parquet(target).drop("reg_month", "export_id")
     assert _rows(written, list(current.columns)) == _rows(current)
 
 

@@ -19,7 +19,7 @@ from tidemark.functions.fingerprint import (
 )
 from tidemark.plans import windows
 from tidemark.plans.engine import REJECT_CONTENT_CHARS
-from tidemark.session import new_run_folder
+from tidemark.session import fresh_folder, new_run_folder
 from tidemark.sources import tables
 from tidemark.sources.requests import endpoint_requests
 
@@ -161,9 +161,9 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_malformed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the quarantined records to their own table and return them."""
-    target = target or new_run_folder(spark, "quarantine")
+    target = fresh_folder(target) if target else new_run_folder(spark, "quarantine")
     rows = quarantine_rows(spark, data_dir)
-    rows.write.mode("overwrite").parquet(target)
+    rows.write.parquet(target)
     return spark.read.schema(rows.schema).parquet(target)
 
 

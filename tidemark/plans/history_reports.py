@@ -17,7 +17,7 @@ from tidemark.functions.fingerprint import parse_day
 from tidemark.operators import history as hist
 from tidemark.plans import catalogs, windows
 from tidemark.plans.engine import sync_entity
-from tidemark.session import new_run_folder
+from tidemark.session import fresh_folder, new_run_folder
 from tidemark.sources import tables
 from tidemark.sources.requests import endpoint_requests
 
@@ -264,13 +264,15 @@ def organ_hierarchy_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_current_partitioned(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write current grants as Parquet partitioned by registration month; report each partition.
 
-    The write replaces the whole target folder, so partitions that an earlier export held and
-    this one does not are gone.
+    Each export is a new ``export_id=<id>`` folder below ``target``, holding exactly the
+    partitions of this export; readers take the newest export, so a month an earlier export
+    held and this one does not is no longer read. Nothing already written is deleted.
     """
-    target = target or new_run_folder(spark, "current_grants_by_month")
+    parent = target or new_run_folder(spark, "current_grants_by_month")
+    target = fresh_folder(parent, "export_id")
     cur = hist.current_rows(windows.grant_history(spark, data_dir))
     out = cur.withColumn("reg_month", F.date_format("_reg_date", "yyyy-MM"))
-    out.write.mode("overwrite").partitionBy("reg_month").parquet(target)
+    out.write.partitionBy("reg_month").parquet(target)
     written = spark.read.schema(out.schema).parquet(target)
     return written.groupBy(F.col("reg_month").cast("string").alias("reg_month")).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct(K).alias("keys")

@@ -14,13 +14,15 @@ Two ways to run an entity:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.engine import EntitySpec, SyncResult, run_log_rows, sync_entity
 from tidemark.schema import ERROR_COLUMNS, ERROR_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, RUN_EVENT_COLUMNS, RUN_EVENT_SCHEMA
-from tidemark.session import new_run_folder
+from tidemark.session import fresh_folder, new_run_folder
 
 
 def sync_state_rows(events: DataFrame) -> DataFrame:
@@ -38,10 +40,10 @@ def write_sync(spark: SparkSession, result: SyncResult, name: str, folder: str |
     Histories with a ``table_name`` column are written one folder per table. The history is
     read back from storage, so callers get a short lineage.
     """
-    folder = folder or new_run_folder(spark, name)
+    folder = fresh_folder(folder) if folder else new_run_folder(spark, name)
     history = result.history
     target = f"{folder}/history"
-    writer = history.write.mode("overwrite")
+    writer = history.write
     if "table_name" in history.columns:
         writer = writer.partitionBy("table_name")
     writer.parquet(target)
@@ -49,7 +51,7 @@ def write_sync(spark: SparkSession, result: SyncResult, name: str, folder: str |
     events.write.mode("append").parquet(f"{folder}/_sync_runs")
     result.errors.write.mode("append").parquet(f"{folder}/_sync_errors")
     logged = spark.read.schema(RUN_EVENT_SCHEMA).parquet(f"{folder}/_sync_runs")
-    sync_state_rows(logged).write.mode("overwrite").parquet(f"{folder}/_sync_state")
+    sync_state_rows(logged).write.parquet(f"{folder}/_sync_state")
     written = spark.read.schema(history.schema).parquet(target)
     return written.select(*history.columns)
 
@@ -85,7 +87,8 @@ class HistoryStore:
         return self._read(f"{self.root}/_sync_errors", ERROR_SCHEMA)
 
     def sync_state(self) -> DataFrame:
-        return self._read(f"{self.root}/_sync_state", "table_name string, last_synced_at timestamp, last_run_id long")
+        """The last-success marker per table, derived from the run log."""
+        return sync_state_rows(self.run_log())
 
     def commits(self, table: str) -> list:
         """Commits of ``table`` in order (one small row per commit)."""
@@ -147,15 +150,17 @@ class HistoryStore:
         reports = [r.asDict() for r in result.requests.collect()]
         applied = [r["extract_id"] for r in reports if r["status"] == "success"]
         table_root = f"{self.root}/{spec.name}"
-        result.fold.current().write.mode("overwrite").parquet(f"{table_root}/current/commit={commit}")
-        result.fold.newly_closed().write.mode("overwrite").parquet(f"{table_root}/closed/commit={commit}")
+        # Every attempt writes to folders of its own; a half-written earlier attempt is simply
+        # never named by the commit log.
+        commit = f"{commit}-{uuid.uuid4().hex}"
+        result.fold.current().write.parquet(f"{table_root}/current/commit={commit}")
+        result.fold.newly_closed().write.parquet(f"{table_root}/closed/commit={commit}")
         seq = len(self.commits(spec.name)) + 1
         marker = self.spark.createDataFrame([(spec.name, commit, seq, applied)], COMMIT_SCHEMA)
         marker.write.mode("append").parquet(f"{self.root}/_commits")
         # After the commit: terminal events, rejected bodies of successful runs, the marker.
         self._append_events(run_log_rows(result.requests).where(F.col("event") != "started"))
         result.errors.select(*ERROR_COLUMNS).write.mode("append").parquet(f"{self.root}/_sync_errors")
-        sync_state_rows(self.run_log()).write.mode("overwrite").parquet(f"{self.root}/_sync_state")
         return reports
 
     def apply(self, spec: EntitySpec, request: DataFrame, staged: DataFrame) -> dict | None:
@@ -189,6 +194,6 @@ def rewrite_history(spark: SparkSession, history: DataFrame, name: str, target:
     The repaired rows go to a fresh folder; the old version stays until readers are pointed
     at the new one, so a failure half way never leaves a partial table.
     """
-    target = target or new_run_folder(spark, name)
-    history.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(target)
+    target = fresh_folder(target) if target else new_run_folder(spark, name)
+    history.select(*HISTORY_COLUMNS).write.parquet(target)
     return spark.read.schema(HISTORY_SCHEMA).parquet(target).select(*HISTORY_COLUMNS)

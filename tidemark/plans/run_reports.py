@@ -9,7 +9,7 @@ from tidemark.operators import run_log
 from tidemark.plans import catalogs, windows
 from tidemark.plans.engine import union_results
 from tidemark.schema import ERROR_SCHEMA
-from tidemark.session import new_run_folder
+from tidemark.session import fresh_folder, new_run_folder
 from tidemark.sources import tables
 
 
@@ -20,10 +20,11 @@ def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_watermark(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the last-success marker table (one row per table) and return it."""
-    target = target or new_run_folder(spark, "sync_state")
+    target = fresh_folder(target) if target else new_run_folder(spark, "sync_state")
     marker = run_log.sync_watermark(tables.sync_events(spark, data_dir))
-    # The marker is rebuilt from the whole log, so overwriting it is the upsert.
-    marker.write.mode("overwrite").parquet(target)
+    # The marker is rebuilt from the whole log, so each version holds one row per table and
+    # the newest version is the upserted table.
+    marker.write.parquet(target)
     return spark.read.schema(marker.schema).parquet(target)
 
 
@@ -44,7 +45,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rejected bodies of successful detail runs, appended to the error table, newest first."""
-    target = target or new_run_folder(spark, "sync_errors")
+    target = fresh_folder(target) if target else new_run_folder(spark, "sync_errors")
     jobs = [
         windows.call_details_result(spark, data_dir),
         catalogs.plan_detail_result(spark, data_dir, catalogs.PLAN_DETAILS_SPEC),

@@ -85,4 +85,15 @@ def warehouse_root(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the warehouse root for one job invocation."""
-    return f"{warehouse_root(spark)}/{name}/{uuid.uuid4().hex}"
+    return fresh_folder(f"{warehouse_root(spark)}/{name}")
+
+
+def fresh_folder(parent: str, label: str | None = None) -> str:
+    """A new, unused folder below ``parent`` (``label=<id>`` when a label is given).
+
+    Jobs write every output into a folder of their own and never overwrite or delete a path
+    they were handed, so a rerun or a concurrent reader never loses data it relies on.
+    """
+    name = uuid.uuid4().hex
+    # Labelled values start with a letter so partition discovery always reads them as text.
+    return f"{parent.rstrip('/')}/{label}=v{name}" if label else f"{parent.rstrip('/')}/{name}"
