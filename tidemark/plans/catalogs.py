@@ -114,11 +114,11 @@ def large_beneficiaries_result(spark: SparkSession, data_dir: str) -> SyncResult
     totals = tables.large_beneficiaries(spark, data_dir)
     requests = endpoint_requests(runs, LARGE_BENEFICIARIES_SPEC.name)
     req_days = requests.select("extract_id", F.to_date("requested_at").alias("_day"))
-    # The year catalog is tiny (one row per listed year and day): a broadcast semi-join.
+    # The request days are one row per request (broadcast); the year catalog comes from the
+    # landed pages, so its size is left to adaptive execution, which broadcasts it at run time
+    # when its measured size is small.
     catalog = listed_years(runs, pages)
-    kept = totals.join(F.broadcast(req_days), "extract_id").join(
-        F.broadcast(catalog), ["_day", "ejercicio"], "left_semi"
-    )
+    kept = totals.join(F.broadcast(req_days), "extract_id").join(catalog, ["_day", "ejercicio"], "left_semi")
     record = ["idPersona", "beneficiario", "ejercicio", "ayudaETotal"]
     key = ["idPersona", "ejercicio"]
     staged = stage_typed(kept, record, key, pick=())

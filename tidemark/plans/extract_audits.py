@@ -425,7 +425,9 @@ def snapshot_diff(
         parse_day("fechaAlta").alias("_day"),
         row_hash(canonical_record(rows, tables.GRANT_RECORD_COLUMNS)).alias(H),
     )
-    in_scope = hashed.join(F.broadcast(scope), F.col("_day").between(F.col("_lo"), F.col("_hi")))
+    # The shared days are two dates from the request log; as literals they become a plain filter.
+    lo, hi = scope.collect()[0]
+    in_scope = hashed.where(F.col("_day").between(F.lit(lo), F.lit(hi)))
     per_id = in_scope.groupBy("id").agg(
         F.array_sort(F.collect_set(F.when(F.col("_side") == "a", F.col(H)))).alias("_a"),
         F.array_sort(F.collect_set(F.when(F.col("_side") == "b", F.col(H)))).alias("_b"),
