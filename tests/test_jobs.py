@@ -110,3 +110,30 @@ def test_deletion_guard_blocks_mass_closures(spark, small_dir):
             assert r["blocked"] == (r["current_before"] > 0 and r["would_close"] > r["current_before"] / 2)
     # The landed pages hold one snapshot with no lines at all; with current rows it is refused.
     assert any(r["blocked"] for r in rows)
+
+
+def test_run_log_and_error_log_of_a_detail_job(spark, small_dir):
+    result = windows.call_details_result(spark, small_dir)
+    report = {r["extract_id"]: r for r in result.requests.collect()}
+    events = result.events.collect()
+    per_run = {}
+    for e in events:
+        per_run.setdefault(e["run_id"], []).append(e)
+    assert per_run.keys() == report.keys()
+    for run_id, rows in per_run.items():
+        kinds = sorted(r["event"] for r in rows)
+        rep = report[run_id]
+        assert kinds == sorted(["started", rep["status"]])
+        done = next(r for r in rows if r["event"] != "started")
+        if rep["status"] == "success":
+            assert done["rows_inserted"] == rep["inserted"] + rep["updated"]
+            assert done["rows_skipped"] == rep["skipped"]
+            assert done["error"] is None
+    errors = result.errors.collect()
+    assert len({e["error_id"] for e in errors}) == len(errors)
+    for e in errors:
+        assert e["context"].startswith("convocatorias numConv=")
+        assert e["content"] is not None and len(e["content"]) <= 200
+        assert report[e["run_id"]]["status"] == "success"
+    skipped = sum(r["skipped"] for r in report.values() if r["status"] == "success")
+    assert skipped == len(errors)
