@@ -107,11 +107,11 @@ def fold(
     within its own scope, and the output keeps the column.
     """
     S = "_scope"
-    scoped = (lambda df: F.col(scope).alias(S)) if scope else (lambda df: F.lit("").alias(S))
+    scope_col = (F.col(scope) if scope else F.lit("")).alias(S)
     spark = events.sparkSession
     out_cols = ([scope] if scope else []) + HISTORY_COLUMNS
     req = requests.select(
-        scoped(requests),
+        scope_col,
         F.col("_seq").cast("long").alias("_seq"),
         F.unix_micros(F.col("_run_ts").cast("timestamp")).alias("_ts_us"),
         F.col("_delete"),
@@ -142,7 +142,7 @@ def fold(
     )
 
     new = events.select(
-        scoped(events),
+        scope_col,
         F.col(K),
         F.col(H),
         F.col("payload"),
@@ -161,7 +161,7 @@ def fold(
             live, untouched = _split_live(live, events, req, covered_days, scope)
         parts.append(
             live.select(
-                scoped(live),
+                scope_col,
                 F.col(K),
                 F.col(H),
                 F.col("payload"),
@@ -277,8 +277,8 @@ def _split_live(live: DataFrame, events: DataFrame, req: DataFrame, covered_days
     every current row goes through the fold.
     """
     cols = ([scope] if scope else []) + HISTORY_COLUMNS
-    in_scope = (lambda df: F.col(scope)) if scope else (lambda df: F.lit(""))
-    keys = events.select(in_scope(events).alias("_hit_scope"), F.col(K).alias("_hit_key")).distinct()
+    scope_col = F.col(scope) if scope else F.lit("")
+    keys = events.select(scope_col.alias("_hit_scope"), F.col(K).alias("_hit_key")).distinct()
     n_keys = keys.count()
     if n_keys > BROADCAST_ROW_LIMIT or covered_days > BROADCAST_ROW_LIMIT:
         return live, None
@@ -289,7 +289,7 @@ def _split_live(live: DataFrame, events: DataFrame, req: DataFrame, covered_days
         .distinct()
         .select("_day_scope", "_hit_day", F.lit(True).alias("_day_hit"))
     )
-    live_scope = in_scope(live)
+    live_scope = scope_col
     flagged = live.join(hit, (live_scope == F.col("_hit_scope")) & (live[K] == F.col("_hit_key")), "left").join(
         F.broadcast(days), (live_scope == F.col("_day_scope")) & (live["_reg_date"] == F.col("_hit_day")), "left"
     )
