@@ -47,3 +47,22 @@ def test_beneficiary_total_check_brute_force(spark, small_dir):
         expected.append((key[0], key[1], published, counts.get(key, 0), granted, published - granted))
     got = [tuple(r) for r in domain_reports.beneficiary_total_check(spark, small_dir).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_region_tree_paths_brute_force(spark, small_dir):
+    from tidemark.plans import history_reports
+
+    trees = _current_payloads(catalogs.catalog_result(spark, small_dir, "regiones").history)
+    expected = []
+
+    def walk(node, parent, root, depth, path):
+        here = node["descripcion"] if not path else path + " > " + node["descripcion"]
+        kids = node.get("children") or []
+        expected.append((node["id"], parent, root, depth, here, not kids))
+        for kid in kids:
+            walk(kid, node["id"], root, depth + 1, here)
+
+    for tree in trees:
+        walk(tree, None, tree["id"], 0, "")
+    got = [tuple(r) for r in history_reports.region_tree_paths(spark, small_dir).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

@@ -17,7 +17,7 @@ from tidemark.functions.fingerprint import parse_day
 from tidemark.operators import history as hist
 from tidemark.plans import catalogs, windows
 from tidemark.plans.engine import sync_entity
-from tidemark.session import fresh_folder, new_run_folder
+from tidemark.session import checkpointed, fresh_folder, new_run_folder
 from tidemark.sources import tables
 from tidemark.sources.requests import endpoint_requests
 
@@ -197,7 +197,8 @@ def region_tree_paths(spark: SparkSession, data_dir: str, max_depth: int = 64) -
     The tree is walked level by level: each level explodes the ``children`` arrays of the last
     one. The number of levels is the trees' depth (checked against ``max_depth``).
     """
-    roots = hist.current_rows(catalogs.catalog_result(spark, data_dir, "regiones").history)
+    # The current trees are stored once, so each level below starts from stored rows.
+    roots = checkpointed(hist.current_rows(catalogs.catalog_result(spark, data_dir, "regiones").history))
 
     def node(raw):
         return (

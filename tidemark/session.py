@@ -97,3 +97,19 @@ def fresh_folder(parent: str, label: str | None = None) -> str:
     name = uuid.uuid4().hex
     # Labelled values start with a letter so partition discovery always reads them as text.
     return f"{parent.rstrip('/')}/{label}=v{name}" if label else f"{parent.rstrip('/')}/{name}"
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the session's checkpoint folder and return a frame reading it.
+
+    Loops that derive each step from the last (a tree walked level by level) use it so that
+    every step starts from stored rows instead of recomputing the whole chain; a reliable
+    checkpoint in shared storage survives the loss of an executor.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        folder = df.sparkSession.conf.get(CHECKPOINT_CONF, None)
+        if not folder:
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
