@@ -243,6 +243,48 @@ def canonical_json(raw: Column) -> Column:
     return F.pandas_udf(canon, T.StringType())(raw)
 
 
+JSON_CHECK_TYPE = T.StructType(
+    [
+        T.StructField("ok", T.BooleanType()),
+        T.StructField("key_missing", T.BooleanType()),
+        T.StructField("reg_text", T.StringType()),
+    ]
+)
+
+
+def json_checks(
+    raw: Column, key_fields: Sequence[str], tag_field: str | None = None, reg_field: str | None = None
+) -> Column:
+    """The light half of ``json_record``: ``ok``, ``key_missing`` and ``reg_text`` only.
+
+    It parses each body but writes no text, so per-request checks cost a plain parse. A key
+    field that ``tag_field`` will set counts as present.
+    """
+    keys = [k for k in key_fields if k != tag_field]
+
+    def check(texts: pd.Series) -> pd.DataFrame:
+        ok, missing, regs = [], [], []
+        for text in texts:
+            value = None
+            if isinstance(text, str):
+                try:
+                    value = _loads(text)
+                except (ValueError, RecursionError):
+                    value = None
+            if not isinstance(value, dict):
+                ok.append(False)
+                missing.append(None)
+                regs.append(None)
+                continue
+            ok.append(True)
+            missing.append(any(k not in value for k in keys))
+            reg = value.get(reg_field) if reg_field else None
+            regs.append(reg if isinstance(reg, str) or reg is None else _dump(reg, False))
+        return pd.DataFrame({"ok": ok, "key_missing": missing, "reg_text": regs})
+
+    return F.pandas_udf(check, JSON_CHECK_TYPE)(raw)
+
+
 def is_json_object(raw: Column) -> Column:
     """True when the body parses as one JSON object (``{}`` included); false for anything else."""
 

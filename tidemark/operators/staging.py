@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import (
     canonical_record,
+    json_checks,
     json_record,
     natural_key,
     parse_day,
@@ -140,6 +141,25 @@ def stage_json(
     )
 
 
+def check_json(
+    batch: DataFrame,
+    raw_col: str,
+    key_fields: Sequence[str],
+    reg_field: str | None = None,
+    tag_field: str | None = None,
+) -> DataFrame:
+    """The per-request check columns of ``stage_json`` from a light parse (no payload or hash)."""
+    parsed = batch.withColumn("_chk", json_checks(F.col(raw_col), key_fields, tag_field=tag_field, reg_field=reg_field))
+    reg_text = F.col("_chk.reg_text")
+    reg_date = parse_day(reg_text) if reg_field else F.lit(None).cast("date")
+    return parsed.select(
+        F.col("extract_id"),
+        F.coalesce(F.col("_chk.ok"), F.lit(False)).alias("_ok"),
+        F.coalesce(F.col("_chk.key_missing"), F.lit(False)).alias("_key_missing"),
+        (_date_problem(reg_text, reg_date) if reg_field else F.lit(None).cast("string")).alias("_date_problem"),
+    )
+
+
 def pick_winners(staged: DataFrame, by: Sequence[str] = ("extract_id",)) -> DataFrame:
     """One row per key and batch: greatest ``_pick``, then greatest hash; identical copies collapse."""
     order = Window.partitionBy(*by, K).orderBy(F.col("_pick").desc_nulls_last(), F.col(H).desc())

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.staging import stage_json, stage_typed
+from tidemark.operators.staging import check_json, stage_json, stage_typed
 from tidemark.plans.engine import (
     QUARANTINE,
     EntitySpec,
@@ -67,12 +67,25 @@ def stage_catalog_lines(pages: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
+def check_catalog_lines(pages: DataFrame, endpoint: str) -> DataFrame:
+    """The per-snapshot check columns of ``stage_catalog_lines`` from a light parse."""
+    spec = CATALOG_SPECS[endpoint]
+    lines = pages.where(F.col("endpoint") == endpoint)
+    return check_json(lines, "raw", spec.key_fields, tag_field=SWEEP_FIELDS.get(endpoint))
+
+
 def catalog_result(spark: SparkSession, data_dir: str, endpoint: str, history: DataFrame | None = None) -> SyncResult:
     """Fold every snapshot of one catalog endpoint."""
     runs = tables.extract_runs(spark, data_dir)
     pages = tables.catalog_pages(spark, data_dir)
     requests = endpoint_requests(runs, endpoint)
-    return sync_entity(CATALOG_SPECS[endpoint], requests, stage_catalog_lines(pages, endpoint), history)
+    return sync_entity(
+        CATALOG_SPECS[endpoint],
+        requests,
+        stage_catalog_lines(pages, endpoint),
+        history,
+        checks=check_catalog_lines(pages, endpoint),
+    )
 
 
 def catalogs_result(spark: SparkSession, data_dir: str, endpoints) -> SyncResult:
@@ -85,13 +98,21 @@ def catalogs_result(spark: SparkSession, data_dir: str, endpoints) -> SyncResult
     runs = tables.extract_runs(spark, data_dir)
     pages = tables.catalog_pages(spark, data_dir)
     requests = endpoint_requests(runs, endpoints)
-    staged = None
+    staged, checks = catalog_lines(pages, endpoints)
+    keys = sorted({k for e in endpoints for k in CATALOG_SPECS[e].key_fields})
+    spec = EntitySpec("catalogs", tuple(keys))
+    return sync_entity(spec, requests, staged, scope="table_name", checks=checks)
+
+
+def catalog_lines(pages: DataFrame, endpoints) -> tuple[DataFrame, DataFrame]:
+    """Staged lines of several endpoints (tagged with ``table_name``) and their check columns."""
+    staged = checks = None
     for endpoint in endpoints:
         part = stage_catalog_lines(pages, endpoint).withColumn("table_name", F.lit(endpoint))
+        check = check_catalog_lines(pages, endpoint)
         staged = part if staged is None else staged.unionByName(part)
-    keys = sorted({k for e in endpoints for k in CATALOG_SPECS[e].key_fields})
-    spec = EntitySpec("catalogs", tuple(keys))
-    return sync_entity(spec, requests, staged, scope="table_name")
+        checks = check if checks is None else checks.unionByName(check)
+    return staged, checks
 
 
 def listed_years(runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -157,7 +178,8 @@ def plan_detail_result(spark: SparkSession, data_dir: str, spec: EntitySpec) ->
         pick=("fetched_at",),
         keep=("_reject_context", "_reject_content"),
     )
-    return sync_entity(spec, requests, staged)
+    checks = check_json(batch, "raw", spec.key_fields, tag_field="idPES")
+    return sync_entity(spec, requests, staged, checks=checks)
 
 
 def flat_catalogs(spark: SparkSession, data_dir: str) -> SyncResult:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.scd2 import DELETE_NONE, DELETE_WINDOW
-from tidemark.operators.staging import stage_json, stage_typed
+from tidemark.operators.staging import check_json, stage_json, stage_typed
 from tidemark.plans.engine import QUARANTINE, EntitySpec, SyncResult, reject_columns, sync_entity
 from tidemark.sources import tables
 from tidemark.sources.requests import endpoint_requests
@@ -143,7 +143,8 @@ def call_details_result(spark: SparkSession, data_dir: str) -> SyncResult:
         keep=("_reject_context", "_reject_content"),
     )
     requests = endpoint_requests(runs, CALL_DETAILS_SPEC.name)
-    return sync_entity(CALL_DETAILS_SPEC, requests, staged)
+    checks = check_json(batch, "raw", CALL_DETAILS_SPEC.key_fields, reg_field=CALL_DETAILS_SPEC.reg_field)
+    return sync_entity(CALL_DETAILS_SPEC, requests, staged, checks=checks)
 
 
 # ---------------------------------------------------------------------------------------------
