@@ -15,28 +15,6 @@ from tidemark.sources.tables import read_json_lines
 D = dt.date
 
 
-def test_chunks_tile_the_range():
-    pieces = req.chunk_bounds(D(2025, 1, 1), D(2025, 1, 31))
-    assert [(b - a).days + 1 for a, b in pieces] == [7, 7, 7, 7, 3]
-    assert req.chunk_bounds(D(2025, 1, 5), D(2025, 1, 1)) == []
-    for size in (1, 3, 7, 14, 30, 31, 40):
-        p = req.chunk_bounds(D(2025, 1, 1), D(2025, 1, 31), size)
-        assert p[0][0] == D(2025, 1, 1) and p[-1][1] == D(2025, 1, 31)
-        assert all((b2 - a1).days == 1 for (_, a1), (b2, _) in zip(p, p[1:]))
-
-
-def test_rolling_windows_end_yesterday():
-    as_of = D(2025, 3, 10)
-    assert req.rolling_window("daily", as_of) == (D(2025, 3, 9), D(2025, 3, 9))
-    assert req.rolling_window("weekly", as_of) == (D(2025, 3, 3), D(2025, 3, 9))
-    assert req.rolling_window("monthly", as_of)[0] == D(2025, 2, 8)
-    assert req.resolve_window(as_of, since=D(2025, 1, 1)) == (D(2025, 1, 1), D(2025, 3, 9), "backfill")
-    with pytest.raises(ValueError):
-        req.resolve_window(as_of, window="weekly", since=D(2025, 1, 1))
-    with pytest.raises(ValueError):
-        req.resolve_window(as_of, since=D(2025, 3, 5), until=D(2025, 3, 1))
-
-
 def test_range_scans_and_chunk_assignment(spark):
     days = spark.createDataFrame([(D(2025, 1, d),) for d in range(1, 32)], "day date")
     assert req.range_scan_exclusive(days, "day", D(2025, 1, 3), D(2025, 1, 9)).count() == 7

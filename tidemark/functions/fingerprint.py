@@ -17,10 +17,11 @@ element order ignored. A field that is null differs from an absent one.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
-from json.encoder import encode_basestring as _quote
+from json.encoder import encode_basestring, encode_basestring_ascii
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+SURROGATE = re.compile("[\ud800-\udfff]")
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 # The pandas UDFs below use helpers of this module; ship them by value so that Python workers
@@ -83,7 +85,9 @@ def canonical_record(df: DataFrame, cols: Sequence[str], exclude: Iterable[str]
     types = {f.name: f.dataType for f in df.schema.fields}
     if all(not isinstance(types[c], (T.StructType, T.ArrayType, T.MapType)) for c in kept):
         # Flat records: one native to_json over the name-sorted struct.
-        return F.to_json(F.struct(*[F.col(c) for c in kept]), JSON_OPTIONS)
+        # Adding zero turns -0.0 into 0.0, which compares equal to it.
+        values = [(F.col(c) + F.lit(0.0)).alias(c) if isinstance(types[c], T.DoubleType) else F.col(c) for c in kept]
+        return F.to_json(F.struct(*values), JSON_OPTIONS)
     struct_type = T.StructType([T.StructField(c, types[c]) for c in kept])
     return canonical_column(F.struct(*[F.col(c) for c in kept]), struct_type)
 
@@ -118,14 +122,23 @@ def _loads(text):
     return json.loads(text, parse_float=Decimal, parse_constant=_reject_constant)
 
 
+def _quote(text: str) -> str:
+    """A JSON string; half of a surrogate pair, which UTF-8 cannot hold, stays an escape."""
+    quoted = encode_basestring(text)
+    if quoted.isascii() or not SURROGATE.search(quoted):
+        return quoted
+    return SURROGATE.sub(lambda half: encode_basestring_ascii(half[0])[1:-1], quoted)
+
+
 def _number_text(value, canonical: bool) -> str:
     if isinstance(value, int):
         return str(value)
     if not canonical:
         return str(value)
-    if value == value.to_integral_value():
-        return str(int(value))
-    return format(value.normalize(), "f")
+    # Trailing zeros are cut from the text, so that no digit is rounded away.
+    text = format(value, "f")
+    text = text.rstrip("0").rstrip(".") if "." in text else text
+    return "0" if text == "-0" else text
 
 
 def _dump(value, canonical: bool) -> str:

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import utc_day
+
 K = "_natural_key"
 H = "_row_hash"
 
@@ -77,7 +79,7 @@ def edits(history: DataFrame) -> DataFrame:
 def edit_lags(history: DataFrame) -> DataFrame:
     """Days from registration to the UTC day of each edit, as ``lag_days``."""
     return edits(history).select(
-        K, F.datediff(F.to_date("_valid_from"), F.col("_reg_date")).alias("lag_days")
+        K, F.datediff(utc_day("_valid_from"), F.col("_reg_date")).alias("lag_days")
     ).where(F.col("lag_days").isNotNull())
 
 

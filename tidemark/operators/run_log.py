@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import utc_day
+
 TERMINAL = ("success", "failed")
 COUNTERS = ["rows_fetched", "rows_inserted", "rows_soft_deleted", "rows_skipped"]
 
@@ -80,7 +82,7 @@ def run_counters_daily(events: DataFrame) -> DataFrame:
     one_per_run = ok.groupBy("table_name", "run_id").agg(
         F.max_by(F.struct("occurred_at", *COUNTERS), "occurred_at").alias("_e")
     )
-    return one_per_run.groupBy("table_name", F.to_date("_e.occurred_at").alias("day")).agg(
+    return one_per_run.groupBy("table_name", utc_day("_e.occurred_at").alias("day")).agg(
         F.count(F.lit(1)).alias("runs"),
         *[F.coalesce(F.sum(f"_e.{c}"), F.lit(0)).cast("long").alias(c) for c in COUNTERS],
     )

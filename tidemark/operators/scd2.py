@@ -121,8 +121,6 @@ def fold(
     if bounds is None:
         bounds = request_bounds(req)
     n_requests, covered_days, n_full = bounds
-    if n_requests > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"{n_requests} requests in one fold; split the fold into smaller runs")
 
     # Next full snapshot after each request (and after sequence 0, the existing history).
     # The request table has one row per request, so this single ordered window is small.
@@ -189,7 +187,7 @@ def fold(
         .drop("_prev_seq", "_pick")
     )
 
-    observed = observed.join(F.broadcast(lookup), [S, "_seq"], "left")
+    observed = observed.join(F.broadcast(lookup) if n_requests <= BROADCAST_ROW_LIMIT else lookup, [S, "_seq"], "left")
 
     windowed = req.where((F.col("_delete") == DELETE_WINDOW) & (F.col("_win_start") <= F.col("_win_end")))
     coverage = (

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import utc_day
 from tidemark.operators.staging import check_json, stage_json, stage_typed
 from tidemark.plans.engine import (
     QUARANTINE,
@@ -118,7 +119,7 @@ def catalog_lines(pages: DataFrame, endpoints) -> tuple[DataFrame, DataFrame]:
 def listed_years(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Years each day's year catalog lists: ``_day`` (UTC date of the request) and ``ejercicio``."""
     year_runs = runs.where(F.col("endpoint") == "grandesbeneficiarios_anios").select(
-        "extract_id", F.to_date("requested_at").alias("_day")
+        "extract_id", utc_day("requested_at").alias("_day")
     )
     years = (
         pages.where(F.col("endpoint") == "grandesbeneficiarios_anios")
@@ -134,7 +135,7 @@ def large_beneficiaries_result(spark: SparkSession, data_dir: str) -> SyncResult
     pages = tables.catalog_pages(spark, data_dir)
     totals = tables.large_beneficiaries(spark, data_dir)
     requests = endpoint_requests(runs, LARGE_BENEFICIARIES_SPEC.name)
-    req_days = requests.select("extract_id", F.to_date("requested_at").alias("_day"))
+    req_days = requests.select("extract_id", utc_day("requested_at").alias("_day"))
     # The request days are one row per request (broadcast); the year catalog comes from the
     # landed pages, so its size is left to adaptive execution, which broadcasts it at run time
     # when its measured size is small.
@@ -150,7 +151,7 @@ def large_beneficiaries_result(spark: SparkSession, data_dir: str) -> SyncResult
 def listed_plan_ids(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Distinct plan ids listed per day: ``_day`` and ``lookup_key`` (text of the id)."""
     listing_runs = runs.where(F.col("endpoint") == "planesestrategicos_busqueda").select(
-        "extract_id", F.to_date("requested_at").alias("_day")
+        "extract_id", utc_day("requested_at").alias("_day")
     )
     ids = pages.where(F.col("endpoint") == "planesestrategicos_busqueda").select(
         "extract_id", F.get_json_object("raw", "$.id").alias("lookup_key")
@@ -164,7 +165,7 @@ def plan_detail_result(spark: SparkSession, data_dir: str, spec: EntitySpec) ->
     pages = tables.catalog_pages(spark, data_dir)
     details = tables.detail_responses(spark, data_dir).where(F.col("endpoint") == spec.name)
     requests = endpoint_requests(runs, spec.name)
-    req_days = requests.select("extract_id", F.to_date("requested_at").alias("_day"))
+    req_days = requests.select("extract_id", utc_day("requested_at").alias("_day"))
     listed = listed_plan_ids(runs, pages)
     batch = details.join(F.broadcast(req_days), "extract_id").join(listed, ["_day", "lookup_key"], "left_semi")
     batch = batch.withColumns(reject_columns(F.lit(spec.reject_context), F.col("lookup_key"), F.col("raw")))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import utc_day
 from tidemark.functions.fingerprint import (
     canonical_json,
     canonical_record,
@@ -251,7 +252,7 @@ def _grant_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_boundary_audit(spark: SparkSession, data_dir: str, request_day: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
     """Adjacent single-day selections of one extract are disjoint and add up to the two-day one."""
-    request = _grant_requests(spark, data_dir).where(F.to_date("requested_at") == F.lit(request_day))
+    request = _grant_requests(spark, data_dir).where(utc_day("requested_at") == F.lit(request_day))
     rows = tables.grant_extracts(spark, data_dir).join(F.broadcast(request.select("extract_id")), "extract_id", "left_semi")
     days = rows.select(parse_day("fechaAlta").alias("_d"))
     calendar = request.select(F.explode(F.sequence("_win_start", F.date_sub("_win_end", 1))).alias("day"))
@@ -388,7 +389,7 @@ def validate_extract_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("date_to").isNotNull()
         & (
             (F.datediff(end, F.col("date_from")) + 1 != expected_len)
-            | (end != F.date_sub(F.to_date("requested_at"), 1))
+            | (end != F.date_sub(utc_day("requested_at"), 1))
         ),
     }
     flagged = runs.select(
@@ -413,7 +414,7 @@ def snapshot_diff(
     """
     requests = _grant_requests(spark, data_dir)
     a = requests.where((F.col("run_type") == "backfill") & (F.col("_win_end") == F.lit(first_window_end)))
-    b = requests.where((F.col("run_type") == "annual") & (F.to_date("requested_at") == F.lit(rescan_day)))
+    b = requests.where((F.col("run_type") == "annual") & (utc_day("requested_at") == F.lit(rescan_day)))
     sides = a.select("extract_id", F.lit("a").alias("_side"), "_win_start", "_win_end").unionByName(
         b.select("extract_id", F.lit("b").alias("_side"), "_win_start", "_win_end")
     )

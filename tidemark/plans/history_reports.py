@@ -191,11 +191,11 @@ def asof_grant_call_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("grant_key", "grant_valid_from", "numeroConvocatoria", "call_key", "call_valid_from")
 
 
-def region_tree_paths(spark: SparkSession, data_dir: str, max_depth: int = 64) -> DataFrame:
+def region_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per node of every current region tree: parent, root, depth, path, leaf.
 
     The tree is walked level by level: each level explodes the ``children`` arrays of the last
-    one. The number of levels is the trees' depth (checked against ``max_depth``).
+    one. The number of levels is the trees' depth.
     """
     # The current trees are stored once, so each level below starts from stored rows.
     roots = checkpointed(hist.current_rows(catalogs.catalog_result(spark, data_dir, "regiones").history))
@@ -217,7 +217,8 @@ def region_tree_paths(spark: SparkSession, data_dir: str, max_depth: int = 64) -
         rkids.alias("_kids"),
     )
     levels = []
-    for depth in range(max_depth + 1):
+    while True:
+        depth = len(levels)
         levels.append(level)
         nxt = level.select(
             F.col("id").alias("parent_id"), "root_id", "path", F.explode("_kids").alias("_raw")
@@ -233,8 +234,6 @@ def region_tree_paths(spark: SparkSession, data_dir: str, max_depth: int = 64) -
         )
         if level.isEmpty():
             break
-    else:
-        raise ValueError(f"region trees deeper than {max_depth} levels")
     out = levels[0]
     for df in levels[1:]:
         out = out.unionByName(df)

@@ -182,7 +182,7 @@ class HistoryStore:
                 spec, request, staged.where(F.col("extract_id") == run_id), f"run-{run_id}", run_ids=[run_id]
             )
         except Exception as exc:  # recorded in the run log, then raised to the caller
-            row = [(run_id, spec.name, run_type, "failed", at, None, None, None, None, str(exc)[:2000])]
+            row = [(run_id, spec.name, run_type, "failed", at, None, None, None, None, str(exc))]
             self._append_events(self.spark.createDataFrame(row, RUN_EVENT_SCHEMA))
             raise
         return reports[0] if reports else {"extract_id": run_id, "status": "success", "fetched": 0}

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import utc_day
 from tidemark.operators.scd2 import DELETE_NONE, DELETE_WINDOW
 from tidemark.operators.staging import check_json, stage_json, stage_typed
 from tidemark.plans.engine import QUARANTINE, EntitySpec, SyncResult, reject_columns, sync_entity
@@ -105,10 +106,10 @@ def listed_call_keys(runs: DataFrame, listings: DataFrame) -> DataFrame:
     Output: ``extract_id`` (the detail request) and ``lookup_key``.
     """
     detail_runs = runs.where(F.col("endpoint") == CALL_DETAILS_SPEC.name).select(
-        "extract_id", F.to_date("requested_at").alias("_day"), "date_from", "date_to"
+        "extract_id", utc_day("requested_at").alias("_day"), "date_from", "date_to"
     )
     listing_runs = runs.where(F.col("endpoint") == CALL_LISTING_SPEC.name).select(
-        F.col("extract_id").alias("_listing_id"), F.to_date("requested_at").alias("_day"), "date_from", "date_to"
+        F.col("extract_id").alias("_listing_id"), utc_day("requested_at").alias("_day"), "date_from", "date_to"
     )
     pairs = detail_runs.join(listing_runs, ["_day", "date_from", "date_to"])
     codes = listings.select(F.col("extract_id").alias("_listing_id"), F.col("numeroConvocatoria").alias("lookup_key")).where(

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 EXCLUSIVE = "exclusive"
 INCLUSIVE = "inclusive"
 
-# Rolling windows: the number of days each run type rescans, ending the day before the run.
-ROLLING_WINDOW_DAYS = {"daily": 1, "weekly": 7, "monthly": 30, "annual": 365}
-
 
 def inclusive_end(date_to: Column, upper_bound: Column) -> Column:
     """Last day asked for: ``date_to`` minus one day for an exclusive bound."""
@@ -52,38 +49,6 @@ def with_sequence(requests: DataFrame) -> DataFrame:
     return requests.withColumn("_seq", F.row_number().over(order).cast("long"))
 
 
-def rolling_window(window: str, as_of: dt.date) -> tuple[dt.date, dt.date]:
-    """``(start, end)`` of the last 1, 7, 30 or 365 days ending the day before ``as_of``."""
-    if window not in ROLLING_WINDOW_DAYS:
-        raise ValueError(f"unknown window {window!r}; expected one of {sorted(ROLLING_WINDOW_DAYS)}")
-    end = as_of - dt.timedelta(days=1)
-    return end - dt.timedelta(days=ROLLING_WINDOW_DAYS[window] - 1), end
-
-
-def resolve_window(
-    as_of: dt.date,
-    window: str | None = None,
-    since: dt.date | None = None,
-    until: dt.date | None = None,
-) -> tuple[dt.date, dt.date, str]:
-    """``(start, end, run_type)`` for a rolling window or an explicit ``backfill`` range.
-
-    An explicit range ends the day before ``as_of`` unless ``until`` is given. Passing both a
-    window and a range, or a range that ends before it starts, is rejected.
-    """
-    if window is not None and (since is not None or until is not None):
-        raise ValueError("give either a rolling window or an explicit range, not both")
-    if since is None and until is not None:
-        raise ValueError("an explicit range needs a start day")
-    if since is not None:
-        end = until if until is not None else as_of - dt.timedelta(days=1)
-        if end < since:
-            raise ValueError(f"reversed range: {since} to {end}")
-        return since, end, "backfill"
-    start, end = rolling_window(window or "daily", as_of)
-    return start, end, window or "daily"
-
-
 def range_scan_exclusive(df: DataFrame, day: str | Column, start: dt.date, end: dt.date) -> DataFrame:
     """Rows whose day lies in ``[start, end]``, written as a half-open test ``< end + 1``."""
     col = F.col(day) if isinstance(day, str) else day
@@ -110,17 +75,6 @@ def range_chunks(df: DataFrame, day: str | Column, start: dt.date, chunk_days: i
     )
 
 
-def chunk_bounds(start: dt.date, end: dt.date, chunk_days: int = 7) -> list[tuple[dt.date, dt.date]]:
-    """The pieces of ``[start, end]``: contiguous, at most ``chunk_days`` long; empty if reversed."""
-    out = []
-    cur = start
-    while cur <= end:
-        stop = min(cur + dt.timedelta(days=chunk_days - 1), end)
-        out.append((cur, stop))
-        cur = stop + dt.timedelta(days=1)
-    return out
-
-
 def sweep_union(slices: dict[str, DataFrame], field: str) -> DataFrame:
     """Merge one slice per sweep value, writing the value into each row as ``field``."""
     frames = [df.withColumn(field, F.lit(value)) for value, df in slices.items()]
