@@ -41,8 +41,11 @@ ENTITY = re.compile(
     r"|(?<!\w)(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4})(?!\w)"
     r"|(?i:\b(?:token|secret|password|api[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)(?P<secret>[A-Za-z0-9_/+-]{16,})"
 )
-NAME = re.compile(rf"\b(?P<name>(?i:{'|'.join(GENDER_OF)}) (?:[A-ZÀ-ÞА-Я][\w'-]+))\b")
-KINDS = ("email", "ip", "card", "phone", "secret", "name")
+CAPITAL = "A-ZÀ-ÞА-Я"
+# A capitalised word before another one, and the word that follows.
+GIVEN = re.compile(rf"[{CAPITAL}][\w'-]*(?= [{CAPITAL}])")
+SURNAME = re.compile(r"[\w'-]{2,}")
+KINDS = ("email", "ip", "card", "phone", "secret")
 FOUND = "array<struct<start:int,end:int,kind:string,value:string>>"
 
 
@@ -50,16 +53,19 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) of each entity; ``value`` is the same for all its spellings."""
     if not text:
         return []
-    found = []
-    matches = [*(ENTITY.finditer(text) if re.search(r"[\d@=:]", text) else ()), *NAME.finditer(text)]
-    upto = 0
-    for m in sorted(matches, key=lambda m: m.start(m.lastgroup if m.lastgroup != "gap" else "card")):
-        kind = next(k for k in KINDS if m.groupdict().get(k))
-        start, end = m.span(kind)
-        if kind == "name" and m[kind].split(" ")[0] not in (m[kind].split(" ")[0].title(), m[kind].split(" ")[0].upper()):
-            continue
+    spans = []
+    if re.search(r"[\d@=:]", text):
+        for m in ENTITY.finditer(text):
+            kind = next(k for k in KINDS if m[k])
+            spans.append((*m.span(kind), kind))
+    for m in GIVEN.finditer(text):
+        if m[0].title() in GENDER_OF and not text[max(m.start() - 1, 0) : m.start()].isalnum():
+            if surname := SURNAME.match(text, m.end() + 1):
+                spans.append((m.start(), surname.end(), "name"))
+    found, upto = [], 0
+    for start, end, kind in sorted(spans):
         if start >= upto:
-            found.append((start, end, kind, canonical(kind, m[kind])))
+            found.append((start, end, kind, canonical(kind, text[start:end])))
             upto = end
     return found
 
