@@ -192,11 +192,11 @@ def fit(docs: DataFrame, examples: DataFrame, text: str = "text") -> NearestExam
 def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int = MAX_EXAMPLES) -> DataFrame:
     """At most ``limit`` labelled documents (id, text, toxic), chosen by hash of the id.
 
-    Rows without a label or an id are no examples.
+    Rows without a label or an id are no examples; of documents that share an id, one is taken.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("id"), "toxic")
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(limit)
-    return docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id").limit(limit)
+    return docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id").dropDuplicates(["id"])
 
 
 def toxicity(model: NearestExamples, docs: DataFrame, text: str = "text") -> Column:
