@@ -95,7 +95,6 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        # Ids of each piece with the space before it.
         self.known: dict[str, bytes] = {}
         self.run_before_space = re.compile(r"\s ")
 
@@ -110,16 +109,16 @@ class PieceEncoder:
         if self.run_before_space.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         first, *rest = text.split(" ")
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        ids = list(map(self.known.get, rest))
-        new = list({piece for piece, found in zip(rest, ids) if found is None})
+        pieces = [first, *[" " + p for p in rest]]
+        known = self.known
+        new = [p for p in dict.fromkeys(pieces) if p not in known]
         if new:
-            encoded = self.tokenizer.encode_batch_fast([" " + piece for piece in new], add_special_tokens=False)
-            self.known.update((piece, np.array(e.ids, np.uint32).tobytes()) for piece, e in zip(new, encoded))
-            ids = map(self.known.__getitem__, rest)
-        start = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, np.uint32).tobytes()
-        return np.frombuffer(start + b"".join(ids), np.uint32)
+            if len(known) > CACHED_PIECES:
+                known.clear()
+                new = list(dict.fromkeys(pieces))
+            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                known[piece] = np.array(found.ids, np.uint32).tobytes()
+        return np.frombuffer(b"".join([known[p] for p in pieces]), np.uint32)
 
 
 def write_token_files(docs: DataFrame, folder: str, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
