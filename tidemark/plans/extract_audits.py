@@ -281,16 +281,12 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("requested_at").alias("first_seen"),
     )
     first = first.select("id", parse_day("_first_text").alias("reg_day"), "first_seen").where(F.col("reg_day").isNotNull())
-    # The calendar of covering requests per day comes from the request log only (small).
+    # One sorted list of covering requests per day, so that no record is repeated per request.
     covering = requests.select(F.explode(F.sequence("_win_start", "_win_end")).alias("reg_day"), "requested_at")
-    joined = first.join(F.broadcast(covering), "reg_day")
-    out = joined.groupBy("id", "reg_day", "first_seen").agg(
-        F.min("requested_at").alias("first_covering"),
-        F.count_if(F.col("requested_at") < F.col("first_seen")).alias("missed"),
-    )
-    return out.where(F.col("first_seen") > F.col("first_covering")).select(
-        "id", "reg_day", "first_covering", "first_seen", F.col("missed").cast("long").alias("missed")
-    )
+    covering = covering.groupBy("reg_day").agg(F.array_sort(F.collect_list("requested_at")).alias("_covering"))
+    dated = first.join(covering, "reg_day").withColumn("first_covering", F.get("_covering", F.lit(0)))
+    missed = F.size(F.filter("_covering", lambda t: t < F.col("first_seen"))).cast("long")
+    return dated.where("first_seen > first_covering").select("id", "reg_day", "first_covering", "first_seen", missed.alias("missed"))
 
 
 def hot_key_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:

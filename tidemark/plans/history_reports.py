@@ -17,6 +17,8 @@ from tidemark.functions.fingerprint import parse_day
 from tidemark.operators import history as hist
 from tidemark.plans import catalogs, windows
 from tidemark.plans.engine import sync_entity
+from tidemark.plans.jobs import rewrite_history
+from tidemark.schema import HISTORY_COLUMNS
 from tidemark.session import checkpointed, fresh_folder, new_run_folder
 from tidemark.sources import tables
 from tidemark.sources.requests import endpoint_requests
@@ -338,6 +340,13 @@ def expired_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def changed_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Versions (key and start) that only one of two histories has, or that differ in any column."""
+    version = [K, "_valid_from"]
+    marked = [h.select(*version, F.xxhash64(*HISTORY_COLUMNS).alias(name)) for h, name in ((before, "_old"), (after, "_new"))]
+    return marked[0].join(marked[1], version, "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new"))).select(*version)
+
+
 def rerun_idempotence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each endpoint's last request again a day later; only sync times may change."""
     runs = tables.extract_runs(spark, data_dir)
@@ -353,17 +362,17 @@ def rerun_idempotence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     out = []
     for spec, job, stage, reader in cases:
-        before = job(spark, data_dir).history
-        requests = endpoint_requests(runs, spec.name).where("_valid")
-        last = requests.orderBy(F.col("requested_at").desc(), F.col("extract_id").desc()).limit(1)
+        done = job(spark, data_dir)
+        before = rewrite_history(spark, done.history, "rerun_idempotence_check")
+        # The last request that was applied; a failed one only where none was.
+        latest = done.requests.orderBy(F.col("status").desc(), F.col("requested_at").desc(), F.col("extract_id").desc()).first()
+        if latest is None:
+            continue
+        last = endpoint_requests(runs, spec.name).where(F.col("extract_id") == latest["extract_id"])
         again = last.withColumn("requested_at", F.col("requested_at") + F.expr("INTERVAL 1 DAY"))
-        batch = windows.endpoint_rows(runs, reader(spark, data_dir), spec.name).join(
-            F.broadcast(last.select("extract_id")), "extract_id", "left_semi"
-        )
+        batch = reader(spark, data_dir).where(F.col("extract_id") == latest["extract_id"])
         rerun = sync_entity(spec, again, stage(batch), history=before)
-        # Rows of the new history that differ from every row of the old one (null-safe).
-        changed = rerun.history.join(before, [rerun.history[c].eqNullSafe(before[c]) for c in before.columns], "left_anti")
-        changed_rows = changed.count()
+        changed_rows = changed_versions(before, rerun.history).count()
         counters = rerun.requests.select(
             F.lit(spec.name).alias("endpoint"),
             "extract_id",
