@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import history as hist
 from tidemark.plans import catalogs, history_reports, windows
-from tidemark.plans.engine import sync_entity
-from tidemark.plans.jobs import HistoryStore
+from tidemark.plans.engine import numbered_errors, sync_entity
+from tidemark.plans.jobs import HistoryStore, write_sync
 from tidemark.sources import tables
 from tidemark.sources.requests import endpoint_requests
 
@@ -137,3 +139,24 @@ def test_run_log_and_error_log_of_a_detail_job(spark, small_dir):
         assert report[e["run_id"]]["status"] == "success"
     skipped = sum(r["skipped"] for r in report.values() if r["status"] == "success")
     assert skipped == len(errors)
+
+
+def test_a_job_that_stops_leaves_its_requests_started(spark, small_dir, tmp_path):
+    result = windows.call_details_result(spark, small_dir)
+    # A history that fails while it is written.
+    result.history = result.history.withColumn("payload", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        write_sync(spark, result, "stopped", str(tmp_path))
+    events = spark.read.parquet(f"{tmp_path}/*/_sync_runs").collect()
+    assert {e["run_id"] for e in events} == {r["extract_id"] for r in result.attempts.collect()}
+    assert {e["event"] for e in events} == {"started"}
+
+
+def test_errors_are_numbered_in_order_and_beyond_earlier_ones(spark):
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    # Run ids as large as epoch microseconds; the bodies are made up.
+    rows = [(1_735_693_200_000_000 + i % 3, "calls", f"c{i}", "<html>", at + dt.timedelta(days=i % 3)) for i in range(30)]
+    rejects = spark.createDataFrame(rows, "run_id long, table_name string, context string, content string, occurred_at timestamp")
+    errors = numbered_errors(rejects.repartition(5), after=100).orderBy("error_id").collect()
+    assert len({e["error_id"] for e in errors}) == 30 and errors[0]["error_id"] > 100
+    assert [e["occurred_at"] for e in errors] == sorted(e["occurred_at"] for e in errors)

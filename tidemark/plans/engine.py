@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scd2 import DELETE_FULL, DELETE_NONE, DELETE_WINDOW, FoldResult, fold, request_bounds
@@ -51,13 +51,15 @@ class EntitySpec:
 class SyncResult:
     """Everything one entity job produces; nothing is written until ``jobs.write_sync`` runs.
 
-    ``history`` is the folded history; ``requests`` (per-request status and counters),
-    ``events`` (run log rows) and ``errors`` (rejected bodies) are built on first use.
+    ``history`` is the folded history and ``attempts`` the requests it takes in, known before any
+    folding; ``requests`` (per-request status and counters), ``events`` (run log rows) and
+    ``rejects`` (rejected bodies; ``errors`` once numbered) are built on first use.
     """
 
-    def __init__(self, history: DataFrame, requests=None, events=None, errors=None, fold: FoldResult | None = None):
+    def __init__(self, history: DataFrame, attempts: DataFrame, requests=None, rejects=None, fold: FoldResult | None = None):
         self.history = history
-        self._parts = {"requests": requests, "events": events, "errors": errors}
+        self.attempts = attempts
+        self._parts = {"requests": requests, "rejects": rejects}
         self.fold = fold
 
     def _get(self, name):
@@ -73,11 +75,15 @@ class SyncResult:
 
     @property
     def events(self) -> DataFrame:
-        return self._get("events")
+        return started_rows(self.attempts).unionByName(finished_rows(self.requests))
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self._get("rejects")
 
     @property
     def errors(self) -> DataFrame:
-        return self._get("errors")
+        return numbered_errors(self.rejects)
 
 
 def _failure(spec: EntitySpec) -> Column:
@@ -183,64 +189,63 @@ def sync_entity(
             "_seq",
         )
 
-    def run_events() -> DataFrame:
-        return run_log_rows(result.requests)
-
     def rejected() -> DataFrame:
         if spec.malformed != QUARANTINE:
             spark = staged.sparkSession
-            return spark.createDataFrame([], "error_id long, run_id long, table_name string, context string, content string, occurred_at timestamp")
+            return spark.createDataFrame([], "run_id long, table_name string, context string, content string, occurred_at timestamp")
         rejects = staged.where(~F.col("_ok")).join(
             F.broadcast(good.select("extract_id", "endpoint", "requested_at")), "extract_id"
         )
-        within = Window.partitionBy("extract_id").orderBy("_reject_context", "_reject_content")
         return rejects.select(
-            (F.col("extract_id") * F.lit(1_000_000_000) + F.row_number().over(within)).alias("error_id"),
             F.col("extract_id").alias("run_id"),
             F.col("endpoint").alias("table_name"),
             F.col("_reject_context").alias("context"),
             F.col("_reject_content").alias("content"),
             F.col("requested_at").alias("occurred_at"),
-        ).select(*ERROR_COLUMNS)
+        )
 
-    result = SyncResult(
+    return SyncResult(
         history=folded.history.select(*([scope] if scope else []), *HISTORY_COLUMNS),
+        attempts=status.select("extract_id", F.col("endpoint").alias("table_name"), "run_type", "requested_at"),
         requests=report,
-        events=run_events,
-        errors=rejected,
+        rejects=rejected,
         fold=folded,
     )
-    return result
 
 
-def run_log_rows(report: DataFrame) -> DataFrame:
-    """Run log rows from a per-request report: ``started``, then ``success`` or ``failed``.
+def _run_rows(report: DataFrame, event: Column, counters: dict[str, Column], error: Column) -> DataFrame:
+    values = {
+        "run_id": F.col("extract_id"), "table_name": F.col("table_name"), "run_type": F.col("run_type"),
+        "event": event, "occurred_at": F.col("requested_at"), **counters, "error": error,
+    }
+    return report.select(*[values.get(c, F.lit(None).cast("long")).alias(c) for c in RUN_EVENT_COLUMNS])
+
+
+def started_rows(attempts: DataFrame) -> DataFrame:
+    """Run log rows that announce requests (extract_id, table_name, run_type, requested_at)."""
+    return _run_rows(attempts, F.lit("started"), {}, F.lit(None).cast("string"))
+
+
+def finished_rows(report: DataFrame) -> DataFrame:
+    """Run log rows with the outcome of each request: ``success`` with counters, or ``failed``.
 
     The logged ``rows_inserted`` is inserted plus updated, as the run log has always counted.
     """
-    started = report.select(
-        F.col("extract_id").alias("run_id"),
-        "table_name",
-        "run_type",
-        F.lit("started").alias("event"),
-        F.col("requested_at").alias("occurred_at"),
-        *[F.lit(None).cast("long").alias(c) for c in ["rows_fetched", "rows_inserted", "rows_soft_deleted", "rows_skipped"]],
-        F.lit(None).cast("string").alias("error"),
-    )
+    counted = {
+        "rows_fetched": F.col("fetched"), "rows_inserted": F.col("inserted") + F.col("updated"),
+        "rows_soft_deleted": F.col("soft_deleted"), "rows_skipped": F.col("skipped"),
+    }
     ok = F.col("status") == "success"
-    finished = report.select(
-        F.col("extract_id").alias("run_id"),
-        "table_name",
-        "run_type",
-        F.col("status").alias("event"),
-        F.col("requested_at").alias("occurred_at"),
-        F.when(ok, F.col("fetched")).alias("rows_fetched"),
-        F.when(ok, F.col("inserted") + F.col("updated")).alias("rows_inserted"),
-        F.when(ok, F.col("soft_deleted")).alias("rows_soft_deleted"),
-        F.when(ok, F.col("skipped")).alias("rows_skipped"),
-        F.col("error"),
-    )
-    return started.unionByName(finished).select(*RUN_EVENT_COLUMNS)
+    return _run_rows(report, F.col("status"), {c: F.when(ok, v) for c, v in counted.items()}, F.col("error"))
+
+
+def numbered_errors(rejects: DataFrame, after: int = 0) -> DataFrame:
+    """Error log rows of rejected bodies, numbered above ``after`` so that later ones have larger ids.
+
+    The sort spreads the rejects of a busy request over tasks; each task numbers its own stretch.
+    """
+    ordered = rejects.orderBy("occurred_at", "run_id", "context", "content")
+    return ordered.withColumn("error_id", F.monotonically_increasing_id() + F.lit(after + 1)).select(*ERROR_COLUMNS)
 
 
 def reject_columns(context_prefix: Column, lookup_key: Column, raw: Column) -> dict[str, Column]:
@@ -262,9 +267,9 @@ def union_results(results: list[SyncResult]) -> SyncResult:
     """Stack the results of several entities (their histories should carry ``table_name``)."""
     return SyncResult(
         history=_stack([r.history for r in results]),
+        attempts=_stack([r.attempts for r in results]),
         requests=lambda: _stack([r.requests for r in results]),
-        events=lambda: _stack([r.events for r in results]),
-        errors=lambda: _stack([r.errors for r in results]),
+        rejects=lambda: _stack([r.rejects for r in results]),
     )
 
 
@@ -273,8 +278,8 @@ def with_table_name(result: SyncResult, name: str) -> SyncResult:
     history = result.history.select(F.lit(name).alias("table_name"), *HISTORY_COLUMNS)
     return SyncResult(
         history=history,
+        attempts=result.attempts,
         requests=lambda: result.requests,
-        events=lambda: result.events,
-        errors=lambda: result.errors,
+        rejects=lambda: result.rejects,
         fold=result.fold,
     )

@@ -20,8 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.engine import EntitySpec, SyncResult, run_log_rows, sync_entity
-from tidemark.schema import ERROR_COLUMNS, ERROR_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, RUN_EVENT_COLUMNS, RUN_EVENT_SCHEMA
+from tidemark.plans.engine import EntitySpec, SyncResult, finished_rows, numbered_errors, started_rows, sync_entity
+from tidemark.schema import ERROR_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, RUN_EVENT_COLUMNS, RUN_EVENT_SCHEMA
 from tidemark.session import fresh_folder, new_run_folder
 
 
@@ -37,18 +37,20 @@ def sync_state_rows(events: DataFrame) -> DataFrame:
 def write_sync(spark: SparkSession, result: SyncResult, name: str, folder: str | None = None) -> DataFrame:
     """Write a fold's history, run log, error log and marker; return the history as written.
 
+    Every request is logged as started before the work begins and with its outcome after the
+    history is complete, so a job that stops half way leaves its requests started.
     Histories with a ``table_name`` column are written one folder per table. The history is
     read back from storage, so callers get a short lineage.
     """
     folder = fresh_folder(folder) if folder else new_run_folder(spark, name)
+    started_rows(result.attempts).write.mode("append").parquet(f"{folder}/_sync_runs")
     history = result.history
     target = f"{folder}/history"
     writer = history.write
     if "table_name" in history.columns:
         writer = writer.partitionBy("table_name")
     writer.parquet(target)
-    events = result.events
-    events.write.mode("append").parquet(f"{folder}/_sync_runs")
+    finished_rows(result.requests).write.mode("append").parquet(f"{folder}/_sync_runs")
     result.errors.write.mode("append").parquet(f"{folder}/_sync_errors")
     logged = spark.read.schema(RUN_EVENT_SCHEMA).parquet(f"{folder}/_sync_runs")
     sync_state_rows(logged).write.parquet(f"{folder}/_sync_state")
@@ -104,8 +106,8 @@ class HistoryStore:
         if not commits:
             return None
         names = [row["commit"] for row in commits]
-        current = self._read(f"{self.root}/{table}/current/commit={names[-1]}", HISTORY_SCHEMA)
-        # Every commit wrote its closed folder (possibly empty); the schema is declared.
+        # Every commit wrote both folders (possibly empty), so a missing one is an error.
+        current = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/{table}/current/commit={names[-1]}")
         closed_paths = [f"{self.root}/{table}/closed/commit={name}" for name in names]
         closed = self.spark.read.schema(HISTORY_SCHEMA).parquet(*closed_paths)
         return closed.unionByName(current.select(*HISTORY_COLUMNS))
@@ -114,19 +116,6 @@ class HistoryStore:
     def _append_events(self, rows: DataFrame) -> None:
         rows.select(*RUN_EVENT_COLUMNS).write.mode("append").parquet(f"{self.root}/_sync_runs")
 
-    def _started(self, requests: DataFrame, table: str) -> None:
-        self._append_events(
-            requests.select(
-                F.col("extract_id").alias("run_id"),
-                F.lit(table).alias("table_name"),
-                "run_type",
-                F.lit("started").alias("event"),
-                F.col("requested_at").alias("occurred_at"),
-                *[F.lit(None).cast("long").alias(c) for c in ("rows_fetched", "rows_inserted", "rows_soft_deleted", "rows_skipped")],
-                F.lit(None).cast("string").alias("error"),
-            )
-        )
-
     def apply_many(
         self, spec: EntitySpec, requests: DataFrame, staged: DataFrame, commit: str, run_ids: list[int] | None = None
     ) -> list[dict]:
@@ -144,7 +133,7 @@ class HistoryStore:
         if not todo:
             return []
         batch_requests = requests.where(F.col("extract_id").isin(todo) & F.col("_valid"))
-        self._started(batch_requests, spec.name)
+        self._append_events(started_rows(batch_requests.withColumn("table_name", F.lit(spec.name))))
         history = self.read(spec.name)
         result = sync_entity(spec, batch_requests, staged.where(F.col("extract_id").isin(todo)), history)
         reports = [r.asDict() for r in result.requests.collect()]
@@ -159,8 +148,9 @@ class HistoryStore:
         marker = self.spark.createDataFrame([(spec.name, commit, seq, applied)], COMMIT_SCHEMA)
         marker.write.mode("append").parquet(f"{self.root}/_commits")
         # After the commit: terminal events, rejected bodies of successful runs, the marker.
-        self._append_events(run_log_rows(result.requests).where(F.col("event") != "started"))
-        result.errors.select(*ERROR_COLUMNS).write.mode("append").parquet(f"{self.root}/_sync_errors")
+        self._append_events(finished_rows(result.requests))
+        last_error = self.error_log().agg(F.max("error_id")).first()[0] or 0
+        numbered_errors(result.rejects, after=last_error).write.mode("append").parquet(f"{self.root}/_sync_errors")
         return reports
 
     def apply(self, spec: EntitySpec, request: DataFrame, staged: DataFrame) -> dict | None:
