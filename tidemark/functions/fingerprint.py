@@ -265,6 +265,31 @@ JSON_CHECK_TYPE = T.StructType(
 )
 
 
+FIELD_CHANGES = "array<struct<field:string,change:string,old_value:string,new_value:string>>"
+
+
+def changes_between(old: str, new: str) -> list[dict]:
+    """Top-level fields that differ between two JSON objects, compared by canonical text."""
+    before, after = _loads(old), _loads(new)
+    found = []
+    for field in sorted(before.keys() | after.keys()):
+        values = [_dump(side[field], False) if field in side else None for side in (before, after)]
+        if None in values or _dump(before[field], True) != _dump(after[field], True):
+            change = "added" if values[0] is None else "removed" if values[1] is None else "changed"
+            found.append({"field": field, "change": change, "old_value": values[0], "new_value": values[1]})
+    return found
+
+
+def field_changes(old: Column, new: Column) -> Column:
+    """What changed from one JSON object to another: field, added/removed/changed, both values as JSON."""
+
+    @F.pandas_udf(FIELD_CHANGES)
+    def compared(olds: pd.Series, news: pd.Series) -> pd.Series:
+        return pd.Series([changes_between(a, b) for a, b in zip(olds, news)], dtype=object)
+
+    return compared(old, new)
+
+
 def json_checks(
     raw: Column, key_fields: Sequence[str], tag_field: str | None = None, reg_field: str | None = None
 ) -> Column:
