@@ -7,8 +7,12 @@ import json
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from tidemark.functions.fingerprint import changes_between
 from tidemark.plans import domain_reports, revision_reports, windows
+from tidemark.plans.history_reports import changed_versions
+from tidemark.plans.jobs import rewrite_history
 
 CENT = Decimal("0.01")
 
@@ -74,3 +78,13 @@ def test_budgets_against_awards(spark, small_dir):
         people = {g["idPersona"] for g in grants[code] if g.get("idPersona") is not None}
         expected.add((code, code in budgets, budget, len(grants[code]), len(people), awarded, None if budget is None else budget - awarded))
     assert {tuple(r) for r in domain_reports.call_budget_use(spark, small_dir).collect()} == expected
+
+
+def test_changed_versions_sees_both_sides(spark, small_dir):
+    history = rewrite_history(spark, windows.grant_history(spark, small_dir), "changed_versions")
+    first, second = [r["_natural_key"] for r in history.select("_natural_key").distinct().orderBy("_natural_key").limit(2).collect()]
+    assert changed_versions(history, history).count() == 0
+    without = history.where(F.col("_natural_key") != first)
+    touched = without.withColumn("_reg_date", F.when(F.col("_natural_key") != second, F.col("_reg_date")))
+    for pair in ((history, touched), (touched, history)):
+        assert {r["_natural_key"] for r in changed_versions(*pair).collect()} == {first, second}
