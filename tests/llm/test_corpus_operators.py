@@ -9,6 +9,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -208,8 +209,13 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path):
 
 def test_pieces_encode_like_whole_texts():
     encoder, plain = token_files.PieceEncoder(_tokenizer()), Tokenizer.from_str(_tokenizer())
-    for text in ("oak oak", " oak", "a  oak", "a \n oak\n", "oak ", "", " ", "\t x  y", "it's 12 o'clock -- ok"):
-        assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    parts = ["oak", "it's 12", "é漢", "--", " ", " ", "\n", "\t", "\x1c", "\x85", "\u3000"]
+    pick = random.Random(4)
+    texts = ["oak oak", " oak", "a  oak", "a \n oak\n", "oak ", "", None, " ", "\t x  y", *("".join(pick.choices(parts, k=pick.randint(1, 9))) for _ in range(500))]
+    ids, sizes = encoder.encode(pa.array(texts, pa.string()))
+    expected = [[*plain.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert sizes.tolist() == list(map(len, expected)) and ids.tolist() == sum(expected, [])
+    assert [len(x) for x in encoder.encode(pa.array([], pa.string()))] == [0, 0]
 
 
 def test_chunk_prints_survive_an_insertion():

@@ -12,12 +12,13 @@ data bytes, and two zeros), then document keys (int64), document lengths (int64)
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,11 @@ MAGIC = b"TMTOKEN1"
 END_OF_DOCUMENT = 2
 # A file is closed when it holds this many tokens, which bounds a task's memory.
 FILE_TOKENS = 1 << 22
-CACHED_PIECES = 1 << 20
+# Text encoded at once, and distinct words given to the tokenizer at once.
+BLOCK_BYTES = 16 << 20
+WORDS_AT_ONCE = 10_000
+# Every character that a tokenizer may take for white space.
+WHITE_SPACE = r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 # Key stored for a document without one.
 NO_KEY = -(1 << 63)
 # Lengths of the four values that a control byte describes.
@@ -83,10 +88,10 @@ def decode_file(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, remembering the ids of each piece.
+    """Encodes many texts at once, each distinct piece between spaces only once.
 
-    Byte-level tokenizers never join characters across the start of a run of white space. Texts
-    are cut before single spaces; one where a space follows other white space is encoded whole.
+    Byte-level tokenizers never join characters across a single space, so texts are cut before
+    each. A text where a space follows other white space is encoded whole.
     """
 
     _loaded: dict[str, PieceEncoder] = {}
@@ -94,31 +99,66 @@ class PieceEncoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-        self.run_before_space = re.compile(r"\s ")
+        self.end = np.array([END_OF_DOCUMENT], np.uint32)
+        # Bytes that each id stands for: a vocabulary entry has one character per byte.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.bytes = np.zeros(max([*vocabulary.values(), *added]) + 1, np.int64)
+        self.bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        for i, token in added.items():
+            self.bytes[i] = len(token.content.encode())
 
     @classmethod
     def load(cls, definition: str) -> PieceEncoder:
-        """One encoder per worker process, so that pieces stay known from task to task."""
+        """One encoder per worker process."""
         if definition not in cls._loaded:
             cls._loaded[definition] = cls(definition)
         return cls._loaded[definition]
 
-    def encode(self, text: str) -> np.ndarray:
-        if self.run_before_space.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        first, *rest = text.split(" ")
-        pieces = [first, *[" " + p for p in rest]]
-        known = self.known
-        new = [p for p in dict.fromkeys(pieces) if p not in known]
-        if new:
-            if len(known) > CACHED_PIECES:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join([known[p] for p in pieces]), np.uint32)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts``, each text closed by ``END_OF_DOCUMENT``, and the number of ids per text."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, f"{WHITE_SPACE} ")
+        lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        words = lists.flatten().dictionary_encode()
+        starts = np.cumsum(np.r_[0, pc.list_value_length(lists).to_numpy()])
+        # The first piece of a text has no space before it.
+        first = pc.if_else(whole, texts, words.take(pa.array(starts[:-1])).dictionary_decode())
+        spaced, spaced_sizes = self._after_space(words.dictionary)
+        alone, alone_sizes = self._one_by_one(first.to_pylist())
+        ids, sizes = np.concatenate([spaced, alone, self.end]), np.r_[spaced_sizes, alone_sizes, 1]
+        piece = words.indices.to_numpy().astype(np.int64)
+        piece[starts[:-1]] = len(spaced_sizes) + np.arange(len(texts))
+        piece = np.insert(piece, starts[1:], len(sizes) - 1)
+        count = sizes[piece]
+        upto = np.cumsum(count)
+        at = np.repeat((np.cumsum(sizes) - sizes)[piece] - upto + count, count) + np.arange(count.sum())
+        return ids[at], np.diff(upto[starts[1:] + np.arange(len(texts))], prepend=0)
+
+    def _one_by_one(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
+
+    def _after_space(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each word with a space before it, and their number per word."""
+        # White space at the end of a word would join the space of the next.
+        apart = pc.match_substring_regex(words, rf"(^|{WHITE_SPACE})\z").to_numpy(zero_copy_only=False)
+        order = np.r_[np.flatnonzero(~apart), np.flatnonzero(apart)]
+        joined = words.filter(pa.array(~apart))
+        parts = []
+        for i in range(0, len(joined), WORDS_AT_ONCE):
+            some = joined.slice(i, WORDS_AT_ONCE)
+            text = " " + " ".join(some.to_pylist())
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.cumsum(pc.binary_length(some).to_numpy().astype(np.int64) + 1)
+            parts.append((ids, np.diff(np.searchsorted(np.cumsum(self.bytes[ids]), ends, side="right"), prepend=0)))
+        parts.append(self._one_by_one([" " + w for w in words.filter(pa.array(apart)).to_pylist()]))
+        ids, sizes = (np.concatenate(x) for x in zip(*parts))
+        # Back into the order of ``words``.
+        back = np.argsort(order)
+        begin, sizes = (np.cumsum(sizes) - sizes)[back], sizes[back]
+        return ids[np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
 
 
 def write_token_files(docs: DataFrame, folder: str, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,21 +176,22 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, key: str =
         fs.create_dir(path)
         part, done = TaskContext.get().partitionId(), 0
         keys, lengths, ids, held = [], [], [], 0
-        end = np.array([END_OF_DOCUMENT], np.uint32)
 
         def close() -> pa.RecordBatch:
             name = f"tokens-{part:06d}-{done:04d}-{uuid.uuid4().hex}.tok"
             with fs.open_output_stream(f"{path}/{name}") as out:
-                out.write(encode_file(np.array(keys, np.int64), np.array(lengths, np.int64), np.concatenate(ids)))
-            return pa.RecordBatch.from_pylist([{"file": name, "part": part, "seq": done, "docs": len(keys), "tokens": held}], schema=listed)
-
-        for batch in batches:
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = [encoder.encode(value.as_py() or ""), end]
-                keys.append(NO_KEY if name is None else name)
-                lengths.append(sum(map(len, found)))
-                ids += found
-                held += lengths[-1]
+                out.write(encode_file(*map(np.concatenate, (keys, lengths, ids))))
+            return pa.RecordBatch.from_pylist([{"file": name, "part": part, "seq": done, "docs": sum(map(len, keys)), "tokens": held}], schema=listed)
+
+        for whole in batches:
+            step = max(1, whole.num_rows * BLOCK_BYTES // max(whole.nbytes, 1))
+            for start in range(0, whole.num_rows, step):
+                batch = whole.slice(start, step)
+                found, sizes = encoder.encode(batch.column(1))
+                keys.append(pc.fill_null(batch.column(0), NO_KEY).to_numpy())
+                lengths.append(sizes)
+                ids.append(found)
+                held += len(found)
                 if held >= FILE_TOKENS:
                     yield close()
                     keys, lengths, ids, held, done = [], [], [], 0, done + 1
