@@ -58,7 +58,8 @@ def write_sync(spark: SparkSession, result: SyncResult, name: str, folder: str |
     return written.select(*history.columns)
 
 
-COMMIT_SCHEMA = "table_name string, commit string, seq long, run_ids array<long>"
+# ``whole``: the commit replaced the table, so readers need nothing from before it.
+COMMIT_SCHEMA = "table_name string, commit string, seq long, run_ids array<long>, whole boolean"
 
 
 class HistoryStore:
@@ -102,17 +103,45 @@ class HistoryStore:
 
     def read(self, table: str) -> DataFrame | None:
         """The published history of ``table``: latest current set plus every committed close."""
-        commits = self.commits(table)
-        if not commits:
+        names = self._read_commits(table)
+        if not names:
             return None
-        names = [row["commit"] for row in commits]
         # Every commit wrote both folders (possibly empty), so a missing one is an error.
         current = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/{table}/current/commit={names[-1]}")
         closed_paths = [f"{self.root}/{table}/closed/commit={name}" for name in names]
         closed = self.spark.read.schema(HISTORY_SCHEMA).parquet(*closed_paths)
         return closed.unionByName(current.select(*HISTORY_COLUMNS))
 
+    def _read_commits(self, table: str) -> list[str]:
+        """Names of the commits that readers use: the last one that replaced the table, and later ones."""
+        commits = self.commits(table)
+        first = max((i for i, row in enumerate(commits) if row["whole"]), default=0)
+        return [row["commit"] for row in commits[first:]]
+
+    def superseded_folders(self, table: str) -> list[str]:
+        """Folders that no reader uses since the table was replaced, for the storage's owner to delete."""
+        used = self._read_commits(table)
+        old = [row["commit"] for row in self.commits(table) if row["commit"] not in used]
+        return [f"{self.root}/{table}/{part}/commit={name}" for name in old for part in ("current", "closed")]
+
     # -- writes ------------------------------------------------------------------------------
+    def _commit(self, table: str, label: str, current: DataFrame, closed: DataFrame, run_ids: list[int], whole: bool) -> None:
+        # Every attempt writes to folders of its own; a half-written earlier attempt is simply
+        # never named by the commit log.
+        commit = f"{label}-{uuid.uuid4().hex}"
+        current.write.parquet(f"{self.root}/{table}/current/commit={commit}")
+        closed.write.parquet(f"{self.root}/{table}/closed/commit={commit}")
+        marker = self.spark.createDataFrame([(table, commit, len(self.commits(table)) + 1, run_ids, whole)], COMMIT_SCHEMA)
+        marker.write.mode("append").parquet(f"{self.root}/_commits")
+
+    def replace(self, table: str, history: DataFrame, label: str) -> None:
+        """Make ``history`` the whole of ``table``, as a repair or a redaction does.
+
+        Requests applied before stay applied. Readers switch when the commit is complete.
+        """
+        rows = history.select(*HISTORY_COLUMNS)
+        self._commit(table, label, rows.where(F.col("_is_current")), rows.where(~F.col("_is_current")), [], whole=True)
+
     def _append_events(self, rows: DataFrame) -> None:
         rows.select(*RUN_EVENT_COLUMNS).write.mode("append").parquet(f"{self.root}/_sync_runs")
 
@@ -138,15 +167,7 @@ class HistoryStore:
         result = sync_entity(spec, batch_requests, staged.where(F.col("extract_id").isin(todo)), history)
         reports = [r.asDict() for r in result.requests.collect()]
         applied = [r["extract_id"] for r in reports if r["status"] == "success"]
-        table_root = f"{self.root}/{spec.name}"
-        # Every attempt writes to folders of its own; a half-written earlier attempt is simply
-        # never named by the commit log.
-        commit = f"{commit}-{uuid.uuid4().hex}"
-        result.fold.current().write.parquet(f"{table_root}/current/commit={commit}")
-        result.fold.newly_closed().write.parquet(f"{table_root}/closed/commit={commit}")
-        seq = len(self.commits(spec.name)) + 1
-        marker = self.spark.createDataFrame([(spec.name, commit, seq, applied)], COMMIT_SCHEMA)
-        marker.write.mode("append").parquet(f"{self.root}/_commits")
+        self._commit(spec.name, commit, result.fold.current(), result.fold.newly_closed(), applied, whole=False)
         # After the commit: terminal events, rejected bodies of successful runs, the marker.
         self._append_events(finished_rows(result.requests))
         last_error = self.error_log().agg(F.max("error_id")).first()[0] or 0
