@@ -88,6 +88,15 @@ def test_mix_meets_targets_and_repeats_itself(spark, docs):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_small_sources_beside_a_large_one_meet_their_targets(spark):
+    # One source of 60 million words; a slot is then longer than most of the others.
+    large = spark.range(60).selectExpr("id as doc_id", "repeat('w ', 1000000) as text", "'m' as source")
+    small = spark.range(100, 140).selectExpr("id as doc_id", "repeat('w ', cast(1 + (id - 100) * 7 as int)) as text", "concat(if(id % 2 = 0, 'a', 'z'), id) as source")
+    mixed = mixing.mix_sources(large.union(small)).groupBy("source").agg(F.sum("words").alias("taken"), F.first("target").alias("target"))
+    rows = mixed.collect()
+    assert len(rows) == 41 and all(abs(r["taken"] - r["target"]) <= 0.5 for r in rows)
+
+
 def test_url_rules_pick_the_longest_fit(spark):
     urls = [
         "http://a.example.org/es/1", "http://EXAMPLE.org/en/12?x", "http://example.org/en/2", "http://x.com/de/#a", "ftp://x.com", None, "no scheme/fr/",

@@ -1,11 +1,12 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of ``2**SCHEDULE_BITS`` slots, each an equal number of words. Slot ``k``
-belongs to the source whose share of the cumulative weights holds the ``k``-th van der Corput
-point, so every stretch of the sequence is close to the target weights, not only the whole. The
-documents of a source, in shuffled order, form a stream of words that is cut into blocks of one
-slot's size; the r-th slot of a source takes its r-th block. A source that is asked for more
-words than it has starts again from the front.
+The mix is a sequence of ``2**SCHEDULE_BITS`` slots. Slot ``k`` belongs to the source whose share
+of the cumulative weights holds the ``k``-th van der Corput point, so every stretch of the sequence
+is close to the target weights, not only the whole. A source too small to hold a point joins the
+slot that its share falls into. The documents of a source, in shuffled order, form a stream of
+words; its target is cut into equal blocks, one for each of its slots, so that it contributes its
+target to the word at any corpus size. A source that is asked for more words than it has starts
+again from the front.
 """
 
 from __future__ import annotations
@@ -53,18 +54,25 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
     return ranked.select("source_key", "source", "source_size", "place", "total", target.alias("target"))
 
 
+def whole_target() -> Column:
+    """The target in whole words."""
+    return F.round("target").cast("long")
+
+
 def slot_schedule(targets: DataFrame) -> DataFrame:
     """The slots of the mix: (source_key, slot, block), ``block`` counting each source's slots from 0.
 
     The van der Corput points of a whole period are the multiples of ``2**-SCHEDULE_BITS``, each
     once. A source therefore owns a run of multiples, and reversing the bits of each gives its slot.
+    A share between two multiples owns none and uses the lower one along with that one's owner.
     """
     slots = 1 << SCHEDULE_BITS
     upto = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     # Rounded first: the sum of the targets may miss the total by floating-point error.
-    end = F.ceil(F.round(F.sum("target").over(upto) / F.col("total") * slots, 4))
+    end = F.greatest(F.ceil(F.round(F.sum("target").over(upto) / F.col("total") * slots, 4)), F.lit(1))
     runs = targets.where("total > 0").withColumn("end", end).withColumn("start", F.coalesce(F.lag("end").over(Window.orderBy("place")), F.lit(0)))
-    points = runs.where("end > start").select("source_key", F.explode(F.sequence(F.col("start"), F.col("end") - 1)).alias("point"))
+    runs = runs.where(whole_target() > 0).withColumn("start", F.least("start", F.col("end") - 1))
+    points = runs.select("source_key", F.explode(F.sequence(F.col("start"), F.col("end") - 1)).alias("point"))
     bits = F.reverse(F.lpad(F.bin("point"), SCHEDULE_BITS, "0"))
     scheduled = points.select("source_key", F.conv(bits, 2, 10).cast("long").alias("slot"))
     block = F.row_number().over(Window.partitionBy("source_key").orderBy("slot")) - 1
@@ -104,25 +112,29 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repea
         .join(ranges, ["source_key", "range"])
         .join(targets.drop("source", "place").join(taken, "source_key", "left"), "source_key")
         .withColumn("start", F.col("start") + F.col("range_start"))
-        .withColumn("block_words", F.col("total") / F.lit(1 << SCHEDULE_BITS))
+        .withColumn("quota", whole_target())
     )
 
+    # Whole numbers throughout: block b holds the words from b * quota / blocks, rounded down, to the next block's.
+    def block_start(block: Column) -> Column:
+        return F.call_function("div", block * F.col("quota"), F.col("blocks"))
+
     def block_of(word: Column) -> Column:
-        return (F.ceil((word + 1) / F.col("block_words")) - 1).cast("long")
+        return F.call_function("div", (word + 1) * F.col("blocks") - 1, F.col("quota"))
 
     def blocks_in(repeat: Column) -> Column:
         first = F.col("start") + repeat * F.col("source_size")
-        lo, hi = block_of(first), F.least(block_of(first + F.col("size") - 1), F.coalesce("blocks", F.lit(0)) - 1)
-        found = F.when((F.col("size") > 0) & (lo <= hi), F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+        last = F.least(first + F.col("size"), F.col("quota")) - 1
+        found = F.when((F.col("size") > 0) & (first <= last), F.sequence(block_of(first), block_of(last))).otherwise(F.array().cast("array<bigint>"))
         return F.transform(found, lambda b: F.struct(repeat.cast("int").alias("repeat"), b.alias("block")))
 
     passes = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), blocks_in))
     pieces = placed.withColumn("piece", F.explode_outer(passes)).select("*", "piece.repeat", "piece.block")
-    # The schedule has a fixed number of slots, whatever the corpus size.
+    # The schedule has a fixed number of slots, whatever the corpus size, and at most one more row for each source.
     mixed = pieces.join(F.broadcast(slots), ["source_key", "block"], "left")
     doc_start = F.col("start") + F.col("repeat") * F.col("source_size")
-    from_word = F.greatest(doc_start, F.floor(F.col("block") * F.col("block_words")))
-    to_word = F.least(doc_start + F.col("size"), F.floor((F.col("block") + 1) * F.col("block_words")))
+    from_word = F.greatest(doc_start, block_start(F.col("block")))
+    to_word = F.least(doc_start + F.col("size"), block_start(F.col("block") + 1))
     return mixed.select(
         F.col("key").alias(key), "size", F.col("source").alias(source), "source_key", "source_size", "target", "range", "row", "slot", "repeat",
         (from_word - doc_start).alias("first_word"),
