@@ -272,6 +272,35 @@ def test_surrogates_keep_type_and_identity(spark, docs):
     assert surrogates.with_surrogates(docs, b"key").count() == docs.count()
 
 
+def test_whole_names_and_later_mentions_are_found():
+    def shown(text):
+        return [(text[start:end], value, part) for start, end, _, value, part in surrogates.find_entities(text)]
+
+    assert shown("Yesterday Michael Brown's friend John F. Miller left.") == [("Michael Brown", "Michael Brown", None), ("John F. Miller", "John Miller", None)]
+    assert shown("Anna Maria Keller came. Keller and Anna, or KELLER, left; a keller stayed.") == [
+        ("Anna Maria Keller", "Anna Keller", None), ("Keller", "Anna Keller", 1), ("Anna", "Anna Keller", 0), ("KELLER", "Anna Keller", 1),
+    ]
+    assert shown("Brown met Anna-Lena Schmidt, Ludwig van der Berg and Mary Brown; I told Mary I know Tom Brown. Brown?") == [
+        ("Brown", "Mary Brown", 1), ("Anna-Lena Schmidt", "Anna-Lena Schmidt", None), ("Ludwig van der Berg", "Ludwig Berg", None),
+        ("Mary Brown", "Mary Brown", None), ("Mary", "Mary Brown", 0), ("Tom Brown", "Tom Brown", None), ("Brown", "Tom Brown", 1),
+    ]
+    assert shown("ANNA KELLER CALLED") == [("ANNA KELLER", "Anna Keller", None)]
+
+
+def test_national_phone_numbers_and_short_cards_are_found():
+    for text in ("212-555-0147", "01 23 45 67 89", "030 1234567", "020 7946 0958", "3782 822463 10005", "378282246310005"):
+        assert [text[start:end] for start, end, *_ in surrogates.find_entities(text)] == [text]
+    assert [e[3] for e in surrogates.find_entities("phone: 5550147 or tel. 612 345 678")] == ["5550147", "612345678"]
+    assert surrogates.find_entities("On 01.02.2024, 12 345 678 people and 0.1234567 of 2024-01-02 12:30, ISBN 978-3-16-148410-0") == []
+
+
+def test_later_mentions_get_the_same_surrogate(spark):
+    table = spark.createDataFrame([(1, "Michael Brown wrote. Brown was glad, MICHAEL too."), (2, "Michael J. Brown")], "doc_id long, text string")
+    first, second = [r["text"] for r in surrogates.with_surrogates(table, b"key").orderBy("doc_id").collect()]
+    given, surname = second.split(" ")
+    assert first == f"{given} {surname} wrote. {surname} was glad, {given.upper()} too." and "Brown" not in first
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     entities = spark.createDataFrame([("ip", f"9.9.9.{i}") for i in range(40)] + [("name", f"Anna K{i}") for i in range(40)], "kind string, value string")
     rows = surrogates.distinct_surrogates(entities, b"key").collect()
