@@ -170,7 +170,8 @@ def test_nearest_examples_are_exact():
     pick = random.Random(2)
     names = [w for w in WORDS if len(w) > 3]
     texts = [" ".join(pick.choices(names, k=pick.randint(1, 12))) for _ in range(400)]
-    index = toxicity.NearestExamples(toxicity.Terms(names), np.linspace(1, 3, len(names)), list(range(400)), texts, [i % 3 == 0 for i in range(400)])
+    terms = toxicity.Terms(names)
+    index = toxicity.NearestExamples(terms, np.linspace(1, 3, len(names)), list(range(400)), [terms.count(t) for t in texts], [i % 3 == 0 for i in range(400)])
     vectors = [index.vector(texts[i]) for i in index.ids]
     for text in texts[:40]:
         at, weight = index.vector(text)
@@ -195,6 +196,18 @@ def test_toxicity_learns_inflected_words(spark, docs):
     assert toxicity.without_toxic(docs, labels).count() == docs.count()
 
 
+def test_example_texts_stay_on_the_executors(spark, monkeypatch):
+    rows = [(i, "oak elm " + ("grumble" if i % 2 else "maple") * (i % 3 > 0), i % 2) for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    collected, collect = [], type(table).collect
+    monkeypatch.setattr(type(table), "collect", lambda frame: collected.append(frame.columns) or collect(frame))
+    model = toxicity.fit(table, toxicity.labelled_examples(table, table))
+    assert collected and not any("text" in columns for columns in collected)
+    texts = dict((i, text) for i, text, _ in rows)
+    votes = [model.vote(*model.nearest(*model.vector(texts[i]), without=at)) for at, i in enumerate(model.ids.tolist())]
+    assert len(votes) == 80 and [c.tolist() for c in model.curve] == [c.tolist() for c in toxicity.isotonic(np.array(votes), model.toxic)]
+
+
 def _tokenizer() -> str:
     alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
     vocabulary = {c: i + 3 for i, c in enumerate(alphabet)} | {"oa": 300, "oak": 301, "Ġoak": 302, "Ġo": 303}

@@ -86,11 +86,14 @@ class Terms:
 
 
 class NearestExamples:
-    """Block-max inverted index over the TF-IDF vectors of labelled examples."""
+    """Block-max inverted index over the TF-IDF vectors of labelled examples, given as counts of ``terms``.
 
-    def __init__(self, terms: Terms, idf: np.ndarray, ids: list[int], texts: list[str | None], toxic: list[int]):
+    Until ``curve`` is fitted, scores are the plain votes.
+    """
+
+    def __init__(self, terms: Terms, idf: np.ndarray, ids: list[int], counts: list[dict[int, int]], toxic: list[int]):
         self.terms, self.idf = terms, idf
-        vectors = [self.vector(t) for t in texts]
+        vectors = [self.weighted(c) for c in counts]
         order = [i for i, (at, _) in enumerate(vectors) if len(at)]
         # Examples alike in their leading term share blocks, which keeps the block maxima telling.
         order.sort(key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), ids[i]))
@@ -111,11 +114,12 @@ class NearestExamples:
         empty = [toxic[i] for i, (at, _) in enumerate(vectors) if not len(at)]
         self.no_terms = (sum(empty) + 1) / (len(empty) + 2) if len(toxic) else 0.0
         self.base = (sum(toxic) + 1) / (len(toxic) + 2) if len(toxic) else 0.0
-        votes = np.array([self.vote(*self.nearest(*r, without=i)) for i, r in enumerate(rows)])
-        self.curve = isotonic(votes, self.toxic)
+        self.curve = isotonic(np.empty(0), self.toxic[:0])
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        counts = self.terms.count(text)
+        return self.weighted(self.terms.count(text))
+
+    def weighted(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         at = np.array(sorted(counts), np.int64)
         weight = np.array([1 + np.log(counts[i]) for i in at.tolist()]) * self.idf[at]
         return at, weight / (np.sqrt((weight**2).sum()) or 1)
@@ -145,6 +149,12 @@ class NearestExamples:
         """Share of toxic examples among the neighbours, weighted by similarity; one vote for the base rate."""
         return float((scores @ self.toxic[found] + 0.1 * self.base) / (scores.sum() + 0.1))
 
+    def vote_of_others(self, i: int) -> float:
+        """The vote on the ``i``-th example in the index, itself left out."""
+        rows = np.flatnonzero(self.example == i)
+        at = (np.searchsorted(self.start, rows, side="right") - 1) // self.blocks
+        return self.vote(*self.nearest(at, self.weight[rows], without=i))
+
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         at, weight = self.vector(text)
         found, scores = self.nearest(at, weight)
@@ -185,8 +195,34 @@ def fit(docs: DataFrame, examples: DataFrame, text: str = "text") -> NearestExam
     for term, count in docs.select(text).mapInArrow(present, "term int, documents long").groupBy("term").agg(F.sum("documents")).collect():
         frequency[term] = count
     idf = 1 + np.log((frequency[-1] + 1) / (frequency[:-1] + 1))
-    rows = sorted(examples.collect(), key=lambda r: r["id"])
-    return NearestExamples(terms, idf, [r["id"] for r in rows], [r["text"] for r in rows], [r["toxic"] for r in rows])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [list(terms.count(value.as_py()).items()) for value in batch.column(2)]
+            columns = [pa.array([[pair[i] for pair in pairs] for pairs in found], pa.list_(pa.int32())) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), batch.column(1), *columns], ["id", "toxic", "terms", "counts"])
+
+    # Texts can be of any length, so only their counts of the chosen terms come to the driver.
+    counts = examples.select("id", "toxic", "text").mapInArrow(counted, "id long, toxic int, terms array<int>, counts array<int>")
+    rows = sorted(counts.collect(), key=lambda r: r["id"])
+    model = NearestExamples(terms, idf, [r["id"] for r in rows], [dict(zip(r["terms"], r["counts"])) for r in rows], [r["toxic"] for r in rows])
+    model.curve = isotonic(votes_of_others(docs.sparkSession, model), model.toxic)
+    return model
+
+
+def votes_of_others(spark: SparkSession, model: NearestExamples) -> np.ndarray:
+    """The vote on each example in the index by the other examples."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            votes = [shared.value.vote_of_others(i) for i in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(votes, pa.float64())], ["example", "vote"])
+
+    votes = np.empty(len(model.ids))
+    for example, vote in spark.range(len(votes)).mapInArrow(voted, "example long, vote double").collect():
+        votes[example] = vote
+    return votes
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int = MAX_EXAMPLES) -> DataFrame:
