@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import history as hist
 from tidemark.plans import catalogs, history_reports, windows
 from tidemark.plans.engine import numbered_errors, sync_entity
-from tidemark.plans.jobs import HistoryStore, write_sync
+from tidemark.plans.jobs import write_sync
+from tidemark.plans.store import HistoryStore
 from tidemark.sources import tables
 from tidemark.sources.requests import endpoint_requests
 
@@ -141,7 +142,7 @@ def test_run_log_and_error_log_of_a_detail_job(spark, small_dir):
     assert skipped == len(errors)
 
 
-def test_a_job_that_stops_leaves_its_requests_started(spark, small_dir, tmp_path):
+def test_an_error_is_logged_as_failure_after_the_start(spark, small_dir, tmp_path):
     result = windows.call_details_result(spark, small_dir)
     # A history that fails while it is written.
     result.history = result.history.withColumn("payload", F.raise_error(F.lit("stopped")).cast("string"))
@@ -149,7 +150,8 @@ def test_a_job_that_stops_leaves_its_requests_started(spark, small_dir, tmp_path
         write_sync(spark, result, "stopped", str(tmp_path))
     events = spark.read.parquet(f"{tmp_path}/*/_sync_runs").collect()
     assert {e["run_id"] for e in events} == {r["extract_id"] for r in result.attempts.collect()}
-    assert {e["event"] for e in events} == {"started"}
+    assert {e["event"] for e in events} == {"started", "failed"}
+    assert all("stopped" in e["error"] for e in events if e["event"] == "failed")
 
 
 def test_errors_are_numbered_in_order_and_beyond_earlier_ones(spark):

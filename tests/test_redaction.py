@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tidemark.operators.staging import stage_typed
 from tidemark.plans import redaction, windows
 from tidemark.plans.engine import sync_entity
-from tidemark.plans.jobs import HistoryStore, rewrite_history
+from tidemark.plans.jobs import rewrite_history
+from tidemark.plans.store import HistoryStore
 from tidemark.schema import HISTORY_COLUMNS
 from tidemark.sources import tables
 from tidemark.sources.requests import endpoint_requests

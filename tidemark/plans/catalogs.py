@@ -129,23 +129,27 @@ def listed_years(runs: DataFrame, pages: DataFrame) -> DataFrame:
     return years.join(year_runs, "extract_id").select("_day", "ejercicio").distinct()
 
 
-def large_beneficiaries_result(spark: SparkSession, data_dir: str) -> SyncResult:
-    """Yearly totals, restricted to the years the same day's year catalog lists, then folded."""
-    runs = tables.extract_runs(spark, data_dir)
-    pages = tables.catalog_pages(spark, data_dir)
-    totals = tables.large_beneficiaries(spark, data_dir)
-    requests = endpoint_requests(runs, LARGE_BENEFICIARIES_SPEC.name)
-    req_days = requests.select("extract_id", utc_day("requested_at").alias("_day"))
+def listed_totals(runs: DataFrame, pages: DataFrame, totals: DataFrame) -> DataFrame:
+    """Yearly totals of the years that the same day's year catalog lists."""
+    req_days = runs.where(F.col("endpoint") == LARGE_BENEFICIARIES_SPEC.name).select("extract_id", utc_day("requested_at").alias("_day"))
     # The request days are one row per request (broadcast); the year catalog comes from the
     # landed pages, so its size is left to adaptive execution, which broadcasts it at run time
     # when its measured size is small.
     catalog = listed_years(runs, pages)
-    kept = totals.join(F.broadcast(req_days), "extract_id").join(catalog, ["_day", "ejercicio"], "left_semi")
+    return totals.join(F.broadcast(req_days), "extract_id").join(catalog, ["_day", "ejercicio"], "left_semi")
+
+
+def stage_large_beneficiaries(kept: DataFrame, spread: bool = True) -> DataFrame:
     record = ["idPersona", "beneficiario", "ejercicio", "ayudaETotal"]
-    key = ["idPersona", "ejercicio"]
-    staged = stage_typed(kept, record, key, pick=())
-    checks = stage_typed(kept, record, key, pick=(), spread=False)
-    return sync_entity(LARGE_BENEFICIARIES_SPEC, requests, staged, checks=checks)
+    return stage_typed(kept, record, LARGE_BENEFICIARIES_SPEC.key_fields, pick=(), spread=spread)
+
+
+def large_beneficiaries_result(spark: SparkSession, data_dir: str) -> SyncResult:
+    """Yearly totals, restricted to the years the same day's year catalog lists, then folded."""
+    runs = tables.extract_runs(spark, data_dir)
+    kept = listed_totals(runs, tables.catalog_pages(spark, data_dir), tables.large_beneficiaries(spark, data_dir))
+    requests = endpoint_requests(runs, LARGE_BENEFICIARIES_SPEC.name)
+    return sync_entity(LARGE_BENEFICIARIES_SPEC, requests, stage_large_beneficiaries(kept), checks=stage_large_beneficiaries(kept, spread=False))
 
 
 def listed_plan_ids(runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -159,17 +163,16 @@ def listed_plan_ids(runs: DataFrame, pages: DataFrame) -> DataFrame:
     return ids.where(F.col("lookup_key").isNotNull()).join(listing_runs, "extract_id").select("_day", "lookup_key").distinct()
 
 
-def plan_detail_result(spark: SparkSession, data_dir: str, spec: EntitySpec) -> SyncResult:
-    """Look up each listed plan's detail, tag it with ``idPES``, quarantine malformed bodies, fold."""
-    runs = tables.extract_runs(spark, data_dir)
-    pages = tables.catalog_pages(spark, data_dir)
-    details = tables.detail_responses(spark, data_dir).where(F.col("endpoint") == spec.name)
-    requests = endpoint_requests(runs, spec.name)
-    req_days = requests.select("extract_id", utc_day("requested_at").alias("_day"))
-    listed = listed_plan_ids(runs, pages)
-    batch = details.join(F.broadcast(req_days), "extract_id").join(listed, ["_day", "lookup_key"], "left_semi")
-    batch = batch.withColumns(reject_columns(F.lit(spec.reject_context), F.col("lookup_key"), F.col("raw")))
-    staged = stage_json(
+def listed_plan_details(spec: EntitySpec, runs: DataFrame, pages: DataFrame, details: DataFrame) -> DataFrame:
+    """Detail responses of the plans listed the same day, with what the error log keeps of a bad one."""
+    req_days = runs.where(F.col("endpoint") == spec.name).select("extract_id", utc_day("requested_at").alias("_day"))
+    answered = details.where(F.col("endpoint") == spec.name).join(F.broadcast(req_days), "extract_id")
+    batch = answered.join(listed_plan_ids(runs, pages), ["_day", "lookup_key"], "left_semi")
+    return batch.withColumns(reject_columns(F.lit(spec.reject_context), F.col("lookup_key"), F.col("raw")))
+
+
+def stage_plan_details(spec: EntitySpec, batch: DataFrame) -> DataFrame:
+    return stage_json(
         batch,
         "raw",
         spec.key_fields,
@@ -179,8 +182,14 @@ def plan_detail_result(spark: SparkSession, data_dir: str, spec: EntitySpec) ->
         pick=("fetched_at",),
         keep=("_reject_context", "_reject_content"),
     )
+
+
+def plan_detail_result(spark: SparkSession, data_dir: str, spec: EntitySpec) -> SyncResult:
+    """Look up each listed plan's detail, tag it with ``idPES``, quarantine malformed bodies, fold."""
+    runs = tables.extract_runs(spark, data_dir)
+    batch = listed_plan_details(spec, runs, tables.catalog_pages(spark, data_dir), tables.detail_responses(spark, data_dir))
     checks = check_json(batch, "raw", spec.key_fields, tag_field="idPES")
-    return sync_entity(spec, requests, staged, checks=checks)
+    return sync_entity(spec, endpoint_requests(runs, spec.name), stage_plan_details(spec, batch), checks=checks)
 
 
 def flat_catalogs(spark: SparkSession, data_dir: str) -> SyncResult:
@@ -197,66 +206,66 @@ def swept_organs(spark: SparkSession, data_dir: str) -> SyncResult:
 # Jobs: fold, then publish the history with its run log. Each takes the folder of landed tables.
 
 
-def _publish(spark: SparkSession, result: SyncResult, name: str) -> DataFrame:
-    from tidemark.plans.jobs import write_sync
+def _publish(spark: SparkSession, data_dir: str, endpoints, build, name: str) -> DataFrame:
+    from tidemark.plans.jobs import publish_endpoints
+
+    return publish_endpoints(spark, data_dir, endpoints, lambda: build(spark, data_dir), name)
 
-    return write_sync(spark, result, name)
+
+def _publish_catalog(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    return _publish(spark, data_dir, endpoint, lambda *where: catalog_result(*where, endpoint), endpoint)
 
 
 def sync_flat_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the six flat catalogs, one table per endpoint, keyed by ``id``."""
-    return _publish(spark, flat_catalogs(spark, data_dir), "flat_catalogs")
+    return _publish(spark, data_dir, list(FLAT_CATALOGS), flat_catalogs, "flat_catalogs")
 
 
 def sync_region_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the region tree, one record per root; reordered children never re-version."""
-    return _publish(spark, catalog_result(spark, data_dir, "regiones"), "regiones")
+    return _publish_catalog(spark, data_dir, "regiones")
 
 
 def sync_swept_organs(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the organ catalogs, all administration-type slices merged before reconciling."""
-    return _publish(spark, swept_organs(spark, data_dir), "organos")
+    return _publish(spark, data_dir, ["organos", "organos_agrupacion"], swept_organs, "organos")
 
 
 def sync_swept_regulations(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the regulation catalog, all scope slices merged before reconciling."""
-    return _publish(spark, catalog_result(spark, data_dir, "reglamentos"), "reglamentos")
+    return _publish_catalog(spark, data_dir, "reglamentos")
 
 
 def sync_sanctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the sanctions listing under its composite key, where parts may be null."""
-    return _publish(spark, catalog_result(spark, data_dir, "sanciones_busqueda"), "sanciones_busqueda")
+    return _publish_catalog(spark, data_dir, "sanciones_busqueda")
 
 
 def sync_latest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the most-recent-calls listing, a snapshot catalog keyed by call id."""
-    return _publish(spark, catalog_result(spark, data_dir, "convocatorias_ultimas"), "convocatorias_ultimas")
+    return _publish_catalog(spark, data_dir, "convocatorias_ultimas")
 
 
 def sync_beneficiary_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the catalog of years with published large-beneficiary totals."""
-    return _publish(
-        spark, catalog_result(spark, data_dir, "grandesbeneficiarios_anios"), "grandesbeneficiarios_anios"
-    )
+    return _publish_catalog(spark, data_dir, "grandesbeneficiarios_anios")
 
 
 def sync_large_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of yearly large-beneficiary totals, only for years the same day's catalog lists."""
-    return _publish(spark, large_beneficiaries_result(spark, data_dir), "grandesbeneficiarios_busqueda")
+    return _publish(spark, data_dir, LARGE_BENEFICIARIES_SPEC.name, large_beneficiaries_result, LARGE_BENEFICIARIES_SPEC.name)
 
 
 def sync_plan_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the strategic-plan listing, keyed by plan id."""
-    return _publish(
-        spark, catalog_result(spark, data_dir, "planesestrategicos_busqueda"), "planesestrategicos_busqueda"
-    )
+    return _publish_catalog(spark, data_dir, "planesestrategicos_busqueda")
 
 
 def sync_plan_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of plan details: listed ids looked up, tagged with ``idPES``, bad bodies quarantined."""
-    return _publish(spark, plan_detail_result(spark, data_dir, PLAN_DETAILS_SPEC), "planesestrategicos")
+    return _publish(spark, data_dir, PLAN_DETAILS_SPEC.name, lambda *where: plan_detail_result(*where, PLAN_DETAILS_SPEC), PLAN_DETAILS_SPEC.name)
 
 
 def sync_plan_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of plan validity records, discovered like plan details."""
-    return _publish(spark, plan_detail_result(spark, data_dir, PLAN_VALIDITY_SPEC), "planesestrategicos_vigencia")
+    return _publish(spark, data_dir, PLAN_VALIDITY_SPEC.name, lambda *where: plan_detail_result(*where, PLAN_VALIDITY_SPEC), PLAN_VALIDITY_SPEC.name)

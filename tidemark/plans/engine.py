@@ -49,7 +49,7 @@ class EntitySpec:
 
 
 class SyncResult:
-    """Everything one entity job produces; nothing is written until ``jobs.write_sync`` runs.
+    """Everything one entity job produces; nothing is written until ``jobs.publish`` runs.
 
     ``history`` is the folded history and ``attempts`` the requests it takes in, known before any
     folding; ``requests`` (per-request status and counters), ``events`` (run log rows) and
@@ -86,18 +86,31 @@ class SyncResult:
         return numbered_errors(self.rejects)
 
 
+def failure_texts(spec: EntitySpec) -> list[str]:
+    """What makes a request of this entity fail, the first that applies being the one reported."""
+    return [
+        "record is not a JSON object", "missing key field: " + ",".join(spec.key_fields),
+        f"missing registration date {spec.reg_field}", f"unreadable registration date {spec.reg_field}",
+    ]
+
+
+def _checked(spec: EntitySpec) -> list[bool]:
+    """Which of the failures this entity's requests are checked for."""
+    dates = bool(spec.reg_field) and spec.deletion == DELETE_WINDOW
+    return [spec.malformed == FAIL, True, dates, dates]
+
+
+def problem_code(spec: EntitySpec) -> Column:
+    """For a staged row: the number (from 1) of the failure it causes, else null."""
+    ok = F.col("_ok")
+    causes = [~ok, ok & F.col("_key_missing"), ok & (F.col("_date_problem") == "missing_date"), ok & (F.col("_date_problem") == "bad_date")]
+    return F.coalesce(*[F.when(cause, n) for n, (cause, checked) in enumerate(zip(causes, _checked(spec)), 1) if checked])
+
+
 def _failure(spec: EntitySpec) -> Column:
-    checks = []
-    if spec.malformed == FAIL:
-        checks.append((F.col("malformed") > 0, F.lit("record is not a JSON object")))
-    checks.append((F.col("key_missing") > 0, F.lit("missing key field: " + ",".join(spec.key_fields))))
-    if spec.reg_field and spec.deletion == DELETE_WINDOW:
-        checks.append((F.col("date_missing") > 0, F.lit(f"missing registration date {spec.reg_field}")))
-        checks.append((F.col("date_bad") > 0, F.lit(f"unreadable registration date {spec.reg_field}")))
-    out = F.lit(None).cast("string")
-    for cond, message in reversed(checks):
-        out = F.when(cond, message).otherwise(out)
-    return out
+    counts = ["malformed", "key_missing", "date_missing", "date_bad"]
+    texts = zip(counts, failure_texts(spec), _checked(spec))
+    return F.coalesce(*[F.when(F.col(count) > 0, text) for count, text, checked in texts if checked])
 
 
 def sync_entity(
@@ -239,6 +252,11 @@ def finished_rows(report: DataFrame) -> DataFrame:
     return _run_rows(report, F.col("status"), {c: F.when(ok, v) for c, v in counted.items()}, F.col("error"))
 
 
+def failed_rows(attempts: DataFrame, error: str) -> DataFrame:
+    """Run log rows that record an error as the outcome of requests."""
+    return _run_rows(attempts, F.lit("failed"), {}, F.lit(error))
+
+
 def numbered_errors(rejects: DataFrame, after: int = 0) -> DataFrame:
     """Error log rows of rejected bodies, numbered above ``after`` so that later ones have larger ids.
 

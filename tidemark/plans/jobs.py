@@ -1,210 +1,67 @@
-"""Writing jobs: publish histories with their run log, and commit requests one at a time.
+"""Whole loads: fold every request of some entities at once and publish the result.
 
-Two ways to run an entity:
-
-* ``write_sync`` publishes the result of a set-based fold (all requests at once): the history
-  table(s), the run log, the error log and the last-success marker, in a fresh folder.
-* ``HistoryStore`` keeps a history that grows one request (or one micro-batch) at a time, as
-  a daily job does. Plain Parquet has no transactions, so every commit writes its rows to
-  folders of its own (``current/commit=C`` holds the whole current set, ``closed/commit=C``
-  the rows that commit closed) and only then appends one row to the commit log. Readers take
-  ``current`` from the latest commit and ``closed`` from all commits, so a run that fails or
-  stops half way is invisible, and rerunning a request that a commit already holds is skipped.
+The tables are those of :class:`tidemark.plans.store.HistoryStore`, so a nightly sync can go on
+from what a load leaves.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.engine import EntitySpec, SyncResult, finished_rows, numbered_errors, started_rows, sync_entity
-from tidemark.schema import ERROR_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, RUN_EVENT_COLUMNS, RUN_EVENT_SCHEMA
-from tidemark.session import fresh_folder, new_run_folder
-
+from tidemark.plans.engine import SyncResult, failed_rows, finished_rows, started_rows
+from tidemark.plans.store import HistoryStore
+from tidemark.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from tidemark.session import fresh_folder, new_run_folder, small_table
+from tidemark.sources import tables
+from tidemark.sources.requests import endpoint_requests
 
-def sync_state_rows(events: DataFrame) -> DataFrame:
-    """One marker per table: time and run id of its last ``success`` event (ties to the larger id)."""
-    ok = events.where(F.col("event") == "success")
-    return ok.groupBy("table_name").agg(
-        F.max("occurred_at").alias("last_synced_at"),
-        F.max_by("run_id", F.struct("occurred_at", "run_id")).alias("last_run_id"),
-    )
 
+def publish(spark: SparkSession, attempts: DataFrame, build: Callable[[], SyncResult], name: str, folder: str | None = None) -> DataFrame:
+    """Fold and write histories with their run log, error log and markers; return them as stored.
 
-def write_sync(spark: SparkSession, result: SyncResult, name: str, folder: str | None = None) -> DataFrame:
-    """Write a fold's history, run log, error log and marker; return the history as written.
-
-    Every request is logged as started before the work begins and with its outcome after the
-    history is complete, so a job that stops half way leaves its requests started.
-    Histories with a ``table_name`` column are written one folder per table. The history is
-    read back from storage, so callers get a short lineage.
+    ``attempts`` are the requests taken in (``extract_id, table_name, run_type, requested_at``). They
+    are logged as started before ``build`` reads any input, and with their outcome once the
+    histories are complete. A job that is stopped leaves them started; an error is logged as
+    their failure, and no reader sees what was written until then.
     """
-    folder = fresh_folder(folder) if folder else new_run_folder(spark, name)
-    started_rows(result.attempts).write.mode("append").parquet(f"{folder}/_sync_runs")
-    history = result.history
-    target = f"{folder}/history"
-    writer = history.write
-    if "table_name" in history.columns:
-        writer = writer.partitionBy("table_name")
-    writer.parquet(target)
-    finished_rows(result.requests).write.mode("append").parquet(f"{folder}/_sync_runs")
-    result.errors.write.mode("append").parquet(f"{folder}/_sync_errors")
-    logged = spark.read.schema(RUN_EVENT_SCHEMA).parquet(f"{folder}/_sync_runs")
-    sync_state_rows(logged).write.parquet(f"{folder}/_sync_state")
-    written = spark.read.schema(history.schema).parquet(target)
-    return written.select(*history.columns)
-
-
-# ``whole``: the commit replaced the table, so readers need nothing from before it.
-COMMIT_SCHEMA = "table_name string, commit string, seq long, run_ids array<long>, whole boolean"
-
-
-class HistoryStore:
-    """Histories committed run by run; a commit log decides what readers see (module docstring).
-
-    Layout under ``root``: ``<table>/current/commit=<c>`` (the whole current set after commit
-    ``c``), ``<table>/closed/commit=<c>`` (rows closed by ``c``), ``_commits`` (one row per
-    commit: table, name, sequence number and the run ids it applied), ``_sync_runs``,
-    ``_sync_errors`` and ``_sync_state``. A commit becomes visible when its ``_commits`` row is
-    appended, after its data folders are complete.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    # -- reads -------------------------------------------------------------------------------
-    def _read(self, path: str, schema) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
-    def run_log(self) -> DataFrame:
-        return self._read(f"{self.root}/_sync_runs", RUN_EVENT_SCHEMA)
-
-    def error_log(self) -> DataFrame:
-        return self._read(f"{self.root}/_sync_errors", ERROR_SCHEMA)
-
-    def sync_state(self) -> DataFrame:
-        """The last-success marker per table, derived from the run log."""
-        return sync_state_rows(self.run_log())
+    store = HistoryStore(spark, fresh_folder(folder) if folder else new_run_folder(spark, name))
+    attempts = small_table(spark, attempts.select("extract_id", "table_name", "run_type", "requested_at").collect(), "extract_id long, table_name string, run_type string, requested_at timestamp")
+    store.log_events(started_rows(attempts))
+    try:
+        result = build()
+        own = result.history
+        one = None if "table_name" in own.columns else attempts.first()
+        history = own if "table_name" in own.columns else own.withColumn("table_name", F.lit(one["table_name"] if one else name))
+        reports = result.requests
+        reports = small_table(spark, reports.collect(), reports.schema)
+        applied = {r["table_name"]: [] for r in attempts.select("table_name").distinct().collect()} or {name: []}
+        for row in reports.where("status = 'success'").select("table_name", "extract_id").collect():
+            applied[row["table_name"]].append(row["extract_id"])
+        store.replace_all(history, "load", applied)
+        store.log_outcomes(finished_rows(reports))
+        store.log_errors(result.rejects)
+    except Exception as error:
+        store.log_events(failed_rows(attempts, str(error)))
+        raise
+    return store.read_all().select(*own.columns)
+
+
+def publish_endpoints(spark: SparkSession, data_dir: str, endpoints: str | list[str], build: Callable[[], SyncResult], name: str, folder: str | None = None) -> DataFrame:
+    """``publish`` every valid logged request of the given endpoints."""
+    requests = endpoint_requests(tables.extract_runs(spark, data_dir), endpoints).where("_valid")
+    return publish(spark, requests.withColumn("table_name", F.col("endpoint")), build, name, folder)
 
-    def commits(self, table: str) -> list:
-        """Commits of ``table`` in order (one small row per commit)."""
-        rows = self._read(f"{self.root}/_commits", COMMIT_SCHEMA).where(F.col("table_name") == table).collect()
-        return sorted(rows, key=lambda r: r["seq"])
 
-    def applied_runs(self, table: str) -> set[int]:
-        return {run_id for row in self.commits(table) for run_id in row["run_ids"]}
-
-    def read(self, table: str) -> DataFrame | None:
-        """The published history of ``table``: latest current set plus every committed close."""
-        names = self._read_commits(table)
-        if not names:
-            return None
-        # Every commit wrote both folders (possibly empty), so a missing one is an error.
-        current = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/{table}/current/commit={names[-1]}")
-        closed_paths = [f"{self.root}/{table}/closed/commit={name}" for name in names]
-        closed = self.spark.read.schema(HISTORY_SCHEMA).parquet(*closed_paths)
-        return closed.unionByName(current.select(*HISTORY_COLUMNS))
-
-    def _read_commits(self, table: str) -> list[str]:
-        """Names of the commits that readers use: the last one that replaced the table, and later ones."""
-        commits = self.commits(table)
-        first = max((i for i, row in enumerate(commits) if row["whole"]), default=0)
-        return [row["commit"] for row in commits[first:]]
-
-    def superseded_folders(self, table: str) -> list[str]:
-        """Folders that no reader uses since the table was replaced, for the storage's owner to delete."""
-        used = self._read_commits(table)
-        old = [row["commit"] for row in self.commits(table) if row["commit"] not in used]
-        return [f"{self.root}/{table}/{part}/commit={name}" for name in old for part in ("current", "closed")]
-
-    # -- writes ------------------------------------------------------------------------------
-    def _commit(self, table: str, label: str, current: DataFrame, closed: DataFrame, run_ids: list[int], whole: bool) -> None:
-        # Every attempt writes to folders of its own; a half-written earlier attempt is simply
-        # never named by the commit log.
-        commit = f"{label}-{uuid.uuid4().hex}"
-        current.write.parquet(f"{self.root}/{table}/current/commit={commit}")
-        closed.write.parquet(f"{self.root}/{table}/closed/commit={commit}")
-        marker = self.spark.createDataFrame([(table, commit, len(self.commits(table)) + 1, run_ids, whole)], COMMIT_SCHEMA)
-        marker.write.mode("append").parquet(f"{self.root}/_commits")
-
-    def replace(self, table: str, history: DataFrame, label: str) -> None:
-        """Make ``history`` the whole of ``table``, as a repair or a redaction does.
-
-        Requests applied before stay applied. Readers switch when the commit is complete.
-        """
-        rows = history.select(*HISTORY_COLUMNS)
-        self._commit(table, label, rows.where(F.col("_is_current")), rows.where(~F.col("_is_current")), [], whole=True)
-
-    def _append_events(self, rows: DataFrame) -> None:
-        rows.select(*RUN_EVENT_COLUMNS).write.mode("append").parquet(f"{self.root}/_sync_runs")
-
-    def apply_many(
-        self, spec: EntitySpec, requests: DataFrame, staged: DataFrame, commit: str, run_ids: list[int] | None = None
-    ) -> list[dict]:
-        """Apply, in request order, every request of ``staged`` not yet committed; commit them together.
-
-        ``requests`` is the endpoint's request log (``endpoint_requests``); only requests whose
-        rows appear in ``staged`` (or, when given, those of ``run_ids``, which may have no rows at
-        all) and that no earlier commit applied are run. Returns their per-request reports.
-        """
-        if run_ids is None:
-            run_ids = [r["extract_id"] for r in staged.select("extract_id").distinct().collect()]
-        present = list(run_ids)
-        done = self.applied_runs(spec.name)
-        todo = [e for e in present if e not in done]
-        if not todo:
-            return []
-        batch_requests = requests.where(F.col("extract_id").isin(todo) & F.col("_valid"))
-        self._append_events(started_rows(batch_requests.withColumn("table_name", F.lit(spec.name))))
-        history = self.read(spec.name)
-        result = sync_entity(spec, batch_requests, staged.where(F.col("extract_id").isin(todo)), history)
-        reports = [r.asDict() for r in result.requests.collect()]
-        applied = [r["extract_id"] for r in reports if r["status"] == "success"]
-        self._commit(spec.name, commit, result.fold.current(), result.fold.newly_closed(), applied, whole=False)
-        # After the commit: terminal events, rejected bodies of successful runs, the marker.
-        self._append_events(finished_rows(result.requests))
-        last_error = self.error_log().agg(F.max("error_id")).first()[0] or 0
-        numbered_errors(result.rejects, after=last_error).write.mode("append").parquet(f"{self.root}/_sync_errors")
-        return reports
-
-    def apply(self, spec: EntitySpec, request: DataFrame, staged: DataFrame) -> dict | None:
-        """Apply one request (a one-row ``endpoint_requests`` frame) as its own commit.
-
-        Returns its report, or None when it was already applied. On an error a ``failed``
-        event is appended and the published history stays as it was.
-        """
-        meta = request.select("extract_id", "run_type", "requested_at", "_valid").collect()
-        if len(meta) != 1:
-            raise ValueError("apply takes exactly one request")
-        run_id, run_type, at, valid = meta[0]
-        if not valid:
-            return {"extract_id": run_id, "status": "rejected", "error": "reversed range"}
-        if run_id in self.applied_runs(spec.name):
-            return None
-        try:
-            reports = self.apply_many(
-                spec, request, staged.where(F.col("extract_id") == run_id), f"run-{run_id}", run_ids=[run_id]
-            )
-        except Exception as exc:  # recorded in the run log, then raised to the caller
-            row = [(run_id, spec.name, run_type, "failed", at, None, None, None, None, str(exc))]
-            self._append_events(self.spark.createDataFrame(row, RUN_EVENT_SCHEMA))
-            raise
-        return reports[0] if reports else {"extract_id": run_id, "status": "success", "fetched": 0}
+def write_sync(spark: SparkSession, result: SyncResult, name: str, folder: str | None = None) -> DataFrame:
+    """``publish`` a result that is already built."""
+    return publish(spark, result.attempts, lambda: result, name, folder)
 
 
 def rewrite_history(spark: SparkSession, history: DataFrame, name: str, target: str | None = None) -> DataFrame:
-    """Write a repaired history as a new table version and return it as written.
-
-    The repaired rows go to a fresh folder; the old version stays until readers are pointed
-    at the new one, so a failure half way never leaves a partial table.
-    """
+    """Write a history to a fresh folder and return it as written."""
     target = fresh_folder(target) if target else new_run_folder(spark, name)
     history.select(*HISTORY_COLUMNS).write.parquet(target)
     return spark.read.schema(HISTORY_SCHEMA).parquet(target).select(*HISTORY_COLUMNS)

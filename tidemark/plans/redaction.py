@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tidemark.functions.fingerprint import canonical_record, payload_json, row_hash
 from tidemark.plans import windows
 from tidemark.plans.engine import EntitySpec
-from tidemark.plans.jobs import HistoryStore
+from tidemark.plans.store import HistoryStore
 from tidemark.schema import HISTORY_COLUMNS
 from tidemark.session import new_run_folder
 from tidemark.sources import tables

@@ -120,22 +120,24 @@ def listed_call_keys(runs: DataFrame, listings: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def listed_call_details(runs: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
+    """Detail responses of the calls that each request's listing returned."""
+    answered = details.where(F.col("endpoint") == CALL_DETAILS_SPEC.name)
+    return answered.join(listed_call_keys(runs, listings), ["extract_id", "lookup_key"], "left_semi")
+
+
 def call_detail_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail responses of each call-detail request whose key its listing returned."""
-    runs = tables.extract_runs(spark, data_dir)
-    details = tables.detail_responses(spark, data_dir).where(F.col("endpoint") == CALL_DETAILS_SPEC.name)
-    keys = listed_call_keys(runs, tables.call_listings(spark, data_dir))
-    return details.join(keys, ["extract_id", "lookup_key"], "left_semi")
+    return listed_call_details(
+        tables.extract_runs(spark, data_dir), tables.call_listings(spark, data_dir), tables.detail_responses(spark, data_dir)
+    )
 
 
-def call_details_result(spark: SparkSession, data_dir: str) -> SyncResult:
-    """Discover listed calls, take each call's detail once, quarantine malformed bodies, fold."""
-    runs = tables.extract_runs(spark, data_dir)
-    batch = call_detail_batch(spark, data_dir)
+def stage_call_details(batch: DataFrame) -> DataFrame:
     batch = batch.withColumns(
         reject_columns(F.lit(CALL_DETAILS_SPEC.reject_context), F.col("lookup_key"), F.col("raw"))
     )
-    staged = stage_json(
+    return stage_json(
         batch,
         "raw",
         CALL_DETAILS_SPEC.key_fields,
@@ -143,19 +145,25 @@ def call_details_result(spark: SparkSession, data_dir: str) -> SyncResult:
         pick=("fetched_at",),
         keep=("_reject_context", "_reject_content"),
     )
+
+
+def call_details_result(spark: SparkSession, data_dir: str) -> SyncResult:
+    """Discover listed calls, take each call's detail once, quarantine malformed bodies, fold."""
+    runs = tables.extract_runs(spark, data_dir)
+    batch = call_detail_batch(spark, data_dir)
     requests = endpoint_requests(runs, CALL_DETAILS_SPEC.name)
     checks = check_json(batch, "raw", CALL_DETAILS_SPEC.key_fields, reg_field=CALL_DETAILS_SPEC.reg_field)
-    return sync_entity(CALL_DETAILS_SPEC, requests, staged, checks=checks)
+    return sync_entity(CALL_DETAILS_SPEC, requests, stage_call_details(batch), checks=checks)
 
 
 # ---------------------------------------------------------------------------------------------
 # Jobs: fold, then publish the history with its run log. Each takes the folder of landed tables.
 
 
-def _publish(spark: SparkSession, result: SyncResult, name: str) -> DataFrame:
-    from tidemark.plans.jobs import write_sync
+def _publish(spark: SparkSession, data_dir: str, spec: EntitySpec, build) -> DataFrame:
+    from tidemark.plans.jobs import publish_endpoints
 
-    return write_sync(spark, result, name)
+    return publish_endpoints(spark, data_dir, spec.name, lambda: build(spark, data_dir), spec.name)
 
 
 def grant_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,19 +178,19 @@ def call_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_grants_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grant history folded from every windowed grant search, deleting only inside each window."""
-    return _publish(spark, grants_result(spark, data_dir), GRANTS_SPEC.name)
+    return _publish(spark, data_dir, GRANTS_SPEC, grants_result)
 
 
 def sync_party_grants_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of grants to political parties; absent keys never close."""
-    return _publish(spark, party_grants_result(spark, data_dir), PARTY_GRANTS_SPEC.name)
+    return _publish(spark, data_dir, PARTY_GRANTS_SPEC, party_grants_result)
 
 
 def sync_call_listing_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call history folded from windowed call listings (inclusive bound)."""
-    return _publish(spark, call_listing_result(spark, data_dir), CALL_LISTING_SPEC.name)
+    return _publish(spark, data_dir, CALL_LISTING_SPEC, call_listing_result)
 
 
 def sync_call_details_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call-detail history: listed calls looked up once per window, bad bodies quarantined."""
-    return _publish(spark, call_details_result(spark, data_dir), CALL_DETAILS_SPEC.name)
+    return _publish(spark, data_dir, CALL_DETAILS_SPEC, call_details_result)

@@ -11,10 +11,15 @@ On a cluster that folder must be shared storage, so it is taken from the session
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "spark.tidemark.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -99,6 +104,18 @@ def fresh_folder(parent: str, label: str | None = None) -> str:
     return f"{parent.rstrip('/')}/{label}=v{name}" if label else f"{parent.rstrip('/')}/{name}"
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
+    """A frame over a few rows that the driver already holds, such as log entries.
+
+    Its rows are part of the plan, so writing or joining them starts no Python worker.
+    """
+    kind = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    plain = lambda v: v.astimezone(dt.timezone.utc) if isinstance(v, dt.datetime) else v
+    columns = list(zip(*[[plain(v) for v in row] for row in rows])) or [[]] * len(kind)
+    arrow = to_arrow_schema(kind)
+    return spark.createDataFrame(pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow), kind)
+
+
 def checkpointed(df):
     """Materialise ``df`` in the session's checkpoint folder and return a frame reading it.
 
