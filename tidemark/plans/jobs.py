@@ -20,6 +20,11 @@ from tidemark.sources.requests import endpoint_requests
 
 
 def publish(spark: SparkSession, attempts: DataFrame, build: Callable[[], SyncResult], name: str, folder: str | None = None) -> DataFrame:
+    """``load`` tables of their own in a fresh folder."""
+    return load(HistoryStore(spark, fresh_folder(folder) if folder else new_run_folder(spark, name)), attempts, build)
+
+
+def load(store: HistoryStore, attempts: DataFrame, build: Callable[[], SyncResult]) -> DataFrame:
     """Fold and write histories with their run log, error log and markers; return them as stored.
 
     ``attempts`` are the requests taken in (``extract_id, table_name, run_type, requested_at``). They
@@ -27,17 +32,17 @@ def publish(spark: SparkSession, attempts: DataFrame, build: Callable[[], SyncRe
     histories are complete. A job that is stopped leaves them started; an error is logged as
     their failure, and no reader sees what was written until then.
     """
-    store = HistoryStore(spark, fresh_folder(folder) if folder else new_run_folder(spark, name))
+    spark = store.spark
     attempts = small_table(spark, attempts.select("extract_id", "table_name", "run_type", "requested_at").collect(), "extract_id long, table_name string, run_type string, requested_at timestamp")
     store.log_events(started_rows(attempts))
     try:
         result = build()
         own = result.history
-        one = None if "table_name" in own.columns else attempts.first()
-        history = own if "table_name" in own.columns else own.withColumn("table_name", F.lit(one["table_name"] if one else name))
+        tables_read = [r["table_name"] for r in attempts.select("table_name").distinct().collect()]
+        history = own if "table_name" in own.columns else own.withColumn("table_name", F.lit((tables_read or [""])[0]))
         reports = result.requests
         reports = small_table(spark, reports.collect(), reports.schema)
-        applied = {r["table_name"]: [] for r in attempts.select("table_name").distinct().collect()} or {name: []}
+        applied = {name: [] for name in tables_read}
         for row in reports.where("status = 'success'").select("table_name", "extract_id").collect():
             applied[row["table_name"]].append(row["extract_id"])
         store.replace_all(history, "load", applied)
