@@ -20,8 +20,6 @@ import json
 import re
 import sys
 from collections.abc import Iterable, Sequence
-from decimal import Decimal
-from json.encoder import encode_basestring, encode_basestring_ascii
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,7 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SURROGATE = re.compile("[\ud800-\udfff]")
+from tidemark.functions.json_text import json_object, parse_json, write_json
+
+# A lookup key that is written as a number.
+INTEGER = re.compile("-?[0-9]{1,1000}")
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 # The pandas UDFs below use helpers of this module; ship them by value so that Python workers
@@ -114,68 +115,10 @@ class _Absent:
 _ABSENT = _Absent()
 
 
-def _reject_constant(name):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _loads(text):
-    return json.loads(text, parse_float=Decimal, parse_constant=_reject_constant)
-
-
-def _quote(text: str) -> str:
-    """A JSON string; half of a surrogate pair, which UTF-8 cannot hold, stays an escape."""
-    quoted = encode_basestring(text)
-    if quoted.isascii() or not SURROGATE.search(quoted):
-        return quoted
-    return SURROGATE.sub(lambda half: encode_basestring_ascii(half[0])[1:-1], quoted)
-
-
-def _number_text(value, canonical: bool) -> str:
-    if isinstance(value, int):
-        return str(value)
-    if not canonical:
-        return str(value)
-    # Trailing zeros are cut from the text, so that no digit is rounded away.
-    text = format(value, "f")
-    text = text.rstrip("0").rstrip(".") if "." in text else text
-    return "0" if text == "-0" else text
-
-
-def _dump(value, canonical: bool) -> str:
-    """JSON text of a parsed value; canonical mode sorts keys and elements and normalises numbers."""
-    kind = type(value)
-    if kind is str:
-        return _quote(value)
-    if kind is dict:
-        items = sorted(value.items()) if canonical else value.items()
-        return "{" + ",".join([_quote(k) + ":" + _dump(v, canonical) for k, v in items]) + "}"
-    if kind is list:
-        parts = [_dump(v, canonical) for v in value]
-        if canonical:
-            parts.sort()
-        return "[" + ",".join(parts) + "]"
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if kind is int or kind is Decimal:
-        return _number_text(value, canonical)
-    return _quote(str(value))
-
-
 def canonical_text(text: str | None) -> str | None:
     """Canonical text of a JSON object body, or None when the body is not a JSON object."""
-    if text is None:
-        return None
-    try:
-        value = _loads(text)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(value, dict):
-        return None
-    return _dump(value, True)
+    value = json_object(text)
+    return None if value is None else write_json(value, True)
 
 
 JSON_RECORD_TYPE = T.StructType(
@@ -213,32 +156,27 @@ def json_record(
     def parse(texts: pd.Series, tags: pd.Series) -> pd.DataFrame:
         out = {name: [] for name in JSON_RECORD_TYPE.fieldNames()}
         for text, tag in zip(texts, tags):
-            value = None
-            if isinstance(text, str):
-                try:
-                    value = _loads(text)
-                except (ValueError, RecursionError):
-                    value = None
-            if not isinstance(value, dict):
+            value = json_object(text)
+            if value is None:
                 for name, item in zip(out, (False, None, None, None, None, None)):
                     out[name].append(item)
                 continue
             payload = text
             if tag_field is not None and isinstance(tag, str):
-                tagged = int(tag) if tag_as_number and tag.lstrip("-").isdigit() else tag
+                tagged = int(tag) if tag_as_number and INTEGER.fullmatch(tag) else tag
                 value[tag_field] = tagged
-                payload = _dump(value, False)
+                payload = write_json(value, False)
             parts = [value.get(k, _ABSENT) for k in keys]
             missing = any(p is _ABSENT for p in parts)
-            key_text = "[" + ",".join("null" if p is _ABSENT else _dump(p, False) for p in parts) + "]"
+            key_text = "[" + ",".join("null" if p is _ABSENT else write_json(p, False) for p in parts) + "]"
             hashed = {k: v for k, v in value.items() if k not in dropped} if dropped else value
             reg = value.get(reg_field) if reg_field else None
-            reg_text = reg if isinstance(reg, str) or reg is None else _dump(reg, False)
+            reg_text = reg if isinstance(reg, str) or reg is None else write_json(reg, False)
             out["ok"].append(True)
             out["natural_key"].append(key_text)
             out["key_missing"].append(missing)
             out["payload"].append(payload)
-            out["canonical"].append(_dump(hashed, True))
+            out["canonical"].append(write_json(hashed, True))
             out["reg_text"].append(reg_text)
         return pd.DataFrame(out)
 
@@ -270,11 +208,11 @@ FIELD_CHANGES = "array<struct<field:string,change:string,old_value:string,new_va
 
 def changes_between(old: str, new: str) -> list[dict]:
     """Top-level fields that differ between two JSON objects, compared by canonical text."""
-    before, after = _loads(old), _loads(new)
+    before, after = parse_json(old), parse_json(new)
     found = []
     for field in sorted(before.keys() | after.keys()):
-        values = [_dump(side[field], False) if field in side else None for side in (before, after)]
-        if None in values or _dump(before[field], True) != _dump(after[field], True):
+        values = [write_json(side[field], False) if field in side else None for side in (before, after)]
+        if None in values or write_json(before[field], True) != write_json(after[field], True):
             change = "added" if values[0] is None else "removed" if values[1] is None else "changed"
             found.append({"field": field, "change": change, "old_value": values[0], "new_value": values[1]})
     return found
@@ -303,13 +241,8 @@ def json_checks(
     def check(texts: pd.Series) -> pd.DataFrame:
         ok, missing, regs = [], [], []
         for text in texts:
-            value = None
-            if isinstance(text, str):
-                try:
-                    value = _loads(text)
-                except (ValueError, RecursionError):
-                    value = None
-            if not isinstance(value, dict):
+            value = json_object(text)
+            if value is None:
                 ok.append(False)
                 missing.append(None)
                 regs.append(None)
@@ -317,7 +250,7 @@ def json_checks(
             ok.append(True)
             missing.append(any(k not in value for k in keys))
             reg = value.get(reg_field) if reg_field else None
-            regs.append(reg if isinstance(reg, str) or reg is None else _dump(reg, False))
+            regs.append(reg if isinstance(reg, str) or reg is None else write_json(reg, False))
         return pd.DataFrame({"ok": ok, "key_missing": missing, "reg_text": regs})
 
     return F.pandas_udf(check, JSON_CHECK_TYPE)(raw)
@@ -327,14 +260,6 @@ def is_json_object(raw: Column) -> Column:
     """True when the body parses as one JSON object (``{}`` included); false for anything else."""
 
     def check(texts: pd.Series) -> pd.Series:
-        def one(text):
-            if not isinstance(text, str):
-                return False
-            try:
-                return isinstance(_loads(text), dict)
-            except (ValueError, RecursionError):
-                return False
-
-        return texts.map(one).astype(bool)
+        return texts.map(lambda text: json_object(text) is not None).astype(bool)
 
     return F.pandas_udf(check, T.BooleanType())(raw)
