@@ -15,8 +15,11 @@ BASE = dt.datetime(2025, 1, 1, tzinfo=UTC)
 DAYS = [dt.date(2024, 1, d) for d in range(1, 6)]
 
 
-def model(requests, batches):
-    """Apply requests in order with plain Python; return the history as sorted tuples."""
+def model(requests, batches, held=()):
+    """Apply requests in order with plain Python; return the history as sorted tuples.
+
+    ``held`` has pairs (sequence number, key) that a request says nothing about.
+    """
     versions = []  # dicts: key, hash, payload, reg, from, to, synced
     current = {}
     for seq, ts, mode, lo, hi in requests:
@@ -27,7 +30,7 @@ def model(requests, batches):
             if best is None or (pick, h) > (best[3], best[0]):
                 winners[key] = (h, payload, reg, pick)
         for key, v in list(current.items()):
-            if key in winners:
+            if key in winners or (seq, key) in held:
                 continue
             covered = mode == "full" or (mode == "window" and v["reg"] is not None and lo <= v["reg"] <= hi)
             if covered:
@@ -71,13 +74,14 @@ def random_case(seed: int, modes=("full", "window", "none")):
     return requests, batches
 
 
-def run_fold(spark, requests, batches, history=None):
+def run_fold(spark, requests, batches, history=None, held=None):
     rows = [(k, h, p, r, seq, pick) for seq, batch in batches.items() for (k, h, p, r, pick) in batch]
     events = spark.createDataFrame(
         rows, "_natural_key string, _row_hash string, payload string, _reg_date date, _seq long, _pick int"
     )
     req = requests_frame(spark, requests)
-    return fold(events, req, history=history, pick=F.col("_pick"))
+    held = spark.createDataFrame(held, "_seq long, _natural_key string") if held else None
+    return fold(events, req, history=history, pick=F.col("_pick"), held=held)
 
 
 def collected(history):
@@ -110,6 +114,21 @@ def test_fold_matches_sequential_model(spark, seed):
     assert collected(result.history) == as_micros(model(requests, batches))
 
 
+@pytest.mark.parametrize("seed", range(30, 42))
+def test_held_keys_are_neither_closed_nor_touched(spark, seed):
+    requests, batches = random_case(seed)
+    rnd = random.Random(seed)
+    held = [(r[0], key) for r in requests for key in ("[1]", "[2]", "[3]", "[9]") if rnd.random() < 0.5]
+    result = run_fold(spark, requests, batches, held=held)
+    assert collected(result.history) == as_micros(model(requests, batches, held))
+    # The second half against the stored first half gives the same.
+    cut = len(requests) // 2
+    first = run_fold(spark, requests[:cut], {s: b for s, b in batches.items() if s <= cut}, held=[h for h in held if h[0] <= cut])
+    stored = spark.createDataFrame(first.history.collect(), first.history.schema)
+    second = run_fold(spark, requests[cut:], {s: b for s, b in batches.items() if s > cut}, stored, [h for h in held if h[0] > cut])
+    assert collected(second.history) == as_micros(model(requests, batches, held))
+
+
 @pytest.mark.parametrize("seed,modes", [(11, None), (12, None), (13, None), (21, ("window", "none")), (22, ("window",))])
 def test_fold_continues_an_existing_history(spark, seed, modes):
     """The second half runs against the stored first half; windowed-only halves take the path

@@ -92,6 +92,7 @@ def fold(
     pick: Column | None = None,
     bounds: tuple[int, int, int] | None = None,
     scope: str | None = None,
+    held: DataFrame | None = None,
 ) -> FoldResult:
     """Apply ``requests`` in ``_seq`` order to ``history`` (or an empty one).
 
@@ -105,6 +106,10 @@ def fold(
     ``scope`` names a column of events, requests (and history) that splits one fold into
     independent tables, e.g. several catalogs: a request only observes, deletes and counts
     within its own scope, and the output keeps the column.
+
+    ``held`` lists keys (``_natural_key, _seq`` and the scope) about which a request says nothing,
+    because the source failed to answer for them: their current row, if any, is neither closed
+    nor touched. A record that the request did return for such a key counts.
     """
     S = "_scope"
     scope_col = (F.col(scope) if scope else F.lit("")).alias(S)
@@ -150,6 +155,9 @@ def fold(
         F.lit(None).cast("long").alias("_synced_us"),
         (pick if pick is not None else F.lit(None)).alias("_pick"),
     )
+    if held is not None:
+        blank = [F.lit(None).cast(new.schema[c].dataType).alias(c) for c in (H, "payload", "_reg_date", "_from_us", "_synced_us", "_pick")]
+        new = new.unionByName(held.select(scope_col, K, F.col("_seq").cast("long").alias("_seq"), *blank))
     parts = [new]
     closed = None
     untouched = None
@@ -177,7 +185,7 @@ def fold(
     # Batches staged already partitioned by the key (``stage_typed(spread=True)``) are not
     # shuffled again when there is no history to merge in.
     part = [S, K] if scope else [K]
-    if len(parts) > 1:
+    if len(parts) > 1 or held is not None:
         observed = observed.repartition(*part)
     # Winner per key and request: the first row of each request in (pick, hash) order.
     pick_order = Window.partitionBy(*part).orderBy("_seq", F.col("_pick").desc_nulls_last(), F.col(H).desc())
@@ -186,6 +194,11 @@ def fold(
         .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("_seq")))
         .drop("_prev_seq", "_pick")
     )
+    upto_now = Window.partitionBy(*part).orderBy("_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if held is not None:
+        # A held row stands for the version before it, which later requests may still close.
+        last_day = F.last(F.when(F.col(H).isNotNull(), F.struct("_reg_date")), ignorenulls=True).over(upto_now)
+        observed = observed.withColumn("_reg_date", last_day["_reg_date"])
 
     observed = observed.join(F.broadcast(lookup) if n_requests <= BROADCAST_ROW_LIMIT else lookup, [S, "_seq"], "left")
 
@@ -209,13 +222,17 @@ def fold(
         next_delete = F.col("_next_full")
 
     w = Window.partitionBy(*part).orderBy("_seq")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_seq = F.lead("_seq").over(w)
     # Deleted after this observation: the next request whose rule covers it, if that request
     # comes before the key's next observation.
     deleted = F.when(
         next_delete.isNotNull() & (next_seq.isNull() | (next_delete["seq"] < next_seq)), next_delete
     )
+    observed = observed.withColumn("_del", deleted)
+    if held is not None:
+        # A version ends with the first deletion after it or after a held row that stands for it.
+        observed = observed.withColumn("_stands_for", F.count(H).over(upto_now))
+        observed = observed.withColumn("_del", F.min("_del").over(Window.partitionBy(*part, "_stands_for"))).where(F.col(H).isNotNull())
     obs = observed.select(
         S,
         K,
@@ -226,7 +243,7 @@ def fold(
         F.coalesce("_from_us", "_ts_us").alias("_from_us"),
         F.coalesce("_synced_us", "_ts_us").alias("_synced_us"),
         F.lead("_ts_us").over(w).alias("_next_ts"),
-        deleted.alias("_del"),
+        "_del",
     )
     first = F.lag("_seq").over(w).isNull()
     prev_deleted = F.lag("_del").over(w).isNotNull()
@@ -240,7 +257,7 @@ def fold(
         .otherwise(F.lit("touched"))
         .alias("_kind"),
     )
-    obs = obs.select("*", F.sum(F.col("_opens").cast("long")).over(running).alias("_ver"))
+    obs = obs.select("*", F.sum(F.col("_opens").cast("long")).over(upto_now).alias("_ver"))
 
     versions = obs.groupBy(*part, "_ver").agg(
         F.min_by(F.struct(H, "payload", "_reg_date", "_from_us"), "_seq").alias("_f"),

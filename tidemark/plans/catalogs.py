@@ -53,7 +53,7 @@ PLAN_VALIDITY_SPEC = EntitySpec(
 )
 
 
-def stage_catalog_lines(pages: DataFrame, endpoint: str) -> DataFrame:
+def stage_catalog_lines(pages: DataFrame, endpoint: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stage the landed lines of one catalog endpoint (all its snapshots)."""
     spec = CATALOG_SPECS[endpoint]
     lines = pages.where(F.col("endpoint") == endpoint)
@@ -65,6 +65,7 @@ def stage_catalog_lines(pages: DataFrame, endpoint: str) -> DataFrame:
         tag_field=sweep,
         tag_value=F.col("sweep_value") if sweep else None,
         pick=("page_no", "line_no"),
+        keep=keep,
     )
 
 

@@ -14,6 +14,7 @@ A failed request contributes nothing to the history, exactly as if it had been r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -120,6 +121,8 @@ def sync_entity(
     history: DataFrame | None = None,
     scope: str | None = None,
     checks: DataFrame | None = None,
+    held: DataFrame | None = None,
+    silent: Sequence[int] = (),
 ) -> SyncResult:
     """Apply every valid request of ``requests`` (see ``sources.requests.endpoint_requests``).
 
@@ -132,6 +135,9 @@ def sync_entity(
 
     ``checks`` is the same staging without the key partitioning (``stage_typed(spread=False)``)
     so that the per-request checks aggregate the input where it lies, without a shuffle.
+
+    ``held`` lists keys that a request got no answer for (``extract_id, _natural_key`` and the
+    scope), ``silent`` the requests that got none at all: neither closes or touches a version.
     """
     if scope:
         requests = requests.withColumn(scope, F.col("endpoint"))
@@ -168,7 +174,9 @@ def sync_entity(
         *([scope] if scope else []),
         "_seq",
         F.col("requested_at").alias("_run_ts"),
-        F.lit(spec.deletion if spec.deletion != DELETE_WINDOW or uses_dates else DELETE_NONE).alias("_delete"),
+        F.when(F.col("extract_id").isin(list(silent)), DELETE_NONE)
+        .otherwise(spec.deletion if spec.deletion != DELETE_WINDOW or uses_dates else DELETE_NONE)
+        .alias("_delete"),
         "_win_start",
         "_win_end",
     )
@@ -181,7 +189,9 @@ def sync_entity(
         )
     )
     events = staged.where(F.col("_ok")).join(F.broadcast(good.select("extract_id", "_seq")), "extract_id")
-    folded = fold(events, fold_requests, history=history, pick=F.col("_pick"), bounds=bounds, scope=scope)
+    if held is not None:
+        held = held.join(F.broadcast(good.select("extract_id", "_seq")), "extract_id")
+    folded = fold(events, fold_requests, history=history, pick=F.col("_pick"), bounds=bounds, scope=scope, held=held)
 
     def report() -> DataFrame:
         skipped_expr = F.col("malformed") if spec.malformed == QUARANTINE else F.lit(0).cast("long")
