@@ -196,14 +196,28 @@ class HistoryStore:
         commit = self._name(seq, label)
         rows = keys.select(K).distinct().join(history.select(*HISTORY_COLUMNS), K, "left")
         before = self.current(commits).join(keys.select(K).distinct(), K, "left_semi").count()
-        self._write(commit, rows.drop("_is_current").withColumns(
-            {"kind": F.lit("rewritten"), "copies": F.lit(0).cast("long"), "problem": F.lit(None).cast("int"), "table_name": F.lit(table), "settled": F.lit(0)}
-        ))
+        self._write(commit, self._rewritten(table, rows))
         stored = self.spark.read.schema(CHANGES).parquet(f"{self.root}/changes/commit={commit}")
         size = stored.agg(F.count("*").alias("n"), F.count_if(F.col("_valid_from").isNotNull() & F.col("_valid_to").isNull()).alias("current")).first()
         current = (commits[-1]["current_rows"] if commits else 0) - before + size["current"]
         self._log_commits([(table, commit, seq, run_ids, dropped_ids, "rewrite", size["n"] > 0, current)])
 
+    def put_keys(self, table: str, history: DataFrame | None, label: str, current_rows: int) -> None:
+        """Store the whole history of some keys, in place of what is stored about them (None: of no key).
+
+        ``current_rows`` is how many current rows the table has afterwards.
+        """
+        seq = max((r["seq"] for r in self.commits()), default=0) + 1
+        commit = self._name(seq, label)
+        if history is not None:
+            self._write(commit, self._rewritten(table, history))
+        self._log_commits([(table, commit, seq, [], [], "rewrite", history is not None, current_rows)])
+
+    def _rewritten(self, table: str, history: DataFrame) -> DataFrame:
+        return history.select(*HISTORY_COLUMNS).drop("_is_current").withColumns(
+            {"kind": F.lit("rewritten"), "copies": F.lit(0).cast("long"), "problem": F.lit(None).cast("int"), "table_name": F.lit(table), "settled": F.lit(0)}
+        )
+
     # -- runs --------------------------------------------------------------------------------
     def _events(self, requests: list[Request], event: str, error: str | None = None) -> DataFrame:
         rows = [(r.run_id, r.spec.name, r.run_type, event, r.at, None, None, None, None, error) for r in requests]
