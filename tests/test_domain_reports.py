@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -66,3 +67,73 @@ def test_region_tree_paths_brute_force(spark, small_dir):
         walk(tree, None, tree["id"], 0, "")
     got = [tuple(r) for r in history_reports.region_tree_paths(spark, small_dir).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def _day(text):
+    try:
+        return dt.date(*map(int, text.split("-")))
+    except (AttributeError, TypeError, ValueError):
+        return None
+
+
+def _money(value):
+    return Decimal(0) if value is None else Decimal(str(value)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def test_spending_by_administration_brute_force(spark, small_dir):
+    rows = defaultdict(lambda: defaultdict(list))
+    for g in _current_payloads(windows.grant_history(spark, small_dir)):
+        day = _day(g["fechaConcesion"])
+        for level in range(4):
+            names = [g[f"nivel{n}"] if n <= level else None for n in (1, 2, 3)]
+            rows[(level, day and day.year, *names)][g["idPersona"]].append(_money(g["importe"]))
+    want = set()
+    for key, people in rows.items():
+        sums = {p: sum(v) for p, v in people.items()}
+        known = [s for p, s in sums.items() if p is not None]
+        want.add((*key, sum(map(len, people.values())), len(known), sum(sums.values()), max(known, default=None)))
+    got = domain_reports.spending_by_administration(spark, small_dir).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def _sanctioned_beneficiaries(spark, data_dir, folder):
+    """The landed grants beside made-up sanctions of their beneficiaries, names written in other ways."""
+    grants = spark.read.parquet(f"{data_dir}/grant_extracts.parquet")
+    grants.write.parquet(f"{folder}/grant_extracts.parquet")
+    runs = spark.read.parquet(f"{data_dir}/extract_runs.parquet")
+    runs.write.parquet(f"{folder}/extract_runs.parquet")
+    snapshot = runs.where("endpoint = 'sanciones_busqueda'").orderBy("requested_at").first()["extract_id"]
+    names = [r[0] for r in grants.where("beneficiario is not null").groupBy("beneficiario").count().orderBy("count", "beneficiario").select("beneficiario").collect()]
+    lines = []
+    for i, name in enumerate([*names[-12:], *names[-4:], "", None, "nobody"]):
+        days = {"fechaSancion": f"2024-{i % 12 + 1}-5", "inicioInhabilitacion": "2024-03-01", "finInhabilitacion": [None, "2024-12-31", "soon"][i % 3]}
+        lines.append(json.dumps({"numeroConvocatoria": str(i), "sancionado": name and f"  {name.lower()}\t".replace(" ", "  "), **days}))
+    rows = [(snapshot, "sanciones_busqueda", None, 1, i, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "extract_id long, endpoint string, sweep_value string, page_no int, line_no int, raw string").write.parquet(f"{folder}/catalog_pages.parquet")
+    # Later snapshots would close the made-up sanctions.
+    return runs.where(f"endpoint <> 'sanciones_busqueda' or extract_id = {snapshot}")
+
+
+def test_sanctioned_party_grants_brute_force(spark, small_dir, tmp_path, monkeypatch):
+    runs = _sanctioned_beneficiaries(spark, small_dir, tmp_path)
+    monkeypatch.setattr("tidemark.sources.tables.extract_runs", lambda *_: runs)
+    folder = str(tmp_path)
+
+    def party(name):
+        words = (name or "").upper().split()
+        return None if not words else " ".join(words) if "*" in words[0] else words[0]
+
+    sanctions, grants = defaultdict(list), defaultdict(list)
+    for s in _current_payloads(catalogs.catalog_result(spark, folder, "sanciones_busqueda").history):
+        sanctions[party(s.get("sancionado"))].append([_day(s.get(f)) for f in ("fechaSancion", "inicioInhabilitacion", "finInhabilitacion")])
+    for g in _current_payloads(windows.grant_history(spark, folder)):
+        grants[party(g["beneficiario"])].append((_day(g["fechaConcesion"]), _money(g["importe"])))
+    sanctions.pop(None, None)
+    want = {}
+    for name, found in sanctions.items():
+        first = min((s[0] for s in found if s[0]), default=None)
+        after = [m for d, m in grants[name] if d and first and d > first]
+        barred = [d for d, _ in grants[name] if d and any(a and b and a <= d <= b for _, a, b in found)]
+        want[name] = (len(found), first, len(after), sum(after), len(barred))
+    got = {r["party"]: tuple(r)[1:] for r in domain_reports.sanctioned_party_grants(spark, folder).collect()}
+    assert got == want and any(v[2] for v in want.values())

@@ -65,7 +65,7 @@ def test_rerun_of_last_request_only_touches(spark, small_dir):
     out = {r["endpoint"]: r for r in history_reports.rerun_idempotence_check(spark, small_dir).collect()}
     for row in out.values():
         assert row["inserted"] == 0 and row["updated"] == 0 and row["soft_deleted"] == 0
-        assert row["changed_rows"] == row["touched"]
+        assert row["changed_rows"] == 0 and row["touched"] > 0
 
 
 def test_store_commits_are_resumable(spark, small_dir):

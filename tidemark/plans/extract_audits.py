@@ -251,25 +251,25 @@ def _grant_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_boundary_audit(spark: SparkSession, data_dir: str, request_day: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
-    """Adjacent single-day selections of one extract are disjoint and add up to the two-day one."""
+    """Adjacent single-day selections of one extract share no record and add up to the two-day one."""
     request = _grant_requests(spark, data_dir).where(utc_day("requested_at") == F.lit(request_day))
     rows = tables.grant_extracts(spark, data_dir).join(F.broadcast(request.select("extract_id")), "extract_id", "left_semi")
-    days = rows.select(parse_day("fechaAlta").alias("_d"))
+    days = rows.select("id", parse_day("fechaAlta").alias("_d")).where("_d is not null").groupBy("id", "_d").agg(F.count("*").alias("n"))
     calendar = request.select(F.explode(F.sequence("_win_start", F.date_sub("_win_end", 1))).alias("day"))
-    # Each row meets the pairs (X, X+1) whose first or second day it falls on.
-    spans = days.select("_d", F.explode(F.array(F.col("_d"), F.date_sub("_d", 1))).alias("day"))
-    per_day = spans.groupBy("day").agg(
-        F.count_if(F.col("_d") == F.col("day")).alias("rows_day"),
-        F.count_if(F.col("_d") == F.date_add("day", 1)).alias("rows_next"),
-        F.count_if(F.col("_d").between(F.col("day"), F.date_add("day", 1))).alias("rows_pair"),
-        F.count_if((F.col("_d") == F.col("day")) & (F.col("_d") == F.date_add("day", 1))).alias("overlap"),
+    # A record's copies meet the pairs (X, X+1) whose first or second day they fall on.
+    spans = days.select("*", F.explode(F.array(F.col("_d"), F.date_sub("_d", 1))).alias("day"))
+    first, second = F.col("_d") == F.col("day"), F.col("_d") == F.date_add("day", 1)
+    copies = lambda cond: F.sum(F.when(cond, F.col("n")).otherwise(0))
+    per_record = spans.groupBy("day", "id").agg(
+        copies(first).alias("rows_day"), copies(second).alias("rows_next"), copies(F.col("_d").between(F.col("day"), F.date_add("day", 1))).alias("rows_pair")
     )
-    out = calendar.join(per_day, "day", "left").select(
-        "day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows_day", "rows_next", "rows_pair", "overlap")]
-    )
-    return out.withColumn(
-        "additive", (F.col("rows_pair") == F.col("rows_day") + F.col("rows_next")) & (F.col("overlap") == 0)
+    per_day = per_record.groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in ("rows_day", "rows_next", "rows_pair")],
+        F.count_if(F.expr("rows_day > 0 and rows_next > 0")).alias("overlap"), F.count_if(F.expr("rows_pair <> rows_day + rows_next")).alias("_off"),
     )
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows_day", "rows_next", "rows_pair", "overlap")]
+    additive = (F.coalesce("overlap", F.lit(0)) == 0) & (F.coalesce("_off", F.lit(0)) == 0)
+    return calendar.join(per_day, "day", "left").select("day", *counts, additive.alias("additive"))
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,7 +533,7 @@ WITH req AS (
   WHERE endpoint = 'concesiones_busqueda' AND date_from <= date_to
     AND CAST(timezone('UTC', requested_at) AS DATE) = DATE '2026-01-01'
 ), rows AS (
-  SELECT try_strptime(fechaAlta, '%Y-%-m-%-d')::DATE AS d FROM grant_extracts WHERE extract_id IN (SELECT extract_id FROM req)
+  SELECT id, try_strptime(fechaAlta, '%Y-%-m-%-d')::DATE AS d FROM grant_extracts WHERE extract_id IN (SELECT extract_id FROM req)
 ), days AS (
   SELECT CAST(x AS DATE) AS day FROM req, range(lo, hi, INTERVAL 1 DAY) t(x)
 )
@@ -541,9 +541,8 @@ SELECT day,
        (SELECT count(*) FROM rows WHERE d = day) AS rows_day,
        (SELECT count(*) FROM rows WHERE d = day + 1) AS rows_next,
        (SELECT count(*) FROM rows WHERE d BETWEEN day AND day + 1) AS rows_pair,
-       0 AS overlap,
-       (SELECT count(*) FROM rows WHERE d BETWEEN day AND day + 1)
-         = (SELECT count(*) FROM rows WHERE d = day) + (SELECT count(*) FROM rows WHERE d = day + 1) AS additive
+       (SELECT count(*) FROM (SELECT id FROM rows WHERE d = day INTERSECT SELECT id FROM rows WHERE d = day + 1)) AS overlap,
+       (SELECT count(*) FROM (SELECT id FROM rows WHERE d = day INTERSECT SELECT id FROM rows WHERE d = day + 1)) = 0 AS additive
 FROM days
 """
 

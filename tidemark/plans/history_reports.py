@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +19,8 @@ from tidemark.operators import history as hist
 from tidemark.plans import catalogs, windows
 from tidemark.plans.engine import sync_entity
 from tidemark.plans.jobs import rewrite_history
-from tidemark.schema import HISTORY_COLUMNS
-from tidemark.session import checkpointed, fresh_folder, new_run_folder
+from tidemark.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from tidemark.session import checkpointed, fresh_folder, new_run_folder, small_table
 from tidemark.sources import tables
 from tidemark.sources.requests import endpoint_requests
 
@@ -263,19 +264,38 @@ def organ_hierarchy_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EXPORTS = "number long, folder string"
+
+
+def _exports(spark: SparkSession, parent: str) -> list:
+    try:
+        return spark.read.schema(EXPORTS).parquet(f"{parent}/_exports").orderBy("number").collect()
+    except AnalysisException:
+        return []
+
+
+def newest_export(spark: SparkSession, parent: str) -> DataFrame:
+    """The rows of the last complete export below ``parent``."""
+    months = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("reg_month", T.StringType())])
+    return spark.read.schema(months).parquet(_exports(spark, parent)[-1]["folder"])
+
+
 def export_current_partitioned(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write current grants as Parquet partitioned by registration month; report each partition.
 
     Each export is a new ``export_id=<id>`` folder below ``target``, holding exactly the
-    partitions of this export; readers take the newest export, so a month an earlier export
-    held and this one does not is no longer read. Nothing already written is deleted.
+    partitions of this export. Once it is complete, ``target/_exports`` names it, and readers take
+    the newest (``newest_export``), so a month that only an earlier export held is no longer
+    read. Nothing already written is deleted.
     """
     parent = target or new_run_folder(spark, "current_grants_by_month")
     target = fresh_folder(parent, "export_id")
     cur = hist.current_rows(windows.grant_history(spark, data_dir))
     out = cur.withColumn("reg_month", F.date_format("_reg_date", "yyyy-MM"))
     out.write.partitionBy("reg_month").parquet(target)
-    written = spark.read.schema(out.schema).parquet(target)
+    number = len(_exports(spark, parent)) + 1
+    small_table(spark, [(number, target)], EXPORTS).write.mode("append").parquet(f"{parent}/_exports")
+    written = newest_export(spark, parent).select(*out.columns)
     return written.groupBy(F.col("reg_month").cast("string").alias("reg_month")).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct(K).alias("keys")
     )
@@ -340,9 +360,16 @@ def expired_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def changed_versions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Versions (key and start) that only one of two histories has, or that differ in any column."""
+def changed_versions(before: DataFrame, after: DataFrame, touched_at: dt.datetime | None = None) -> DataFrame:
+    """Versions (key and start) that only one of two histories has, or that differ in any column.
+
+    That a current version was seen again at ``touched_at`` is no change.
+    """
     version = [K, "_valid_from"]
+    if touched_at is not None:
+        again = F.col("_is_current") & (F.col("_new_sync") == F.lit(touched_at))
+        syncs = after.select(*version, F.col("_synced_at").alias("_new_sync")).dropDuplicates(version)
+        before = before.join(syncs, version, "left").withColumn("_synced_at", F.when(again, F.col("_new_sync")).otherwise(F.col("_synced_at")))
     marked = [h.select(*version, F.xxhash64(*HISTORY_COLUMNS).alias(name)) for h, name in ((before, "_old"), (after, "_new"))]
     return marked[0].join(marked[1], version, "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new"))).select(*version)
 
@@ -372,7 +399,8 @@ def rerun_idempotence_check(spark: SparkSession, data_dir: str) -> DataFrame:
         again = last.withColumn("requested_at", F.col("requested_at") + F.expr("INTERVAL 1 DAY"))
         batch = reader(spark, data_dir).where(F.col("extract_id") == latest["extract_id"])
         rerun = sync_entity(spec, again, stage(batch), history=before)
-        changed_rows = changed_versions(before, rerun.history).count()
+        rerun_at = again.first()["requested_at"]
+        changed_rows = changed_versions(before, rerun.history, rerun_at).count()
         counters = rerun.requests.select(
             F.lit(spec.name).alias("endpoint"),
             "extract_id",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import run_log
 from tidemark.plans import catalogs, windows
-from tidemark.plans.engine import union_results
-from tidemark.schema import ERROR_SCHEMA
-from tidemark.session import fresh_folder, new_run_folder
+from tidemark.plans.engine import finished_rows, union_results
+from tidemark.plans.store import HistoryStore
+from tidemark.session import new_run_folder
 from tidemark.sources import tables
 
 
@@ -18,14 +18,14 @@ def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.run_status(tables.sync_events(spark, data_dir))
 
 
-def sync_watermark(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the last-success marker table (one row per table) and return it."""
-    target = fresh_folder(target) if target else new_run_folder(spark, "sync_state")
-    marker = run_log.sync_watermark(tables.sync_events(spark, data_dir))
-    # The marker is rebuilt from the whole log, so each version holds one row per table and
-    # the newest version is the upserted table.
-    marker.write.parquet(target)
-    return spark.read.schema(marker.schema).parquet(target)
+def sync_watermark(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the marker table of the store in ``folder`` up to date with the run log and return it.
+
+    It has one row per table; markers only move forward, so a log may be taken in again.
+    """
+    store = HistoryStore(spark, folder or new_run_folder(spark, "sync_state"))
+    store.put_markers(run_log.sync_watermark(tables.sync_events(spark, data_dir)))
+    return store.sync_state()
 
 
 def run_counters_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +43,18 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.pending_requests(tables.extract_runs(spark, data_dir), tables.sync_events(spark, data_dir))
 
 
-def error_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rejected bodies of successful detail runs, appended to the error table, newest first."""
-    target = fresh_folder(target) if target else new_run_folder(spark, "sync_errors")
+def error_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Append the rejected bodies of successful detail runs to the error log in ``folder``; return it newest first."""
+    store = HistoryStore(spark, folder or new_run_folder(spark, "sync_errors"))
     jobs = [
         windows.call_details_result(spark, data_dir),
         catalogs.plan_detail_result(spark, data_dir, catalogs.PLAN_DETAILS_SPEC),
         catalogs.plan_detail_result(spark, data_dir, catalogs.PLAN_VALIDITY_SPEC),
     ]
-    errors = union_results(jobs).errors
-    errors.write.mode("append").parquet(target)
-    return spark.read.schema(ERROR_SCHEMA).parquet(target).orderBy(F.col("error_id").desc())
+    done = union_results(jobs)
+    store.log_outcomes(finished_rows(done.requests))
+    store.log_errors(done.rejects)
+    return store.error_log().orderBy(F.col("error_id").desc())
 
 
 # ---------------------------------------------------------------------------------------------

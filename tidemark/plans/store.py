@@ -158,9 +158,10 @@ class HistoryStore:
     def log_outcomes(self, rows: DataFrame) -> None:
         """Append terminal events to the run log and move the markers of the tables that succeeded."""
         self.log_events(rows)
-        self._put_markers(sync_watermark(rows))
+        self.put_markers(sync_watermark(rows))
 
-    def _put_markers(self, markers: DataFrame) -> None:
+    def put_markers(self, markers: DataFrame) -> None:
+        """Move the markers of the given tables (``MARKERS``); older ones change nothing."""
         markers.write.mode("append").parquet(f"{self.root}/_sync_state")
 
     def log_errors(self, rejects: DataFrame) -> None:
@@ -274,7 +275,7 @@ class HistoryStore:
             self._log_commits([(r["table_name"], commit, seq, [r["extract_id"]], [], "changes", r["table_name"] in counted, r["current_rows"]) for r in good])
         self.log_events(self._outcomes(reports, names))
         if good:
-            self._put_markers(small_table(self.spark, [(r["table_name"], names[r["table_name"]].at, r["extract_id"]) for r in good], MARKERS))
+            self.put_markers(small_table(self.spark, [(r["table_name"], names[r["table_name"]].at, r["extract_id"]) for r in good], MARKERS))
         if any(r["skipped"] for r in good):
             self.log_errors(self._rejects(written, [names[r["table_name"]] for r in good if r["skipped"]]))
         self._merge_long(own, [r["table_name"] for r in good])

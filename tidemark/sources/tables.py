@@ -163,3 +163,10 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     quarantine step instead of being dropped or nulled by a JSON reader.
     """
     return spark.read.text(path).select(F.col("value").alias("raw"), F.input_file_name().alias("source_file"))
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One landed table as a stream, whether it is a single file or a folder of parts."""
+    # A pattern that only the table's own path matches: the source lists files and folders alike.
+    path = table_path(data_dir, name)
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{path[:-1]}[{path[-1]}]")
