@@ -318,3 +318,16 @@ def test_clashing_surrogates_are_drawn_again(spark):
     entities = spark.createDataFrame([("ip", f"9.9.9.{i}") for i in range(40)] + [("name", f"Anna K{i}") for i in range(40)], "kind string, value string")
     rows = surrogates.distinct_surrogates(entities, b"key").collect()
     assert len({(r["kind"], r["surrogate"]) for r in rows}) == 80
+
+
+def test_crowded_formats_still_get_distinct_surrogates(spark):
+    # Addresses made up for the test: twenty of them share ten possible surrogates of their length.
+    emails = [("email", f"{n}@{d}.com") for d in "ab" for n in range(10)]
+    rows = surrogates.distinct_surrogates(spark.createDataFrame(emails, "kind string, value string"), b"key").collect()
+    assert len({r["surrogate"] for r in rows}) == 20 and not {r["surrogate"] for r in rows} & {v for _, v in emails}
+    assert surrogates.in_format_of("555-0147", "phone", "12345678") == "123-45678"
+
+
+def test_places_and_institutes_are_no_people():
+    text = "From Victoria Station to Florence Italy and the Max Planck Institute."
+    assert surrogates.find_entities(text) == []

@@ -65,3 +65,11 @@ KNOWN_NAMES = {
         Георгий Глеб Григорий Даниил Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин Лев Леонид Максим Марк Матвей Михаил Никита Николай Олег Павел
         Пётр Петр Роман Руслан Семён Сергей Станислав Степан Тимофей Фёдор Федор Юрий Ярослав""".split(),
 }
+
+# Words that make a place, a body or a thing of the given name before them (Victoria Station).
+NOT_SURNAMES = frozenset(
+    "Academy Airport Avenue Award Bay Beach Bridge Castle Cathedral Church City Club College County Cup Day Falls Foundation "
+    "Garden Gardens Hall Hospital Hotel House Inc Institute Island Islands Lake Library Ltd Museum Museums Palace Park Prize River "
+    "Road School Society Square Stadium Station Street Theatre Tower University Valley "
+    "Australia Austria Belgium Brazil Canada China France Germany India Ireland Italy Japan Mexico Portugal Russia Spain Switzerland Texas".split()
+)

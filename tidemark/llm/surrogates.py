@@ -5,7 +5,8 @@ replaced by made-up ones of the same type: names keep gender and script, numbers
 country code and a valid check digit, everything keeps its length and case where that is part of
 the format. The same entity gets the same surrogate in every document and spelling, and two
 entities never share one: all surrogates are checked against each other and against the real
-entities, and a clash is drawn again. Without the key, surrogates cannot be traced back.
+entities, and a clash is drawn again, in the end with more characters, so that even a format with
+few possible values never runs out. Without the key, surrogates cannot be traced back.
 
 A person is found by a known given name (:mod:`tidemark.llm.given_names`) and the capitalised words
 after it, with initials and particles, up to the last one; in upper-case text up to the first that
@@ -22,12 +23,13 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.given_names import KNOWN_NAMES
+from tidemark.llm.given_names import KNOWN_NAMES, NOT_SURNAMES
 from tidemark.llm.storage import read_table, stored
 
 # Given names that surrogates are drawn from, by script and gender.
@@ -37,6 +39,7 @@ GIVEN_NAMES = {
     ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Софья Татьяна".split(),
     ("cyrillic", "m"): "Алексей Борис Виктор Дмитрий Иван Михаил Николай Олег Павел Сергей".split(),
 }
+ATTEMPTS_PER_LENGTH = 3
 # Syllables that surnames are made of, and the ending a woman's surname takes.
 SURNAME_PARTS = {
     "latin": ("ba bel cor dan del fer gar hol kel lan lor mar mon nor pel ran ros sel tar vin".split(), {"f": "", "m": ""}),
@@ -85,7 +88,7 @@ def find_names(text: str) -> list[tuple[int, int, str, int | None]]:
                 words.append(following["word"])
                 if m[0].isupper() and not gender_of(words[-1]):
                     break
-        if len(words) > 1:
+        if len(words) > 1 and words[-1].title() not in NOT_SURNAMES:
             person = f"{words[0]} {words[-1]}".title()
             parts = {w.title(): (person, 0 if gender_of(w) else 1) for w in words[:-1]}
             full.append((m.start(), end, person, parts | {words[-1].title(): (person, 1)}))
@@ -162,26 +165,29 @@ def check_digit(digits: str) -> str:
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The replacement of ``value``, in canonical form; each attempt draws another one."""
     draws = Draws(key, kind, value, attempt)
+    # Clashes that go on mean that the format has hardly any values left: allow it more characters.
+    longer = attempt // ATTEMPTS_PER_LENGTH
     if kind == "email":
         local, _, domain = value.partition("@")
+        local += "x" * longer
         *labels, top = domain.split(".")
         # A domain keeps one surrogate, so that colleagues stay colleagues.
         return f"{draws.like(local)}@{'.'.join(Draws(key, 'domain', part).like(part) for part in labels)}.{top}"
     if kind == "ip":
-        return ".".join(str(1 + draws.below(254)) for _ in range(4))
+        return ".".join(str(1 + draws.below(254)) for _ in range(4 + longer))
     if kind == "card":
-        number = draws.like(value)
+        number = draws.like(value + "0" * longer)
         return number[:-1] + check_digit(number[:-1]) if value[-1] == check_digit(value[:-1]) else number
     if kind == "phone":
         code, _, number = value.rpartition(" ")
-        return f"{code} {draws.like(number)}".strip()
+        return f"{code} {draws.like(number + '0' * longer)}".strip()
     if kind == "name":
         script, gender = gender_of(value.split(" ")[0])
         parts, endings = SURNAME_PARTS[script]
         names = GIVEN_NAMES[script, gender]
         surname = "".join(parts[draws.below(len(parts))] for _ in range(3 + attempt // 2))
         return f"{names[draws.below(len(names))]} {(surname + endings[gender]).title()}"
-    return draws.like(value)
+    return draws.like(value + "x" * longer)
 
 
 def in_format_of(shown: str, kind: str, new: str, part: int | None = None) -> str:
@@ -190,7 +196,7 @@ def in_format_of(shown: str, kind: str, new: str, part: int | None = None) -> st
         new = new.split(" ")[part]
     if kind in ("card", "phone"):
         digits = iter(re.sub(r"\D", "", new))
-        return re.sub(r"\d", lambda _: next(digits), shown)
+        return re.sub(r"\d", lambda _: next(digits), shown) + "".join(digits)
     return new.upper() if shown.isupper() else new
 
 
@@ -256,7 +262,10 @@ KEY_SETTING = "spark.tidemark.surrogateKey"
 
 
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal data replaced; the key comes from ``spark.tidemark.surrogateKey``."""
-    key = spark.conf.get(KEY_SETTING, "replace this key in production").encode()
+    """All documents with personal data replaced; the key comes from ``spark.tidemark.surrogateKey``.
+
+    Without that setting each run draws a key of its own, so that its surrogates match no others.
+    """
+    key = spark.conf.get(KEY_SETTING, secrets.token_hex(32)).encode()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return with_surrogates(docs, key)
