@@ -169,9 +169,12 @@ def test_decontamination_matches_every_window(spark, docs, texts):
 def test_nearest_examples_are_exact():
     pick = random.Random(2)
     names = [w for w in WORDS if len(w) > 3]
-    texts = [" ".join(pick.choices(names, k=pick.randint(1, 12))) for _ in range(400)]
+    rare = ["rare" + a + b for a in "abcdefgh" for b in "klmnopq"]
+    texts = [" ".join(pick.choices(names, k=pick.randint(1, 12)) + pick.choices(rare, k=pick.randrange(3))) for _ in range(400)]
+    names = sorted(names) + rare
     terms = toxicity.Terms(names)
     index = toxicity.NearestExamples(terms, np.linspace(1, 3, len(names)), list(range(400)), [terms.count(t) for t in texts], [i % 3 == 0 for i in range(400)])
+    assert 0 < (index.row >= 0).sum() < len(names)
     vectors = [index.vector(texts[i]) for i in index.ids]
     for text in texts[:40]:
         at, weight = index.vector(text)
@@ -205,7 +208,7 @@ def test_example_texts_stay_on_the_executors(spark, monkeypatch):
     assert collected and not any("text" in columns for columns in collected)
     texts = dict((i, text) for i, text, _ in rows)
     votes = [model.vote(*model.nearest(*model.vector(texts[i]), without=at)) for at, i in enumerate(model.ids.tolist())]
-    assert len(votes) == 80 and [c.tolist() for c in model.curve] == [c.tolist() for c in toxicity.isotonic(np.array(votes), model.toxic)]
+    assert len(votes) == 120 and [c.tolist() for c in model.curve] == [c.tolist() for c in toxicity.isotonic(np.array(votes), model.toxic)]
 
 
 def _tokenizer() -> str:

@@ -1,9 +1,12 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by exact TF-IDF cosine. Terms are words and word beginnings whose presence
-tells the labels apart (chi-square), so inflected forms count together. The labelled examples sit
-in an inverted index whose posting lists are cut into blocks with a maximum weight each: a search
-bounds every block from those maxima and opens blocks, best first, until no other can hold a
+Whole texts are compared by exact TF-IDF cosine over every word that an example holds. Words whose
+presence tells the labels apart (chi-square over the examples) weigh more, none is left out, so
+every text that shares a word with an example gets neighbours and evidence.
+
+The examples sit in an inverted index. Rare words have posting lists; words that many examples
+hold have a row of weights, of which blocks of examples keep the maximum. A search adds up the
+postings, bounds every block by its maxima, and works out blocks only as long as one can hold a
 nearer example. The neighbours vote by similarity, and an isotonic curve fitted on the examples
 turns votes into probabilities.
 
@@ -24,19 +27,16 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import read_table, stored
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1_000
-MIN_CHI_SQUARE = 30.0
-MIN_DOCUMENTS = 4
 NEIGHBOURS = 15
 BLOCK_EXAMPLES = 64
-PREFIXES = (4, 5, 6, 7, 8)
+# A word in more than this share of the examples is kept as a row instead of postings.
+COMMON = 1 / 32
 WORD = re.compile(r"[^\W\d_]+")
 SCORED = "struct<score:double,evidence:array<struct<example:bigint,similarity:double,toxic:int>>>"
 
 
-def terms_of_word(word: str) -> list[str]:
-    """The word and its beginnings (marked ``*``)."""
-    return [word, *(word[:n] + "*" for n in PREFIXES if n <= len(word))]
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall((text or "").lower())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +44,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen, toxic = Counter(), Counter()
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            terms = {t for w in set(WORD.findall((text or "").lower())) for t in terms_of_word(w)}
+            terms = set(words_of(text))
             seen.update(terms)
             if label:
                 toxic.update(terms)
@@ -55,34 +55,28 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def telling_terms(examples: DataFrame) -> list[str]:
-    """The terms whose presence depends most on the label, by chi-square over ``examples``."""
+def example_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Every word of the examples, and how much its presence depends on the label (chi-square)."""
     n, positive = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < positive < n:
-        return []
     counts = examples.select("text", "toxic").mapInArrow(_count_terms, "term string, toxic long, documents long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("documents").alias("m")).where(F.col("m") >= MIN_DOCUMENTS)
-    a, m = F.col("a").cast("double"), F.col("m").cast("double")
-    chi = n * F.pow(a * n - m * positive, 2) / (m * (n - m) * positive * (n - positive))
-    scored = counts.where(F.col("m") < n).withColumn("chi", chi).where(F.col("chi") >= MIN_CHI_SQUARE)
-    return [r["term"] for r in scored.orderBy(F.desc("chi"), "term").limit(MAX_TERMS).collect()]
+    table = counts.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("documents").alias("m")).orderBy("term").toArrow()
+    a, m = (table.column(c).to_numpy().astype(float) for c in ("a", "m"))
+    spread = m * (n - m) * positive * (n - positive)
+    return table.column("term").to_pylist(), n * (a * n - m * positive) ** 2 / np.where(spread, spread, np.inf)
 
 
 class Terms:
-    """Turns texts into counts of the chosen terms."""
+    """Turns texts into counts of the known words."""
 
     def __init__(self, names: list[str]):
         self.names = names
         self.index = {t: i for i, t in enumerate(names)}
-        self.starts = {t[: PREFIXES[0]] for t in names}
 
-    def count(self, text: str | None) -> dict[int, int]:
-        counts: Counter = Counter()
-        for word in WORD.findall((text or "").lower()):
-            # Every term that a word can match shares its first letters.
-            if word[: PREFIXES[0]] in self.starts:
-                counts.update(self.index[t] for t in terms_of_word(word) if t in self.index)
-        return counts
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The known words of a text, as ascending numbers, and how often each occurs."""
+        known = self.index.get
+        found = [i for i in map(known, words_of(text)) if i is not None]
+        return np.unique(np.array(found, np.int64), return_counts=True)
 
 
 class NearestExamples:
@@ -91,57 +85,67 @@ class NearestExamples:
     Until ``curve`` is fitted, scores are the plain votes.
     """
 
-    def __init__(self, terms: Terms, idf: np.ndarray, ids: list[int], counts: list[dict[int, int]], toxic: list[int]):
+    def __init__(self, terms: Terms, idf: np.ndarray, ids: list[int], counts: list[tuple[np.ndarray, np.ndarray]], toxic: list[int]):
         self.terms, self.idf = terms, idf
-        vectors = [self.weighted(c) for c in counts]
+        vectors = [self.weighted(*c) for c in counts]
         order = [i for i, (at, _) in enumerate(vectors) if len(at)]
         # Examples alike in their leading term share blocks, which keeps the block maxima telling.
         order.sort(key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), ids[i]))
         self.ids, self.toxic = np.array([ids[i] for i in order], np.int64), np.array([toxic[i] for i in order], np.int64)
-        self.blocks = -(-len(order) // BLOCK_EXAMPLES)
         rows = [vectors[i] for i in order]
-        example = np.repeat(np.arange(len(rows)), [len(at) for at, _ in rows])
+        sizes = [len(at) for at, _ in rows]
+        example = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
         term = np.concatenate([at for at, _ in rows]) if rows else np.empty(0, np.int64)
-        weight = np.concatenate([w for _, w in rows]) if rows else np.empty(0)
-        by_term = np.lexsort((example, term))
-        self.example, self.weight, term = example[by_term], weight[by_term], term[by_term]
-        slot = term * self.blocks + self.example // BLOCK_EXAMPLES
-        n = len(terms.names)
-        self.start = np.searchsorted(slot, np.arange(n * self.blocks + 1))
-        self.most = np.zeros(n * self.blocks)
-        np.maximum.at(self.most, slot, self.weight)
-        self.most = self.most.reshape(n, self.blocks)
+        weight = np.concatenate([w for _, w in rows]).astype(np.float32) if rows else np.empty(0, np.float32)
+
+        held = np.bincount(term, minlength=len(terms.names))
+        common = np.flatnonzero(held > COMMON * len(rows))
+        self.row = np.full(len(terms.names), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.blocks = -(-len(order) // BLOCK_EXAMPLES)
+        self.common = np.zeros((len(common), self.blocks * BLOCK_EXAMPLES), np.float32)
+        often = self.row[term] >= 0
+        self.common[self.row[term[often]], example[often]] = weight[often]
+        self.most = self.common.reshape(len(common), self.blocks, BLOCK_EXAMPLES).max(2) if self.blocks else np.zeros((len(common), 0), np.float32)
+        term, self.example, self.weight = term[~often], example[~often], weight[~often]
+        by_term = np.argsort(term, kind="stable")
+        self.example, self.weight = self.example[by_term], self.weight[by_term]
+        self.start = np.searchsorted(term[by_term], np.arange(len(terms.names) + 1))
+
         empty = [toxic[i] for i, (at, _) in enumerate(vectors) if not len(at)]
         self.no_terms = (sum(empty) + 1) / (len(empty) + 2) if len(toxic) else 0.0
         self.base = (sum(toxic) + 1) / (len(toxic) + 2) if len(toxic) else 0.0
         self.curve = isotonic(np.empty(0), self.toxic[:0])
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        return self.weighted(self.terms.count(text))
+        return self.weighted(*self.terms.count(text))
 
-    def weighted(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        at = np.array(sorted(counts), np.int64)
-        weight = np.array([1 + np.log(counts[i]) for i in at.tolist()]) * self.idf[at]
+    def weighted(self, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weight = (1 + np.log(counts)) * self.idf[at]
         return at, weight / (np.sqrt((weight**2).sum()) or 1)
 
     def nearest(self, at: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples and their cosines, exactly; ties go to the first in the index."""
-        bound = weight @ self.most[at] if self.blocks else np.empty(0)
+        if not self.blocks or not len(at):
+            return np.empty(0, np.int64), np.empty(0)
+        often = self.row[at] >= 0
+        rows, own = self.row[at[often]], weight[often].astype(np.float32)
+        rare, first = at[~often], self.start[at[~often]]
+        sizes = self.start[rare + 1] - first
+        postings = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        sums = np.bincount(self.example[postings], self.weight[postings] * np.repeat(weight[~often], sizes), self.common.shape[1]).reshape(self.blocks, -1)
+        # No example of a block is nearer than its best postings with the block's best common words.
+        bound = sums.max(1) + own @ self.most[rows] + 1e-5
         best = np.argsort(-bound, kind="stable")
-        best = best[bound[best] > 0]
-        found, scores = np.empty(0, np.int64), np.empty(0)
-        step = 4
-        while len(best) and (len(found) < k or bound[best[0]] >= scores[-1] - 1e-12):
-            now, best = best[:step], best[step:]
+        found, scores, step = np.empty(0, np.int64), np.empty(0), 8
+        while len(best) and (len(found) < k or bound[best[0]] >= scores[-1]):
+            now, best = np.sort(best[:step]), best[step:]
             step *= 2
-            slots = (at[:, None] * self.blocks + now).ravel()
-            sizes = self.start[slots + 1] - self.start[slots]
-            rows = np.repeat(self.start[slots] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            examples, inverse = np.unique(self.example[rows], return_inverse=True)
-            sums = np.bincount(inverse, self.weight[rows] * np.repeat(np.repeat(weight, len(now)), sizes), len(examples))
-            keep = examples != without
-            found, scores = np.r_[found, examples[keep]], np.r_[scores, sums[keep]]
-            top = np.lexsort((found, -np.round(scores, 12)))[:k]
+            inner = (now[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).ravel()
+            exact = sums[now].ravel() + own @ self.common[rows[:, None], inner]
+            keep = (exact > 0) & (inner != without)
+            found, scores = np.r_[found, inner[keep]], np.r_[scores, exact[keep]]
+            top = np.lexsort((found, -np.round(scores, 6)))[:k]
             found, scores = found[top], scores[top]
         return found, scores
 
@@ -149,12 +153,6 @@ class NearestExamples:
         """Share of toxic examples among the neighbours, weighted by similarity; one vote for the base rate."""
         return float((scores @ self.toxic[found] + 0.1 * self.base) / (scores.sum() + 0.1))
 
-    def vote_of_others(self, i: int) -> float:
-        """The vote on the ``i``-th example in the index, itself left out."""
-        rows = np.flatnonzero(self.example == i)
-        at = (np.searchsorted(self.start, rows, side="right") - 1) // self.blocks
-        return self.vote(*self.nearest(at, self.weight[rows], without=i))
-
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         at, weight = self.vector(text)
         found, scores = self.nearest(at, weight)
@@ -181,47 +179,53 @@ def isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndar
 def fit(docs: DataFrame, examples: DataFrame, text: str = "text") -> NearestExamples:
     """Index ``examples`` (id, text, toxic: at most ``MAX_EXAMPLES`` rows) with term weights from ``docs``."""
     examples = stored(examples.select("id", "text", F.col("toxic").cast("int").alias("toxic")), "toxicity_examples")
-    terms = Terms(telling_terms(examples))
+    names, chi = example_terms(examples)
+    terms = Terms(names)
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(shared.value.names) + 1, np.int64)
         for batch in batches:
-            seen: Counter = Counter()
             for value in batch.column(0):
-                seen.update(terms.count(value.as_py()).keys())
-            seen[-1] = batch.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int32()), pa.array(list(seen.values()), pa.int64())], ["term", "documents"])
-
-    frequency = np.zeros(len(terms.names) + 1)
-    for term, count in docs.select(text).mapInArrow(present, "term int, documents long").groupBy("term").agg(F.sum("documents")).collect():
-        frequency[term] = count
+                seen[shared.value.count(value.as_py())[0]] += 1
+            seen[-1] += batch.num_rows
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(seen[at], pa.int64())], ["term", "documents"])
+
+    frequency = np.zeros(len(names) + 1)
+    found = docs.select(text).mapInArrow(present, "term int, documents long").groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
+    frequency[found.column("term").to_numpy()] = found.column("documents").to_numpy()
     idf = 1 + np.log((frequency[-1] + 1) / (frequency[:-1] + 1))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list(terms.count(value.as_py()).items()) for value in batch.column(2)]
-            columns = [pa.array([[pair[i] for pair in pairs] for pairs in found], pa.list_(pa.int32())) for i in (0, 1)]
+            found = [shared.value.count(value.as_py()) for value in batch.column(2)]
+            columns = [pa.array([pair[i] for pair in found], pa.list_(pa.int32())) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), batch.column(1), *columns], ["id", "toxic", "terms", "counts"])
 
-    # Texts can be of any length, so only their counts of the chosen terms come to the driver.
-    counts = examples.select("id", "toxic", "text").mapInArrow(counted, "id long, toxic int, terms array<int>, counts array<int>")
-    rows = sorted(counts.collect(), key=lambda r: r["id"])
-    model = NearestExamples(terms, idf, [r["id"] for r in rows], [dict(zip(r["terms"], r["counts"])) for r in rows], [r["toxic"] for r in rows])
-    model.curve = isotonic(votes_of_others(docs.sparkSession, model), model.toxic)
+    # Texts can be of any length, so only their counts of words come to the driver.
+    rows = examples.select("id", "toxic", "text").mapInArrow(counted, "id long, toxic int, terms array<int>, counts array<int>").toArrow().sort_by("id")
+    counts = [tuple(np.asarray(rows.column(c)[i].values, np.int64) for c in ("terms", "counts")) for i in range(len(rows))]
+    model = NearestExamples(terms, idf * (1 + np.sqrt(chi)), rows.column("id").to_pylist(), counts, rows.column("toxic").to_pylist())
+    model.curve = isotonic(votes_of_others(examples, model), model.toxic)
     return model
 
 
-def votes_of_others(spark: SparkSession, model: NearestExamples) -> np.ndarray:
+def votes_of_others(examples: DataFrame, model: NearestExamples) -> np.ndarray:
     """The vote on each example in the index by the other examples."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = examples.sparkSession.sparkContext.broadcast(model)
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        place = {example: i for i, example in enumerate(model.ids.tolist())}
         for batch in batches:
-            votes = [shared.value.vote_of_others(i) for i in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(votes, pa.float64())], ["example", "vote"])
+            rows = [(place[i], text) for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if i in place]
+            votes = [model.vote(*model.nearest(*model.vector(text), without=at)) for at, text in rows]
+            yield pa.RecordBatch.from_arrays([pa.array([at for at, _ in rows], pa.int64()), pa.array(votes, pa.float64())], ["example", "vote"])
 
     votes = np.empty(len(model.ids))
-    for example, vote in spark.range(len(votes)).mapInArrow(voted, "example long, vote double").collect():
-        votes[example] = vote
+    found = examples.select(F.col("id").cast("long"), "text").mapInArrow(voted, "example long, vote double").toArrow()
+    votes[found.column("example").to_numpy()] = found.column("vote").to_numpy()
     return votes
 
 
