@@ -30,7 +30,7 @@ MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 BLOCK_EXAMPLES = 64
 # A word in more than this share of the examples is kept as a row instead of postings.
-COMMON = 1 / 32
+COMMON = 1 / 16
 WORD = re.compile(r"[^\W\d_]+")
 SCORED = "struct<score:double,evidence:array<struct<example:bigint,similarity:double,toxic:int>>>"
 
@@ -72,6 +72,9 @@ class Terms:
         self.names = names
         self.index = {t: i for i, t in enumerate(names)}
 
+    def __reduce__(self):
+        return Terms, (self.names,)
+
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The known words of a text, as ascending numbers, and how often each occurs."""
         known = self.index.get
@@ -92,30 +95,45 @@ class NearestExamples:
         # Examples alike in their leading term share blocks, which keeps the block maxima telling.
         order.sort(key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), ids[i]))
         self.ids, self.toxic = np.array([ids[i] for i in order], np.int64), np.array([toxic[i] for i in order], np.int64)
-        rows = [vectors[i] for i in order]
-        sizes = [len(at) for at, _ in rows]
-        example = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
-        term = np.concatenate([at for at, _ in rows]) if rows else np.empty(0, np.int64)
-        weight = np.concatenate([w for _, w in rows]).astype(np.float32) if rows else np.empty(0, np.float32)
-
-        held = np.bincount(term, minlength=len(terms.names))
-        common = np.flatnonzero(held > COMMON * len(rows))
-        self.row = np.full(len(terms.names), -1, np.int32)
-        self.row[common] = np.arange(len(common))
-        self.blocks = -(-len(order) // BLOCK_EXAMPLES)
-        self.common = np.zeros((len(common), self.blocks * BLOCK_EXAMPLES), np.float32)
-        often = self.row[term] >= 0
-        self.common[self.row[term[often]], example[often]] = weight[often]
-        self.most = self.common.reshape(len(common), self.blocks, BLOCK_EXAMPLES).max(2) if self.blocks else np.zeros((len(common), 0), np.float32)
-        term, self.example, self.weight = term[~often], example[~often], weight[~often]
+        # Postings by term: the example, and how often it holds the term.
+        term = np.concatenate([counts[i][0] for i in order]) if order else np.empty(0, np.int64)
         by_term = np.argsort(term, kind="stable")
-        self.example, self.weight = self.example[by_term], self.weight[by_term]
-        self.start = np.searchsorted(term[by_term], np.arange(len(terms.names) + 1))
-
+        narrow = np.uint16 if len(order) <= 1 << 16 else np.uint32
+        self.example = np.repeat(np.arange(len(order), dtype=narrow), [len(counts[i][0]) for i in order])[by_term]
+        self.count = (np.concatenate([np.minimum(counts[i][1], (1 << 32) - 1) for i in order]) if order else np.empty(0, np.int64)).astype(np.uint32)[by_term]
+        if self.count.max(initial=0) < 1 << 16:
+            self.count = self.count.astype(np.uint16)
+        self.start = np.searchsorted(term[by_term], np.arange(len(terms.names) + 1)).astype(np.int32)
         empty = [toxic[i] for i, (at, _) in enumerate(vectors) if not len(at)]
         self.no_terms = (sum(empty) + 1) / (len(empty) + 2) if len(toxic) else 0.0
         self.base = (sum(toxic) + 1) / (len(toxic) + 2) if len(toxic) else 0.0
         self.curve = isotonic(np.empty(0), self.toxic[:0])
+        self._open()
+
+    def _open(self) -> None:
+        """Work out the weights of all postings, the rows of common words and their block maxima."""
+        n = len(self.ids)
+        held = np.diff(self.start)
+        weight = (1 + np.log(self.count)) * np.repeat(self.idf, held)
+        length = np.sqrt(np.bincount(self.example, weight**2, n))
+        self.weight = (weight / np.where(length, length, 1)[self.example]).astype(np.float32)
+        self.blocks = -(-n // BLOCK_EXAMPLES)
+        often = np.flatnonzero(held > COMMON * n)
+        self.row = np.full(len(held), -1, np.int32)
+        self.row[often] = np.arange(len(often))
+        self.common = np.zeros((len(often), self.blocks * BLOCK_EXAMPLES), np.float32)
+        for row, term in enumerate(often):
+            own = slice(self.start[term], self.start[term + 1])
+            self.common[row, self.example[own]] = self.weight[own]
+        self.most = self.common.reshape(len(often), self.blocks, BLOCK_EXAMPLES).max(2, initial=0)
+
+    def __getstate__(self) -> dict:
+        # What can be worked out again does not travel to the executors.
+        return {k: v for k, v in self.__dict__.items() if k not in ("weight", "row", "common", "most", "blocks")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._open()
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         return self.weighted(*self.terms.count(text))
@@ -130,8 +148,8 @@ class NearestExamples:
             return np.empty(0, np.int64), np.empty(0)
         often = self.row[at] >= 0
         rows, own = self.row[at[often]], weight[often].astype(np.float32)
-        rare, first = at[~often], self.start[at[~often]]
-        sizes = self.start[rare + 1] - first
+        first = self.start[at[~often]].astype(np.int64)
+        sizes = self.start[at[~often] + 1] - first
         postings = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         sums = np.bincount(self.example[postings], self.weight[postings] * np.repeat(weight[~often], sizes), self.common.shape[1]).reshape(self.blocks, -1)
         # No example of a block is nearer than its best postings with the block's best common words.
