@@ -176,11 +176,14 @@ def test_nearest_examples_are_exact():
     index = toxicity.NearestExamples(terms, np.linspace(1, 3, len(names)), list(range(400)), [terms.count(t) for t in texts], [i % 3 == 0 for i in range(400)])
     assert 0 < (index.row >= 0).sum() < len(names)
     vectors = [index.vector(texts[i]) for i in index.ids]
-    for text in texts[:40]:
+    together = index.nearest([index.vector(t) for t in texts[:40]])
+    alone = [index.nearest([index.vector(t)])[0] for t in texts[:40]]
+    for text, (_, near), (_, by_blocks) in zip(texts, together, alone):
+        assert near == pytest.approx(by_blocks, abs=1e-5)
         at, weight = index.vector(text)
         own = dict(zip(at.tolist(), weight.tolist()))
         exact = sorted((sum(own.get(t, 0) * w for t, w in zip(a.tolist(), v.tolist())) for a, v in vectors), reverse=True)
-        assert index.nearest(at, weight)[1] == pytest.approx(exact[: toxicity.NEIGHBOURS])
+        assert near == pytest.approx([s for s in exact if s > 0][: toxicity.NEIGHBOURS], abs=1e-5)
 
 
 def test_toxicity_learns_inflected_words(spark, docs):
@@ -193,7 +196,7 @@ def test_toxicity_learns_inflected_words(spark, docs):
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(table, toxicity.labelled_examples(table, table.where("doc_id < 200")))
-    right = sum((model.score(text)[0] >= 0.5) == bool(toxic) for i, text, toxic in rows if i >= 200)
+    right = sum((model.scores([text])[0][0] >= 0.5) == bool(toxic) for i, text, toxic in rows if i >= 200)
     assert right == 100
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
     assert toxicity.without_toxic(docs, labels).count() == docs.count()
@@ -207,8 +210,10 @@ def test_example_texts_stay_on_the_executors(spark, monkeypatch):
     model = toxicity.fit(table, toxicity.labelled_examples(table, table))
     assert collected and not any("text" in columns for columns in collected)
     texts = dict((i, text) for i, text, _ in rows)
-    votes = [model.vote(*model.nearest(*model.vector(texts[i]), without=at)) for at, i in enumerate(model.ids.tolist())]
-    assert len(votes) == 120 and [c.tolist() for c in model.curve] == [c.tolist() for c in toxicity.isotonic(np.array(votes), model.toxic)]
+    votes = [model.vote(*model.nearest([model.vector(texts[i])], without=[at])[0]) for at, i in enumerate(model.ids.tolist())]
+    assert len(votes) == 120
+    for fitted, expected in zip(model.curve, toxicity.isotonic(np.array(votes), model.toxic)):
+        assert fitted == pytest.approx(expected, abs=1e-4)
 
 
 def _tokenizer() -> str:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from tidemark.llm.storage import read_table, stored
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 BLOCK_EXAMPLES = 64
+TEXTS_AT_ONCE = 64
 # A word in more than this share of the examples is kept as a row instead of postings.
 COMMON = 1 / 16
 WORD = re.compile(r"[^\W\d_]+")
@@ -77,10 +78,13 @@ class Terms:
 
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The known words of a text, as ascending numbers, and how often each occurs."""
-        known = self.index.get
-        found = [i for i in map(known, words_of(text)) if i is not None]
+        found = [i for i in map(self.index.get, words_of(text)) if i is not None]
         return np.unique(np.array(found, np.int64), return_counts=True)
 
+    def held(self, text: str | None) -> list[int]:
+        """The known words of a text, in any order."""
+        return [self.index[w] for w in set(words_of(text)) if w in self.index]
+
 
 class NearestExamples:
     """Block-max inverted index over the TF-IDF vectors of labelled examples, given as counts of ``terms``.
@@ -116,7 +120,8 @@ class NearestExamples:
         held = np.diff(self.start)
         weight = (1 + np.log(self.count)) * np.repeat(self.idf, held)
         length = np.sqrt(np.bincount(self.example, weight**2, n))
-        self.weight = (weight / np.where(length, length, 1)[self.example]).astype(np.float32)
+        self.weight = weight / np.where(length, length, 1)[self.example]
+        self.holder = self.example.astype(np.int64)
         self.blocks = -(-n // BLOCK_EXAMPLES)
         often = np.flatnonzero(held > COMMON * n)
         self.row = np.full(len(held), -1, np.int32)
@@ -129,7 +134,7 @@ class NearestExamples:
 
     def __getstate__(self) -> dict:
         # What can be worked out again does not travel to the executors.
-        return {k: v for k, v in self.__dict__.items() if k not in ("weight", "row", "common", "most", "blocks")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("weight", "holder", "row", "common", "most", "blocks")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -142,42 +147,69 @@ class NearestExamples:
         weight = (1 + np.log(counts)) * self.idf[at]
         return at, weight / (np.sqrt((weight**2).sum()) or 1)
 
-    def nearest(self, at: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest examples and their cosines, exactly; ties go to the first in the index."""
-        if not self.blocks or not len(at):
-            return np.empty(0, np.int64), np.empty(0)
-        often = self.row[at] >= 0
-        rows, own = self.row[at[often]], weight[often].astype(np.float32)
-        first = self.start[at[~often]].astype(np.int64)
-        sizes = self.start[at[~often] + 1] - first
-        postings = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        sums = np.bincount(self.example[postings], self.weight[postings] * np.repeat(weight[~often], sizes), self.common.shape[1]).reshape(self.blocks, -1)
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS, without: Sequence[int] = ()) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the ``k`` nearest examples and their cosines, exactly; ties go to the first in the index.
+
+        ``without`` names an example that each vector must not find (-1: none). Vectors are searched
+        together, because their common words then take one matrix product.
+        """
+        if not self.blocks or not vectors:
+            return [(np.empty(0, np.int64), np.empty(0))] * len(vectors)
+        n = len(vectors)
+        common = np.zeros((n, len(self.common)), np.float32)
+        sums = np.empty((n, self.blocks, BLOCK_EXAMPLES), np.float32)
+        for i, (at, weight) in enumerate(vectors):
+            row = self.row[at]
+            common[i, row[row >= 0]] = weight[row >= 0]
+            rare, own = at[row < 0], weight[row < 0]
+            parts = [slice(self.start[t], self.start[t + 1]) for t in rare.tolist()]
+            sizes = [p.stop - p.start for p in parts]
+            examples = np.concatenate([self.holder[p] for p in parts] or [self.holder[:0]])
+            products = np.concatenate([self.weight[p] for p in parts] or [self.weight[:0]]) * np.repeat(own, sizes)
+            sums[i] = np.bincount(examples, products, self.common.shape[1]).reshape(self.blocks, -1)
         # No example of a block is nearer than its best postings with the block's best common words.
-        bound = sums.max(1) + own @ self.most[rows] + 1e-5
-        best = np.argsort(-bound, kind="stable")
-        found, scores, step = np.empty(0, np.int64), np.empty(0), 8
-        while len(best) and (len(found) < k or bound[best[0]] >= scores[-1]):
-            now, best = np.sort(best[:step]), best[step:]
-            step *= 2
-            inner = (now[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).ravel()
-            exact = sums[now].ravel() + own @ self.common[rows[:, None], inner]
-            keep = (exact > 0) & (inner != without)
-            found, scores = np.r_[found, inner[keep]], np.r_[scores, exact[keep]]
-            top = np.lexsort((found, -np.round(scores, 6)))[:k]
-            found, scores = found[top], scores[top]
-        return found, scores
+        bound = sums.max(2) + common @ self.most
+        opened = np.unique(np.argpartition(-bound, min(2, self.blocks - 1), axis=1)[:, :2])
+        exact = None
+        if 2 * len(opened) <= self.blocks:
+            tried = self._exact(common, sums, opened)
+            kth = np.partition(tried, -k, axis=1)[:, -k] if tried.shape[1] > k else np.zeros(n)
+            # Only blocks that can hold a nearer example than the best found so far are worked out.
+            opened = np.flatnonzero((bound >= kth[:, None] - 1e-5).any(axis=0))
+            exact = None if 2 * len(opened) > self.blocks else self._exact(common, sums, opened)
+        if exact is None:
+            # Copying the weights of so many blocks would take longer than working out all.
+            opened = np.arange(self.blocks)
+            exact = common @ self.common + sums.reshape(n, -1)
+        places = (opened[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).ravel()
+        out = []
+        for i in range(n):
+            scores = exact[i]
+            if len(without) and without[i] >= 0:
+                scores = np.where(places == without[i], 0, scores)
+            least = np.partition(scores, -k)[-k] if len(scores) > k else 0
+            near = np.flatnonzero((scores >= least - 1e-6) & (scores > 1e-6))
+            near = near[np.lexsort((places[near], -np.round(scores[near].astype(float), 5)))[:k]]
+            out.append((places[near], scores[near].astype(float)))
+        return out
+
+    def _exact(self, common: np.ndarray, sums: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Cosines of all vectors with the examples of ``blocks``."""
+        rows = self.common.reshape(-1, self.blocks, BLOCK_EXAMPLES)[:, blocks].reshape(len(self.common), -1)
+        return common @ rows + sums[:, blocks].reshape(len(common), -1)
 
     def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic examples among the neighbours, weighted by similarity; one vote for the base rate."""
         return float((scores @ self.toxic[found] + 0.1 * self.base) / (scores.sum() + 0.1))
 
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        at, weight = self.vector(text)
-        found, scores = self.nearest(at, weight)
-        if not len(found):
-            return self.no_terms, []
-        evidence = [{"example": int(self.ids[i]), "similarity": float(s), "toxic": int(self.toxic[i])} for i, s in zip(found[:3], scores)]
-        return float(np.interp(self.vote(found, scores), *self.curve)), evidence
+    def scores(self, texts: Sequence[str | None]) -> list[tuple[float, list[dict]]]:
+        """Score and evidence of each text."""
+        out = []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            for found, near in self.nearest([self.vector(t) for t in texts[start : start + TEXTS_AT_ONCE]]):
+                evidence = [{"example": int(self.ids[i]), "similarity": float(s), "toxic": int(self.toxic[i])} for i, s in zip(found[:3], near)]
+                out.append((float(np.interp(self.vote(found, near), *self.curve)) if len(found) else self.no_terms, evidence))
+        return out
 
 
 def isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +237,7 @@ def fit(docs: DataFrame, examples: DataFrame, text: str = "text") -> NearestExam
         seen = np.zeros(len(shared.value.names) + 1, np.int64)
         for batch in batches:
             for value in batch.column(0):
-                seen[shared.value.count(value.as_py())[0]] += 1
+                seen[shared.value.held(value.as_py())] += 1
             seen[-1] += batch.num_rows
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(seen[at], pa.int64())], ["term", "documents"])
@@ -237,8 +269,10 @@ def votes_of_others(examples: DataFrame, model: NearestExamples) -> np.ndarray:
         model = shared.value
         place = {example: i for i, example in enumerate(model.ids.tolist())}
         for batch in batches:
-            rows = [(place[i], text) for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if i in place]
-            votes = [model.vote(*model.nearest(*model.vector(text), without=at)) for at, text in rows]
+            rows, votes = [(place[i], text) for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if i in place], []
+            for start in range(0, len(rows), TEXTS_AT_ONCE):
+                some = rows[start : start + TEXTS_AT_ONCE]
+                votes += [model.vote(*near) for near in model.nearest([model.vector(text) for _, text in some], without=[at for at, _ in some])]
             yield pa.RecordBatch.from_arrays([pa.array([at for at, _ in rows], pa.int64()), pa.array(votes, pa.float64())], ["example", "vote"])
 
     votes = np.empty(len(model.ids))
@@ -263,7 +297,7 @@ def toxicity(model: NearestExamples, docs: DataFrame, text: str = "text") -> Col
 
     @F.arrow_udf(SCORED)
     def scored(texts: pa.Array) -> pa.Array:
-        found = [shared.value.score(t.as_py()) for t in texts]
+        found = shared.value.scores(texts.to_pylist())
         evidence = pa.list_(pa.struct([("example", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], evidence)], ["score", "evidence"])
 
