@@ -210,9 +210,11 @@ class HistoryStore:
         """
         seq = max((r["seq"] for r in self.commits()), default=0) + 1
         commit = self._name(seq, label)
-        if history is not None:
+        filled = history is not None
+        if filled:
             self._write(commit, self._rewritten(table, history))
-        self._log_commits([(table, commit, seq, [], [], "rewrite", history is not None, current_rows)])
+            filled = not self.spark.read.schema(CHANGES).parquet(f"{self.root}/changes/commit={commit}").isEmpty()
+        self._log_commits([(table, commit, seq, [], [], "rewrite", filled, current_rows)])
 
     def _rewritten(self, table: str, history: DataFrame) -> DataFrame:
         return history.select(*HISTORY_COLUMNS).drop("_is_current").withColumns(
