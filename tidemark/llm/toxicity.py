@@ -94,28 +94,29 @@ class NearestExamples:
 
     def __init__(self, terms: Terms, idf: np.ndarray, ids: list[int], counts: list[tuple[np.ndarray, np.ndarray]], toxic: list[int]):
         self.terms, self.idf = terms, idf
-        vectors = [self.weighted(*c) for c in counts]
-        order = [i for i, (at, _) in enumerate(vectors) if len(at)]
+        lead = [int(at[np.argmax((1 + np.log(n)) * idf[at])]) if len(at) else -1 for at, n in counts]
         # Examples alike in their leading term share blocks, which keeps the block maxima telling.
-        order.sort(key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), ids[i]))
+        order = sorted((i for i, term in enumerate(lead) if term >= 0), key=lambda i: (lead[i], ids[i]))
         self.ids, self.toxic = np.array([ids[i] for i in order], np.int64), np.array([toxic[i] for i in order], np.int64)
         # Postings by term: the example, and how often it holds the term.
         term = np.concatenate([counts[i][0] for i in order]) if order else np.empty(0, np.int64)
         by_term = np.argsort(term, kind="stable")
         narrow = np.uint16 if len(order) <= 1 << 16 else np.uint32
         self.example = np.repeat(np.arange(len(order), dtype=narrow), [len(counts[i][0]) for i in order])[by_term]
-        self.count = (np.concatenate([np.minimum(counts[i][1], (1 << 32) - 1) for i in order]) if order else np.empty(0, np.int64)).astype(np.uint32)[by_term]
+        self.count = (np.concatenate([counts[i][1] for i in order]) if order else np.empty(0, np.int64)).astype(np.uint32)[by_term]
         if self.count.max(initial=0) < 1 << 16:
             self.count = self.count.astype(np.uint16)
         self.start = np.searchsorted(term[by_term], np.arange(len(terms.names) + 1)).astype(np.int32)
-        empty = [toxic[i] for i, (at, _) in enumerate(vectors) if not len(at)]
+        empty = [toxic[i] for i, term in enumerate(lead) if term < 0]
         self.no_terms = (sum(empty) + 1) / (len(empty) + 2) if len(toxic) else 0.0
         self.base = (sum(toxic) + 1) / (len(toxic) + 2) if len(toxic) else 0.0
         self.curve = isotonic(np.empty(0), self.toxic[:0])
-        self._open()
 
     def _open(self) -> None:
-        """Work out the weights of all postings, the rows of common words and their block maxima."""
+        """Work out the weights of all postings, the rows of common words and their block maxima.
+
+        This happens where the first search does, so neither the driver nor the network carries them.
+        """
         n = len(self.ids)
         held = np.diff(self.start)
         weight = (1 + np.log(self.count)) * np.repeat(self.idf, held)
@@ -132,14 +133,6 @@ class NearestExamples:
             self.common[row, self.example[own]] = self.weight[own]
         self.most = self.common.reshape(len(often), self.blocks, BLOCK_EXAMPLES).max(2, initial=0)
 
-    def __getstate__(self) -> dict:
-        # What can be worked out again does not travel to the executors.
-        return {k: v for k, v in self.__dict__.items() if k not in ("weight", "holder", "row", "common", "most", "blocks")}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self._open()
-
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         return self.weighted(*self.terms.count(text))
 
@@ -153,6 +146,8 @@ class NearestExamples:
         ``without`` names an example that each vector must not find (-1: none). Vectors are searched
         together, because their common words then take one matrix product.
         """
+        if not hasattr(self, "weight"):
+            self._open()
         if not self.blocks or not vectors:
             return [(np.empty(0, np.int64), np.empty(0))] * len(vectors)
         n = len(vectors)
@@ -255,7 +250,7 @@ def fit(docs: DataFrame, examples: DataFrame, text: str = "text") -> NearestExam
 
     # Texts can be of any length, so only their counts of words come to the driver.
     rows = examples.select("id", "toxic", "text").mapInArrow(counted, "id long, toxic int, terms array<int>, counts array<int>").toArrow().sort_by("id")
-    counts = [tuple(np.asarray(rows.column(c)[i].values, np.int64) for c in ("terms", "counts")) for i in range(len(rows))]
+    counts = [tuple(rows.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("terms", "counts")) for i in range(len(rows))]
     model = NearestExamples(terms, idf * (1 + np.sqrt(chi)), rows.column("id").to_pylist(), counts, rows.column("toxic").to_pylist())
     model.curve = isotonic(votes_of_others(examples, model), model.toxic)
     return model
