@@ -119,10 +119,13 @@ class NearestExamples:
         """
         n = len(self.ids)
         held = np.diff(self.start)
-        weight = (1 + np.log(self.count)) * np.repeat(self.idf, held)
-        length = np.sqrt(np.bincount(self.example, weight**2, n))
-        self.weight = weight / np.where(length, length, 1)[self.example]
-        self.holder = self.example.astype(np.int64)
+        # Step by step in place and in single precision: there are millions of postings in every worker.
+        weight = np.log(self.count, dtype=np.float32)
+        weight += 1
+        weight *= np.repeat(self.idf.astype(np.float32), held)
+        length = np.sqrt(np.bincount(self.example, weight**2, n)).astype(np.float32)
+        weight /= np.where(length, length, np.float32(1))[self.example]
+        self.weight = weight
         self.blocks = -(-n // BLOCK_EXAMPLES)
         often = np.flatnonzero(held > COMMON * n)
         self.row = np.full(len(held), -1, np.int32)
@@ -159,8 +162,8 @@ class NearestExamples:
             rare, own = at[row < 0], weight[row < 0]
             parts = [slice(self.start[t], self.start[t + 1]) for t in rare.tolist()]
             sizes = [p.stop - p.start for p in parts]
-            examples = np.concatenate([self.holder[p] for p in parts] or [self.holder[:0]])
-            products = np.concatenate([self.weight[p] for p in parts] or [self.weight[:0]]) * np.repeat(own, sizes)
+            examples = np.concatenate([self.example[p] for p in parts] or [self.example[:0]])
+            products = np.concatenate([self.weight[p] for p in parts] or [self.weight[:0]]) * np.repeat(own.astype(np.float32), sizes)
             sums[i] = np.bincount(examples, products, self.common.shape[1]).reshape(self.blocks, -1)
         # No example of a block is nearer than its best postings with the block's best common words.
         bound = sums.max(2) + common @ self.most
