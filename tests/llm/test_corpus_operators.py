@@ -173,7 +173,10 @@ def test_nearest_examples_are_exact():
     texts = [" ".join(pick.choices(names, k=pick.randint(1, 12)) + pick.choices(rare, k=pick.randrange(3))) for _ in range(400)]
     names = sorted(names) + rare
     terms = toxicity.Terms(names)
-    index = toxicity.NearestExamples(terms, np.linspace(1, 3, len(names)), list(range(400)), [terms.count(t) for t in texts], [i % 3 == 0 for i in range(400)])
+    postings = sorted((t, i, n) for i, text in enumerate(texts) for t, n in zip(*map(np.ndarray.tolist, terms.count(text))))
+    term, example, count = np.array(postings).T
+    start = np.searchsorted(term, np.arange(len(names) + 1))
+    index = toxicity.NearestExamples(terms, np.linspace(1, 3, len(names)), np.arange(400), np.arange(400) % 3 == 0, start, example, count, np.empty(0))
     vectors = [index.vector(texts[i]) for i in index.ids]
     together = index.nearest([index.vector(t) for t in texts[:40]])
     alone = [index.nearest([index.vector(t)])[0] for t in texts[:40]]
@@ -196,12 +199,25 @@ def test_toxicity_learns_inflected_words(spark, docs):
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(table, toxicity.labelled_examples(table, table.where("doc_id < 200")))
-    right = sum((model.scores([text])[0][0] >= 0.5) == bool(toxic) for i, text, toxic in rows if i >= 200)
+    right = sum((model.index.value.scores([text], model.curve)[0][0] >= 0.5) == bool(toxic) for i, text, toxic in rows if i >= 200)
     assert right == 100
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
     assert toxicity.without_toxic(docs, labels).count() == docs.count()
 
 
+def test_postings_hold_every_word_of_every_example(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "POSTINGS_AT_ONCE", 50)
+    pick = random.Random(9)
+    texts = {i: " ".join(pick.choices(WORDS, k=pick.randrange(30))) for i in range(90)}
+    table = spark.createDataFrame([(i, text, i % 2) for i, text in texts.items()], "doc_id long, text string, toxic int")
+    index = toxicity.fit(table, toxicity.labelled_examples(table, table)).index.value
+    assert sorted(index.ids.tolist()) == [i for i, text in texts.items() if text]
+    for term, name in enumerate(index.terms.names):
+        own = slice(index.start[term], index.start[term + 1])
+        found = dict(zip(index.ids[index.example[own]].tolist(), index.count[own].tolist()))
+        assert found == {i: text.lower().split().count(name) for i, text in texts.items() if name in text.lower().split()}
+
+
 def test_example_texts_stay_on_the_executors(spark, monkeypatch):
     rows = [(i, "oak elm " + ("grumble" if i % 2 else "maple") * (i % 3 > 0), i % 2) for i in range(120)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
@@ -210,9 +226,10 @@ def test_example_texts_stay_on_the_executors(spark, monkeypatch):
     model = toxicity.fit(table, toxicity.labelled_examples(table, table))
     assert collected and not any("text" in columns for columns in collected)
     texts = dict((i, text) for i, text, _ in rows)
-    votes = [model.vote(*model.nearest([model.vector(texts[i])], without=[at])[0]) for at, i in enumerate(model.ids.tolist())]
+    index = model.index.value
+    votes = [index.vote(*index.nearest([index.vector(texts[i])], without=[at])[0]) for at, i in enumerate(index.ids.tolist())]
     assert len(votes) == 120
-    for fitted, expected in zip(model.curve, toxicity.isotonic(np.array(votes), model.toxic)):
+    for fitted, expected in zip(model.curve, toxicity.isotonic(np.array(votes), index.toxic)):
         assert fitted == pytest.approx(expected, abs=1e-4)
 
 

@@ -18,9 +18,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 BLOCK_EXAMPLES = 64
 TEXTS_AT_ONCE = 64
+# Postings that one task turns from vectors into lists by term.
+POSTINGS_AT_ONCE = 1 << 18
 # A word in more than this share of the examples is kept as a row instead of postings.
 COMMON = 1 / 16
 WORD = re.compile(r"[^\W\d_]+")
@@ -56,14 +60,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def example_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Every word of the examples, and how much its presence depends on the label (chi-square)."""
+def example_terms(examples: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Every word of the examples, how many hold it, and how much its presence depends on the label (chi-square)."""
     n, positive = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     counts = examples.select("text", "toxic").mapInArrow(_count_terms, "term string, toxic long, documents long")
     table = counts.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("documents").alias("m")).orderBy("term").toArrow()
     a, m = (table.column(c).to_numpy().astype(float) for c in ("a", "m"))
     spread = m * (n - m) * positive * (n - positive)
-    return table.column("term").to_pylist(), n * (a * n - m * positive) ** 2 / np.where(spread, spread, np.inf)
+    return table.column("term").to_pylist(), m, n * (a * n - m * positive) ** 2 / np.where(spread, spread, np.inf)
 
 
 class Terms:
@@ -87,30 +91,20 @@ class Terms:
 
 
 class NearestExamples:
-    """Block-max inverted index over the TF-IDF vectors of labelled examples, given as counts of ``terms``.
+    """Block-max inverted index over the TF-IDF vectors of labelled examples.
 
-    Until ``curve`` is fitted, scores are the plain votes.
+    ``ids`` and ``toxic`` describe the examples that hold a word, in the order of the index. The
+    postings of term ``t`` are ``start[t]`` to ``start[t + 1]`` of ``example`` (ascending places in
+    the index) and ``count`` (how often that example holds the term). ``wordless`` are the labels
+    of the other examples.
     """
 
-    def __init__(self, terms: Terms, idf: np.ndarray, ids: list[int], counts: list[tuple[np.ndarray, np.ndarray]], toxic: list[int]):
-        self.terms, self.idf = terms, idf
-        lead = [int(at[np.argmax((1 + np.log(n)) * idf[at])]) if len(at) else -1 for at, n in counts]
-        # Examples alike in their leading term share blocks, which keeps the block maxima telling.
-        order = sorted((i for i, term in enumerate(lead) if term >= 0), key=lambda i: (lead[i], ids[i]))
-        self.ids, self.toxic = np.array([ids[i] for i in order], np.int64), np.array([toxic[i] for i in order], np.int64)
-        # Postings by term: the example, and how often it holds the term.
-        term = np.concatenate([counts[i][0] for i in order]) if order else np.empty(0, np.int64)
-        by_term = np.argsort(term, kind="stable")
-        narrow = np.uint16 if len(order) <= 1 << 16 else np.uint32
-        self.example = np.repeat(np.arange(len(order), dtype=narrow), [len(counts[i][0]) for i in order])[by_term]
-        self.count = (np.concatenate([counts[i][1] for i in order]) if order else np.empty(0, np.int64)).astype(np.uint32)[by_term]
-        if self.count.max(initial=0) < 1 << 16:
-            self.count = self.count.astype(np.uint16)
-        self.start = np.searchsorted(term[by_term], np.arange(len(terms.names) + 1)).astype(np.int32)
-        empty = [toxic[i] for i, term in enumerate(lead) if term < 0]
-        self.no_terms = (sum(empty) + 1) / (len(empty) + 2) if len(toxic) else 0.0
-        self.base = (sum(toxic) + 1) / (len(toxic) + 2) if len(toxic) else 0.0
-        self.curve = isotonic(np.empty(0), self.toxic[:0])
+    def __init__(self, terms: Terms, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, start: np.ndarray, example: np.ndarray, count: np.ndarray, wordless: np.ndarray):
+        self.terms, self.idf, self.ids, self.toxic = terms, idf, ids, toxic
+        self.start, self.example, self.count = start, example, count
+        known = len(toxic) + len(wordless)
+        self.no_terms = (int(wordless.sum()) + 1) / (len(wordless) + 2) if known else 0.0
+        self.base = (int(toxic.sum()) + int(wordless.sum()) + 1) / (known + 2) if known else 0.0
 
     def _open(self) -> None:
         """Work out the weights of all postings, the rows of common words and their block maxima.
@@ -200,13 +194,13 @@ class NearestExamples:
         """Share of toxic examples among the neighbours, weighted by similarity; one vote for the base rate."""
         return float((scores @ self.toxic[found] + 0.1 * self.base) / (scores.sum() + 0.1))
 
-    def scores(self, texts: Sequence[str | None]) -> list[tuple[float, list[dict]]]:
-        """Score and evidence of each text."""
+    def scores(self, texts: Sequence[str | None], curve: tuple[np.ndarray, np.ndarray]) -> list[tuple[float, list[dict]]]:
+        """Score and evidence of each text; ``curve`` turns votes into scores."""
         out = []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             for found, near in self.nearest([self.vector(t) for t in texts[start : start + TEXTS_AT_ONCE]]):
                 evidence = [{"example": int(self.ids[i]), "similarity": float(s), "toxic": int(self.toxic[i])} for i, s in zip(found[:3], near)]
-                out.append((float(np.interp(self.vote(found, near), *self.curve)) if len(found) else self.no_terms, evidence))
+                out.append((float(np.interp(self.vote(found, near), *curve)) if len(found) else self.no_terms, evidence))
         return out
 
 
@@ -224,10 +218,17 @@ def isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndar
     return vote / count, total / count
 
 
-def fit(docs: DataFrame, examples: DataFrame, text: str = "text") -> NearestExamples:
+class Model(NamedTuple):
+    """A fitted index, already on its way to the executors, and the curve from votes to scores."""
+
+    index: Broadcast[NearestExamples]
+    curve: tuple[np.ndarray, np.ndarray]
+
+
+def fit(docs: DataFrame, examples: DataFrame, text: str = "text") -> Model:
     """Index ``examples`` (id, text, toxic: at most ``MAX_EXAMPLES`` rows) with term weights from ``docs``."""
-    examples = stored(examples.select("id", "text", F.col("toxic").cast("int").alias("toxic")), "toxicity_examples")
-    names, chi = example_terms(examples)
+    examples = stored(examples.select(F.col("id").cast("long").alias("id"), "text", F.col("toxic").cast("int").alias("toxic")), "toxicity_examples")
+    names, held, chi = example_terms(examples)
     terms = Terms(names)
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
@@ -243,28 +244,71 @@ def fit(docs: DataFrame, examples: DataFrame, text: str = "text") -> NearestExam
     frequency = np.zeros(len(names) + 1)
     found = docs.select(text).mapInArrow(present, "term int, documents long").groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
     frequency[found.column("term").to_numpy()] = found.column("documents").to_numpy()
-    idf = 1 + np.log((frequency[-1] + 1) / (frequency[:-1] + 1))
+    idf = ((1 + np.log((frequency[-1] + 1) / (frequency[:-1] + 1))) * (1 + np.sqrt(chi))).astype(np.float32)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.count(value.as_py()) for value in batch.column(2)]
+            lead = [int(at[np.argmax((1 + np.log(n)) * idf[at])]) if len(at) else -1 for at, n in found]
             columns = [pa.array([pair[i] for pair in found], pa.list_(pa.int32())) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), batch.column(1), *columns], ["id", "toxic", "terms", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(lead, pa.int32()), *columns], ["id", "toxic", "lead", "terms", "counts"])
+
+    vectors = examples.select("id", "toxic", "text").mapInArrow(counted, "id long, toxic int, lead int, terms array<int>, counts array<int>")
+    vectors = stored(vectors, "toxicity_vectors")
+    # Examples alike in their leading term share blocks, which keeps the block maxima telling.
+    rows = vectors.select("lead", "id", "toxic").toArrow().sort_by([("lead", "ascending"), ("id", "ascending")])
+    lead, ids, toxic = (rows.column(c).to_numpy() for c in ("lead", "id", "toxic"))
+    start = np.r_[0, np.cumsum(held)].astype(np.int64)
+    example, count = postings(vectors, ids[lead >= 0], start)
+    index = NearestExamples(terms, idf, ids[lead >= 0], toxic[lead >= 0], start, example, count, toxic[lead < 0])
+    sent = docs.sparkSession.sparkContext.broadcast(index)
+    return Model(sent, isotonic(votes_of_others(examples, sent, len(index.ids)), index.toxic))
 
-    # Texts can be of any length, so only their counts of words come to the driver.
-    rows = examples.select("id", "toxic", "text").mapInArrow(counted, "id long, toxic int, terms array<int>, counts array<int>").toArrow().sort_by("id")
-    counts = [tuple(rows.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("terms", "counts")) for i in range(len(rows))]
-    model = NearestExamples(terms, idf * (1 + np.sqrt(chi)), rows.column("id").to_pylist(), counts, rows.column("toxic").to_pylist())
-    model.curve = isotonic(votes_of_others(examples, model), model.toxic)
-    return model
 
+def postings(vectors: DataFrame, ids: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Postings of all terms, ordered by term and example: places in ``ids`` and counts.
 
-def votes_of_others(examples: DataFrame, model: NearestExamples) -> np.ndarray:
-    """The vote on each example in the index by the other examples."""
-    shared = examples.sparkSession.sparkContext.broadcast(model)
+    Spark turns the vectors round, a range of terms with about ``POSTINGS_AT_ONCE`` postings at a
+    time; the driver only strings the finished ranges together.
+    """
+    cuts = np.unique(np.searchsorted(start, np.arange(POSTINGS_AT_ONCE, start[-1], POSTINGS_AT_ONCE)))
+    by_id = np.argsort(ids)
+    narrow = np.uint16 if len(ids) <= 1 << 16 else np.uint32
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, counts = batch.column(1).flatten(), batch.column(2).flatten()
+            row = np.repeat(np.arange(batch.num_rows), batch.column(1).value_lengths().to_numpy())
+            part = np.searchsorted(cuts, terms.to_numpy(), side="right")
+            first = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(part) != 0)][: len(row)])
+            place = by_id[np.searchsorted(ids, batch.column(0).to_numpy()[row[first]], sorter=by_id)]
+            ends = pa.array(np.r_[first, len(row)], pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, values) for values in (terms, counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(part[first], pa.int32()), pa.array(place, pa.int32()), *lists], ["part", "example", "terms", "counts"])
+
+    def turned(table: pa.Table) -> pa.Table:
+        term, count = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("terms", "counts"))
+        example = np.repeat(table.column("example").to_numpy(), table.column("terms").combine_chunks().value_lengths().to_numpy())
+        order = np.lexsort((example, term))
+        packed = [example[order].astype(narrow).tobytes(), count[order].astype(np.uint32).tobytes()]
+        return pa.table({"part": table.column("part")[:1], "examples": pa.array(packed[:1], pa.binary()), "counts": pa.array(packed[1:], pa.binary())})
+
+    pieces = vectors.select("id", "terms", "counts").mapInArrow(cut, "part int, example int, terms array<int>, counts array<int>")
+    found = pieces.groupBy("part").applyInArrow(turned, "part int, examples binary, counts binary").toArrow().sort_by("part")
+    example, count = np.empty(start[-1], narrow), np.empty(start[-1], np.uint32)
+    at = 0
+    for examples, counts in zip(found.column("examples"), found.column("counts")):
+        own = np.frombuffer(examples.as_buffer(), narrow)
+        example[at : at + len(own)], count[at : at + len(own)] = own, np.frombuffer(counts.as_buffer(), np.uint32)
+        at += len(own)
+    return example, count.astype(np.uint16) if count.max(initial=0) < 1 << 16 else count
+
+
+def votes_of_others(examples: DataFrame, index: Broadcast[NearestExamples], n: int) -> np.ndarray:
+    """The vote on each of the ``n`` examples in the index by the other examples."""
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = index.value
         place = {example: i for i, example in enumerate(model.ids.tolist())}
         for batch in batches:
             rows, votes = [(place[i], text) for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if i in place], []
@@ -273,8 +317,8 @@ def votes_of_others(examples: DataFrame, model: NearestExamples) -> np.ndarray:
                 votes += [model.vote(*near) for near in model.nearest([model.vector(text) for _, text in some], without=[at for at, _ in some])]
             yield pa.RecordBatch.from_arrays([pa.array([at for at, _ in rows], pa.int64()), pa.array(votes, pa.float64())], ["example", "vote"])
 
-    votes = np.empty(len(model.ids))
-    found = examples.select(F.col("id").cast("long"), "text").mapInArrow(voted, "example long, vote double").toArrow()
+    votes = np.empty(n)
+    found = examples.select("id", "text").mapInArrow(voted, "example long, vote double").toArrow()
     votes[found.column("example").to_numpy()] = found.column("vote").to_numpy()
     return votes
 
@@ -289,13 +333,13 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int = MAX_EXAMP
     return docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id").dropDuplicates(["id"])
 
 
-def toxicity(model: NearestExamples, docs: DataFrame, text: str = "text") -> Column:
+def toxicity(model: Model, text: str = "text") -> Column:
     """Score (0 to 1) and evidence of each text; null, empty and unmatched texts get the rate of such examples."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    index, curve = model
 
     @F.arrow_udf(SCORED)
     def scored(texts: pa.Array) -> pa.Array:
-        found = shared.value.scores(texts.to_pylist())
+        found = index.value.scores(texts.to_pylist(), curve)
         evidence = pa.list_(pa.struct([("example", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], evidence)], ["score", "evidence"])
 
@@ -305,7 +349,7 @@ def toxicity(model: NearestExamples, docs: DataFrame, text: str = "text") -> Col
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` without those scored ``threshold`` or higher by a model fitted on ``labels``."""
     model = fit(docs, labelled_examples(docs, labels))
-    return docs.where(toxicity(model, docs)["score"] < threshold)
+    return docs.where(toxicity(model)["score"] < threshold)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +360,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     model = fit(docs, labelled_examples(docs, read_table(spark, data_dir, "labels").where(~held_out)))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(model, docs).alias("found"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(model).alias("found"))
     return scored.select(
         "doc_id", "held_out", F.col("found.score").alias("score"), (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
         F.col("found.evidence").alias("evidence"),
