@@ -356,3 +356,88 @@ def test_crowded_formats_still_get_distinct_surrogates(spark):
 def test_places_and_institutes_are_no_people():
     text = "From Victoria Station to Florence Italy and the Max Planck Institute."
     assert surrogates.find_entities(text) == []
+
+
+def test_every_stretch_of_the_mix_is_near_the_weights(spark):
+    many = spark.range(6000).selectExpr("id as doc_id", "repeat('w ', cast(5 + id % 20 as int)) as text", "array('a', 'b', 'c')[id % 3] as source")
+    order = [(r["source"], len(r["text"].split())) for r in mixing.mixed_documents(many).collect()]
+    for start in range(0, len(order) - 500, 500):
+        words = Counter()
+        for source, size in order[start : start + 500]:
+            words[source] += size
+        assert [words[s] / words.total() for s in "abc"] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.02)
+
+
+def test_mixed_documents_appear_as_often_as_they_are_taken(spark, docs):
+    many = spark.range(900).selectExpr("id as doc_id", "repeat('w ', cast(1 + id % 9 as int)) as text", "if(id % 9 < 2, 'a', 'b') as source")
+    taken = {r["doc_id"]: r for r in mixing.words_taken(mixing.mix_sources(many)).collect()}
+    seen = Counter(r["doc_id"] for r in mixing.mixed_documents(many).collect())
+    for i, r in taken.items():
+        assert abs(seen[i] - r["taken"] / r["size"]) <= 0.5 and seen[i] <= len(r["slots"]) and r["slots"] == sorted(r["slots"])
+    wordless = [r["doc_id"] for r in docs.where("text is null").collect()]
+    assert Counter(r["doc_id"] for r in mixing.mixed_documents(docs).where("text is null").collect()) == Counter(wordless)
+
+
+def test_columns_of_the_data_keep_their_values(spark):
+    names = ["_arc", "_shard", "_path", "_host", "_found", "_row", "_changes", "matches", "n_words", "_copies", "_key", "_slot", "_place"]
+    own = [F.concat(F.lit(name), F.col("id")).alias(name) for name in names]
+    # The address is made up for this test.
+    text = F.lit("write to someone@example.org about maple and oak")
+    table = spark.range(20).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("a").alias("source"), F.lit("http://a.org/x").alias("url"), *own)
+    benchmark = spark.createDataFrame([("q", "birch " * 12)], "item_id string, text string")
+    results = [
+        sharding.with_shard(table, 3), url_rules.judge_urls(table, {"org/": True}), surrogates.with_surrogates(table, b"key"),
+        decontamination.clean_documents(table, benchmark), mixing.mixed_documents(table),
+    ]
+    for result in results:
+        rows = result.collect()
+        assert len(rows) == 20 and all(r[name] == f"{name}{r['doc_id']}" for r in rows for name in names)
+
+
+def test_long_hosts_match_rules_without_probing_every_suffix(tmp_path):
+    name = url_rules.RuleTable.write(str(tmp_path), {"example.org/": False, "b.example.org/x": True, "org/": True})
+    table = url_rules.RuleTable(str(tmp_path), name)
+    long_host = "a." * 20_000 + "example.org"
+    hosts = [long_host, "b.example.org", "badexample.org", "org", "", "example.org."]
+    found = table.match(hosts, ["/", "/xyz", "/", "/", "/", "/"])
+    assert found == [("example.org/", False), ("b.example.org/x", True), ("org/", True), ("org/", True), None, None]
+
+
+def test_self_repeating_passages_join_into_whole_matches(monkeypatch):
+    texts = [("a", "oak " * 40), ("b", "ash elm fir " * 9 + "yew"), ("c", "yew oak")]
+    known = decontamination.BenchmarkSuffixes(texts, 10)
+    words = ("oak " * 70 + "ash elm fir " * 12 + "yew oak " + "oak " * 9).split()
+    tokens = np.array([known.vocabulary[w.encode()] for w in words])
+    whole = known.find(tokens)
+    monkeypatch.setattr(decontamination, "PAIRS_AT_ONCE", 7)
+    assert sorted(known.find(tokens).tolist()) == sorted(whole.tolist())
+    expected = set()
+    for item, (_, text) in enumerate(texts):
+        own = text.split()
+        for i in range(len(own)):
+            for j in range(len(words)):
+                if own[i] == words[j] and not (i and j and own[i - 1] == words[j - 1]):
+                    n = next((n for n in range(min(len(own) - i, len(words) - j)) if own[i + n] != words[j + n]), min(len(own) - i, len(words) - j))
+                    if n >= min(10, len(own)):
+                        expected.add((item, i, j, n))
+    assert {tuple(m) for m in whole.tolist()} == expected
+
+
+def test_full_cells_are_split_without_losing_links(monkeypatch):
+    pick = np.random.default_rng(4)
+    prints = pick.integers(0, 1 << 63, 200, np.uint64)
+    prints = np.unique(np.concatenate([prints ^ np.uint64(sum(1 << int(b) for b in pick.choice(64, n, replace=False))) for n in range(5)]))
+
+    def groups(links):
+        root = {int(p): int(p) for p in prints}
+        def top(x):
+            while root[x] != x:
+                x = root[x]
+            return x
+        for a, b in links:
+            root[max(top(a), top(b))] = min(top(a), top(b))
+        return [top(int(p)) for p in prints]
+
+    expected = groups(simhash.linked(prints, 4))
+    monkeypatch.setattr(simhash, "FULL_CELL", 50)
+    assert groups(simhash.linked(prints, 4)) == expected and len(set(expected)) < len(prints)

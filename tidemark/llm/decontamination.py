@@ -19,13 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.llm.columns import free_names
 from tidemark.llm.storage import read_table
 
 WINDOW_WORDS = 10
 # Benchmark text sent to the tasks at once; a larger benchmark is searched in several passes.
-BENCHMARK_BLOCK_BYTES = 16 << 20
+BENCHMARK_BLOCK_BYTES = 4 << 20
 # Document text per suffix array.
 TRAINING_BLOCK_BYTES = 16 << 20
+# Pairs of equal windows that are joined into longer matches at once.
+PAIRS_AT_ONCE = 1 << 20
 
 # A-Z to a-z; every other ASCII character but digits and a-z separates words.
 _WORD_BYTES = bytes(
@@ -68,7 +71,7 @@ class BenchmarkSuffixes:
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.vocabulary: dict[bytes, int] = {}
         self.names: list[str] = []
-        item_of, word_of, length, heads = [], [], [], []
+        item_of, word_of, length, heads, width = [], [], [], [], []
         self.shortest, self.longest = window, 1
         for name, text in items:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
@@ -82,8 +85,10 @@ class BenchmarkSuffixes:
                 length.append(size)
                 heads.append(ids[i : i + size] + [0] * (window - size))
             self.names.append(name)
+            width.append(size)
+        self.width = np.array(width, np.int64)
         self.item, self.word, self.length = (np.array(x, np.int64) for x in (item_of, word_of, length))
-        self.heads = np.array(heads, np.int64).reshape(-1, window)
+        self.heads = np.array(heads, np.int32).reshape(-1, window)
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """Longest matches in ``tokens`` (0 between texts): rows of item, item word, place, words."""
@@ -109,9 +114,18 @@ class BenchmarkSuffixes:
         array = suffix_order(text, begins, min(self.longest, len(text)))
         low, high = self._bound(text, array, False), self._bound(text, array, True)
         hits = high - low
-        suffix = np.repeat(np.arange(len(hits)), hits)
-        at = array[np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(low, hits)]
-        return self._joined(suffix, old[at])
+        upto = np.cumsum(hits)
+        matches, begin = [none], 0
+        # A passage that repeats itself pairs each of its windows with many places. Pairs are joined
+        # a part at a time, because what they join into is far smaller than they are.
+        while begin < len(hits):
+            end = max(begin + 1, int(np.searchsorted(upto, (upto[begin - 1] if begin else 0) + PAIRS_AT_ONCE, side="right")))
+            own = hits[begin:end]
+            suffix = np.repeat(np.arange(begin, end), own)
+            at = old[array[np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own) + np.repeat(low[begin:end], own)]]
+            matches.append(self._joined(np.stack([self.item[suffix], self.word[suffix], at, self.length[suffix]], axis=1)))
+            begin = end
+        return self._joined(np.concatenate(matches)) if len(matches) > 2 else matches[-1]
 
     def _bound(self, text: np.ndarray, array: np.ndarray, after: bool) -> np.ndarray:
         """Binary search of every suffix head: where its matches begin, or end, in the array."""
@@ -130,12 +144,14 @@ class BenchmarkSuffixes:
             high = np.where(open_ & ~right, middle, high)
         return low
 
-    def _joined(self, suffix: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Windows that follow each other in both texts, joined into the longest matches."""
-        item, word, size = self.item[suffix], self.word[suffix], self.length[suffix]
+    def _joined(self, matches: np.ndarray) -> np.ndarray:
+        """Matches (item, item word, place, words) whose windows follow each other in both texts, made one."""
+        item, word, at, size = matches.T
         order = np.lexsort((at, at - word, item))
-        item, word, size, at = item[order], word[order], size[order], at[order]
-        new = np.r_[True, (np.diff(item) != 0) | (np.diff(at - word) != 0) | (np.diff(at) != 1)][: len(item)]
+        item, word, at, size = matches[order].T
+        # Where the next window of the same match would begin.
+        following = at + size - self.width[item] + 1
+        new = np.r_[True, (np.diff(item) != 0) | (np.diff(at - word) != 0) | (at[1:] != following[:-1])][: len(item)]
         starts = np.flatnonzero(new)
         last = np.r_[starts[1:], len(item)][: len(starts)] - 1
         return np.stack([item[starts], word[starts], at[starts], at[last] + size[last] - at[starts]], axis=1)
@@ -175,23 +191,24 @@ def _search(suffixes, text_at: int, matches_at: int):
     return run
 
 
-def with_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+def with_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, text: str = "text", item_id: str = "item_id", item_text: str = "text", into: tuple[str, str] = ("n_words", "matches")) -> DataFrame:
     """``docs`` with ``n_words`` and ``matches``, the longest verbatim matches with benchmark items.
 
     A match has at least ``window`` words; an item with fewer words must match whole. Each gives
     the item, its first word in the item and in the document, and its number of words. Null or
     wordless texts and items match nothing; an item without an id is named by the empty string.
-    Input columns named ``n_words`` or ``matches`` are replaced.
+    ``into`` names the two new columns; input columns of those names are replaced.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), F.col(item_text).alias("body")).where("body is not null")
     size = items.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     passes = size // BENCHMARK_BLOCK_BYTES + 1
-    frame = docs.drop("n_words", "matches").withColumn("matches", F.lit(None).cast(MATCHES)).withColumn("n_words", F.lit(0).cast("long"))
+    n_words, matches = into
+    frame = docs.drop(n_words, matches).withColumn(matches, F.lit(None).cast(MATCHES)).withColumn(n_words, F.lit(0).cast("long"))
     for part in range(passes):
         rows = items.where(F.pmod(F.xxhash64("name", "body"), F.lit(passes)) == part).collect()
         known = spark.sparkContext.broadcast(BenchmarkSuffixes([(r["name"], r["body"]) for r in rows], window))
-        frame = frame.mapInArrow(_search(known, frame.columns.index(text), frame.columns.index("matches")), frame.schema)
+        frame = frame.mapInArrow(_search(known, frame.columns.index(text), frame.columns.index(matches)), frame.schema)
     return frame
 
 
@@ -211,7 +228,8 @@ def words_hit() -> Column:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without those that hold a benchmark passage."""
-    return with_matches(docs, benchmark, **options).where(F.size("matches") == 0).select(docs.columns)
+    into = free_names(docs, "n_words", "matches")
+    return with_matches(docs, benchmark, into=tuple(into), **options).where(F.size(into[1]) == 0).select(docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

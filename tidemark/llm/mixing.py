@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import free_names
 from tidemark.llm.storage import read_table, stored
 
 SCHEDULE_BITS = 17
@@ -143,22 +144,36 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repea
 
 
 def words_taken(mixed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Words the mix takes from each document, repeats counted: (key, size, source_size, target, taken)."""
+    """What the mix takes from each document: (key, size, source_size, target, taken, slots).
+
+    ``taken`` counts the words of all repeats; ``slots`` lists the slot in which each repeat begins.
+    """
     # The leading columns are those the rows are already partitioned by.
-    rows = mixed.groupBy("source_key", "range", "row", key, "size", "source_size", "target").agg(F.sum("words").alias("taken"))
-    return rows.select(key, "size", "source_size", "target", "taken")
+    document = ["source_key", "range", "row", key, "size", "source_size", "target"]
+    # A source's blocks follow its slots, so the first slot of a repeat holds its beginning.
+    repeats = mixed.groupBy(*document, "repeat").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+    begun = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("repeat", "slot")))
+    rows = repeats.groupBy(*document).agg(F.sum("words").alias("taken"), F.array_sort(begun)["slot"].alias("slots"))
+    return rows.select(key, "size", "source_size", "target", "taken", "slots")
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with each document repeated, or left out, as the mix takes it.
+    """``docs`` in the order of the mix, each repeated, or left out, as the mix takes it.
 
-    A document appears as often as the mix takes it, to the nearest whole number. Documents
-    without words carry nothing to mix and stay once. Rows that share a key share one decision.
+    A document appears as often as the mix takes it, to the nearest whole number, and each time
+    where the schedule begins it, so that every stretch of the result is near the target weights.
+    Documents without words carry nothing to mix; they stay once, anywhere. Rows that share a key
+    share one decision.
     """
-    taken = words_taken(mix_sources(docs, key=key, **options), key).groupBy(F.col(key).alias("_key"))
-    copies = taken.agg(F.when(F.sum("size") == 0, 1).otherwise(F.round(F.sum("taken") / F.sum("size"))).cast("int").alias("_copies"))
-    joined = docs.join(copies, docs[key].eqNullSafe(copies["_key"])).where("_copies > 0")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    own, place, slot = free_names(docs, "_key", "_place", "_slot")
+    taken = words_taken(mix_sources(docs, key=key, **options), key).groupBy(F.col(key).alias(own))
+    copies = F.when(F.sum("size") == 0, 1).otherwise(F.round(F.sum("taken") / F.sum("size"))).cast("int")
+    planned = taken.agg(copies.alias("copies"), F.max("slots").alias("slots")).where("copies > 0")
+    anywhere = F.pmod(F.xxhash64(own), F.lit(1 << SCHEDULE_BITS))
+    slots = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda i: F.coalesce(F.get("slots", i), F.get("slots", F.lit(0)), anywhere))
+    planned = planned.select(own, slots.alias(place))
+    joined = docs.join(planned, docs[key].eqNullSafe(planned[own])).withColumn(slot, F.explode(place))
+    return joined.orderBy(slot, F.xxhash64(own, F.lit("order"))).select(*[docs[c] for c in docs.columns])
 
 
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import free_names
 from tidemark.llm.storage import read_table
 
 RING_ARCS = 1 << 14
@@ -94,9 +95,10 @@ def with_shard(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "t
     Rows keep all their columns; an input column named ``shard`` is replaced. Null keys and null
     texts are hashed like any value, repeated rows stay together, an empty table stays empty.
     """
-    placed = _placed(docs, shards, key, text, slack).select(F.col("arc").alias("_arc"), F.col("shard").alias("_shard"))
-    joined = docs.withColumn("_arc", _arc(key, text)).join(F.broadcast(placed), "_arc")
-    return joined.withColumn("shard", F.col("_shard")).drop("_arc", "_shard")
+    arc, shard = free_names(docs, "_arc", "_shard")
+    placed = _placed(docs, shards, key, text, slack).select(F.col("arc").alias(arc), F.col("shard").alias(shard))
+    joined = docs.withColumn(arc, _arc(key, text)).join(F.broadcast(placed), arc)
+    return joined.withColumn("shard", F.col(shard)).drop(arc, shard)
 
 
 def _placed(docs: DataFrame, shards: int, key: str, text: str, slack: float) -> DataFrame:

@@ -9,7 +9,8 @@ fingerprints that share a cell are verified bit by bit.
 
 Copies share a fingerprint and are joined in as one. Within a cell, linked fingerprints are found
 by a search that drops each one as soon as it is reached: a dense group of near copies costs a
-few passes and yields one link per member, never all pairs.
+few passes and yields one link per member, never all pairs. Cells that hold very many fingerprints
+are split by stretches of equal bits first.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 HASHES_AT_ONCE = 1 << 16
+# Cells with more fingerprints are split before they are compared one by one.
+FULL_CELL = 4096
 
 
 def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
@@ -84,7 +87,26 @@ def grid_cells(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def linked(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that connect the members of one cell as their pairwise distances do."""
+    """Links that connect the members of one cell as their pairwise distances do.
+
+    A full cell is first split by the bits themselves: of ``max_bits + 1`` equal stretches of bits,
+    two close fingerprints agree in at least one.
+    """
+    if len(prints) <= FULL_CELL:
+        return searched(prints, max_bits)
+    edges = np.linspace(0, 64, max_bits + 2).astype(int).tolist()
+    links = set()
+    for low, high in zip(edges, edges[1:]):
+        part = prints << np.uint64(64 - high) >> np.uint64(64 - high + low)
+        order = np.argsort(part, kind="stable")
+        for alike in np.split(prints[order], np.flatnonzero(np.diff(part[order])) + 1):
+            if len(alike) > 1:
+                links.update(searched(alike, max_bits))
+    return list(links)
+
+
+def searched(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Links found by following each fingerprint to all close ones not reached before."""
     links, waiting = [], prints
     while len(waiting) > 1:
         reached, waiting = [waiting[0]], waiting[1:]

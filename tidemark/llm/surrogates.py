@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.given_names import KNOWN_NAMES, NOT_SURNAMES
+from tidemark.llm.columns import free_names
 from tidemark.llm.storage import read_table, stored
 
 # Given names that surrogates are drawn from, by script and gender.
@@ -236,11 +237,12 @@ def with_surrogates(docs: DataFrame, key: bytes, text: str = "text") -> DataFram
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("value", pa.string()), ("part", pa.int32())]))
         return pa.array([[dict(zip(names, e)) for e in find_entities(t.as_py())] for t in texts], kind)
 
-    marked = docs.withColumn("_found", find(F.col(text))).withColumn("n_entities", F.size("_found"))
-    holders = stored(marked.where("n_entities > 0").withColumn("_row", F.monotonically_increasing_id()), "entity_documents")
-    uses = holders.select("_row", F.inline("_found"))
+    found, row, own_changes = free_names(docs, "_found", "_row", "_changes")
+    marked = docs.withColumn(found, find(F.col(text))).withColumn("n_entities", F.size(found))
+    holders = stored(marked.where("n_entities > 0").withColumn(row, F.monotonically_increasing_id()), "entity_documents")
+    uses = holders.select(F.col(row).alias("_row"), F.inline(found))
     named = uses.join(distinct_surrogates(uses, key), ["kind", "value"])
-    changes = named.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "surrogate", "part"))).alias("_changes"))
+    changes = named.groupBy(F.col("_row").alias(row)).agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "surrogate", "part"))).alias(own_changes))
 
     @F.arrow_udf("string")
     def replaced(texts: pa.Array, changes: pa.Array) -> pa.Array:
@@ -254,7 +256,7 @@ def with_surrogates(docs: DataFrame, key: bytes, text: str = "text") -> DataFram
         return pa.array(out, pa.string())
 
     columns = [*(c for c in docs.columns if c != "n_entities"), "n_entities"]
-    changed = holders.join(changes, "_row").withColumn(text, replaced(F.col(text), F.col("_changes")))
+    changed = holders.join(changes, row).withColumn(text, replaced(F.col(text), F.col(own_changes)))
     return marked.where("n_entities = 0").select(columns).unionByName(changed.select(columns))
 
 

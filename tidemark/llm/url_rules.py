@@ -19,6 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import free_names
 from tidemark.llm.storage import file_system, read_table
 from tidemark.session import new_run_folder
 
@@ -48,7 +49,7 @@ class RuleTable:
             return np.load(os.path.join(folder, f"{name}-{part}.npy"), mmap_mode="r")
 
         self.digests, self.ends, self.text = load("digests"), load("ends"), load("text")
-        self.allowed, self.lengths = load("allowed"), load("lengths")
+        self.allowed, self.lengths, self.hosts = load("allowed"), load("lengths"), load("hosts")
 
     @staticmethod
     def write(folder: str, rules: dict[str, bool]) -> str:
@@ -63,8 +64,9 @@ class RuleTable:
             "ends": np.cumsum([0, *map(len, texts)]),
             "text": np.frombuffer(b"".join(texts), np.uint8),
             "allowed": np.array(list(rules.values()), bool)[order],
-            # Lengths of the rules' paths, the only ones worth probing.
+            # Lengths of the rules' paths and hosts, the only ones worth probing.
             "lengths": np.array(sorted({len(r[r.index("/") :]) for r in rules}), np.int64),
+            "hosts": np.array(sorted({r.index("/") for r in rules}), np.int64),
         }
         fs, path = file_system(folder)
         fs.create_dir(path)
@@ -76,9 +78,11 @@ class RuleTable:
     def match(self, hosts: list[str], paths: list[str]) -> list[tuple[str, bool] | None]:
         """Per URL the longest rule that fits it, with its verdict."""
         probes, owner = [], []
+        sizes = self.hosts.tolist()
         for i, (host, path) in enumerate(zip(hosts, paths)):
-            labels = host.split(".")
-            suffixes = [".".join(labels[j:]) for j in range(len(labels))]
+            # The host itself and whatever follows one of its dots.
+            cuts = [len(host) - n for n in sizes if n <= len(host)]
+            suffixes = [host[at:] for at in cuts if at == 0 or host[at - 1] == "."]
             for n in self.lengths.tolist():
                 if n <= len(path):
                     probes += [(s + path[:n]).encode() for s in suffixes]
@@ -108,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, bool], default: str = "allow",
     spark = pages.sparkSession
     folder = new_run_folder(spark, "llm/url_rules")
     name = RuleTable.write(folder, rules)
-    for part in ("digests", "ends", "text", "allowed", "lengths"):
+    for part in ("digests", "ends", "text", "allowed", "lengths", "hosts"):
         spark.sparkContext.addFile(f"{folder}/{name}-{part}.npy")
     found = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
 
@@ -119,10 +123,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, bool], default: str = "allow",
         verdicts = [(None, default) if m is None else (m[0], "allow" if m[1] else "block") for m in matched]
         return pa.array([{"rule": r, "verdict": v} for r, v in verdicts], found)
 
-    host, path = url_host(url), url_path(url)
-    marked = pages.withColumn("_host", host).withColumn("_path", path).withColumn("_found", judged("_host", "_path"))
-    new = {"host": F.col("_host"), "path": F.col("_path"), "rule": F.col("_found.rule"), "verdict": F.col("_found.verdict")}
-    return marked.withColumns(new).drop("_host", "_path", "_found")
+    host, path, match = free_names(pages, "_host", "_path", "_found")
+    marked = pages.withColumns({host: url_host(url), path: url_path(url)}).withColumn(match, judged(host, path))
+    new = {"host": F.col(host), "path": F.col(path), "rule": F.col(match)["rule"], "verdict": F.col(match)["verdict"]}
+    return marked.withColumns(new).drop(host, path, match)
 
 
 # Host and path beginning: allowed or blocked.
