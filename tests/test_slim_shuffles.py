@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from tidemark.operators.scd2 import fold, requests_frame
+from tidemark.plans.extract_audits import page_duplicate_audit
 from tidemark.plans.revision_reports import cascade_width_tradeoff
 from tidemark.session import small_table
 from tidemark.sources.tables import CALL_LISTINGS, EXTRACT_RUNS
@@ -45,3 +46,10 @@ def test_widths_share_one_pass_over_the_grants(spark, landed):
     assert len(lines(report._jdf.queryExecution().optimizedPlan(), "beneficiario#")) <= 3
     # Windows of one day hold grant 2 alone, so grant 1 is missed; grant 3 is gone either way.
     assert sorted(map(tuple, report.collect())) == [(1, 4, 1, 0, 0), (365, 7, 0, 0, 0)]
+
+
+def test_page_duplicates_compare_digests(spark, landed):
+    report = page_duplicate_audit(spark, landed)
+    assert not [line for line in lines(report._jdf.queryExecution().optimizedPlan(), "Aggregate [") if "beneficiario" in line]
+    found = {r["extract_id"]: (r["rows"], r["distinct_rows"], r["distinct_keys"], r["repeated_rows"]) for r in report.collect()}
+    assert found == {1: (3, 3, 3, 0), 2: (4, 3, 2, 1)}
