@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import (
+    BODIES_AT_ONCE,
     canonical_json,
     canonical_record,
     canonical_text,
@@ -106,3 +107,10 @@ def test_parse_day_accepts_unpadded_and_rejects_impossible(spark):
     df = spark.createDataFrame([("2025-3-7",), ("2025-03-07",), ("2025-2-30",), ("7/3/2025",), (None,)], "d string")
     out = [r[0] for r in df.select(parse_day("d")).collect()]
     assert [str(x) if x else None for x in out] == ["2025-03-07", "2025-03-07", None, None, None]
+
+
+def test_bodies_keep_their_rows_across_slices(spark):
+    n = 2 * BODIES_AT_ONCE + 1
+    bodies = spark.range(0, n, 1, 1).select("id", F.when(F.col("id") % 3 > 0, F.format_string('{"b": 1.0, "a": %d}', "id")).alias("raw"))
+    found = {r["id"]: r["text"] for r in bodies.select("id", canonical_json(F.col("raw")).alias("text")).collect()}
+    assert found == {i: f'{{"a":{i},"b":1}}' if i % 3 else None for i in range(n)}
