@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +115,10 @@ def test_bodies_keep_their_rows_across_slices(spark):
     bodies = spark.range(0, n, 1, 1).select("id", F.when(F.col("id") % 3 > 0, F.format_string('{"b": 1.0, "a": %d}', "id")).alias("raw"))
     found = {r["id"]: r["text"] for r in bodies.select("id", canonical_json(F.col("raw")).alias("text")).collect()}
     assert found == {i: f'{{"a":{i},"b":1}}' if i % 3 else None for i in range(n)}
+
+
+def test_python_gets_long_bodies_in_small_batches(spark):
+    bodies = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("x"), 4000).alias("raw"))
+    together = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts), pa.int64()), "long")
+    found = bodies.select(canonical_json(F.col("raw")).alias("text"), together("raw").alias("together")).agg(F.count("text"), F.max("together")).first()
+    assert found[0] == 0 and found[1] < 4_000_000
