@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 
 from tidemark.operators.scd2 import fold, requests_frame
+from tidemark.plans import history_reports
 from tidemark.plans.extract_audits import page_duplicate_audit
 from tidemark.plans.revision_reports import cascade_width_tradeoff
 from tidemark.session import small_table
-from tidemark.sources.tables import CALL_LISTINGS, EXTRACT_RUNS
+from tidemark.sources.tables import CALL_LISTINGS, DETAIL_RESPONSES, EXTRACT_RUNS
 
 T1, T2 = (dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc) for day in (10, 11))
 GRANT = "extract_id long, page_no int, fetched_at timestamp, id long, beneficiario string, fechaAlta string"
@@ -31,6 +32,7 @@ def landed(spark, tmp_path_factory) -> str:
     small_table(spark, [ask(1, T1), ask(2, T2)], EXTRACT_RUNS).write.parquet(f"{folder}/extract_runs.parquet")
     small_table(spark, rows, GRANT).write.parquet(f"{folder}/grant_extracts.parquet")
     small_table(spark, [], CALL_LISTINGS).write.parquet(f"{folder}/call_listings.parquet")
+    small_table(spark, [], DETAIL_RESPONSES).write.parquet(f"{folder}/detail_responses.parquet")
     return folder
 
 
@@ -53,3 +55,10 @@ def test_page_duplicates_compare_digests(spark, landed):
     assert not [line for line in lines(report._jdf.queryExecution().optimizedPlan(), "Aggregate [") if "beneficiario" in line]
     found = {r["extract_id"]: (r["rows"], r["distinct_rows"], r["distinct_keys"], r["repeated_rows"]) for r in report.collect()}
     assert found == {1: (3, 3, 3, 0), 2: (4, 3, 2, 1)}
+
+
+def test_deleted_keys_read_the_grants_once(spark, landed):
+    report = history_reports.deleted_keys_report(spark, landed)
+    reads = lines(report._jdf.queryExecution().optimizedPlan(), "Relation [")
+    assert len([read for read in reads if "beneficiario#" in read]) == 1
+    assert [tuple(r) for r in report.collect()] == [("concesiones_busqueda", "[3]", T2.replace(tzinfo=None), 2, dt.date(2025, 1, 2))]
