@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tidemark.operators.scd2 import fold, requests_frame
-from tidemark.plans import history_reports
+from tidemark.plans import history_reports, windows
 from tidemark.plans.extract_audits import page_duplicate_audit
 from tidemark.plans.revision_reports import cascade_width_tradeoff
 from tidemark.session import small_table
@@ -62,3 +62,12 @@ def test_deleted_keys_read_the_grants_once(spark, landed):
     reads = lines(report._jdf.queryExecution().optimizedPlan(), "Relation [")
     assert len([read for read in reads if "beneficiario#" in read]) == 1
     assert [tuple(r) for r in report.collect()] == [("concesiones_busqueda", "[3]", T2.replace(tzinfo=None), 2, dt.date(2025, 1, 2))]
+
+
+def test_rerun_stores_digests_instead_of_records(spark, landed, monkeypatch):
+    stored = []
+    write = history_reports.rewrite_history
+    monkeypatch.setattr(history_reports, "rewrite_history", lambda *given: stored.append(write(*given)) or stored[-1])
+    found = {r["endpoint"]: tuple(r)[1:] for r in history_reports.rerun_idempotence_check(spark, landed).collect()}
+    assert found == {windows.GRANTS_SPEC.name: (2, 0, 0, 2, 0, 0)}
+    assert dict(stored[0].dtypes)["payload"] == "bigint"
