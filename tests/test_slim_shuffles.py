@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from tidemark.operators.history import repair_duplicate_current
 from tidemark.operators.scd2 import fold, requests_frame
 from tidemark.plans import history_reports, windows
 from tidemark.plans.extract_audits import page_duplicate_audit
@@ -71,3 +72,14 @@ def test_rerun_stores_digests_instead_of_records(spark, landed, monkeypatch):
     found = {r["endpoint"]: tuple(r)[1:] for r in history_reports.rerun_idempotence_check(spark, landed).collect()}
     assert found == {windows.GRANTS_SPEC.name: (2, 0, 0, 2, 0, 0)}
     assert dict(stored[0].dtypes)["payload"] == "bigint"
+
+
+def test_repair_of_copies_leaves_the_records_of_other_keys_in_place(spark):
+    current, closed = (None, True, T2, None), (T2, False, T1, None)
+    row = lambda key, payload, end=current: (key, "h", T1, *end, payload)
+    rows = [row("a", "1"), row("a", "1"), row("b", "1"), row("b", "2"), row("c", "1"), row("d", "1", closed), row("d", "1", closed), row(None, "1"), row(None, "1")]
+    history = small_table(spark, rows, "_natural_key string, _row_hash string, _valid_from timestamp, _valid_to timestamp, _is_current boolean, _synced_at timestamp, _reg_date date, payload string")
+    repaired = repair_duplicate_current(history)
+    kept = sorted((r["_natural_key"] or "", r["payload"]) for r in repaired.collect())
+    assert kept == [("", "1"), ("a", "1"), ("b", "1"), ("b", "2"), ("c", "1"), ("d", "1"), ("d", "1")]
+    assert lines(repaired._jdf.queryExecution().executedPlan(), "BroadcastHashJoin")
