@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidemark.operators import staging
 from tidemark.operators.history import repair_duplicate_current
 from tidemark.operators.scd2 import fold, requests_frame
 from tidemark.plans import history_reports, windows
 from tidemark.plans.extract_audits import page_duplicate_audit
 from tidemark.plans.revision_reports import cascade_width_tradeoff
+from tidemark.plans.snapshots import reconcile_snapshots
 from tidemark.session import small_table
 from tidemark.sources.tables import CALL_LISTINGS, DETAIL_RESPONSES, EXTRACT_RUNS
 
@@ -83,3 +86,11 @@ def test_repair_of_copies_leaves_the_records_of_other_keys_in_place(spark):
     kept = sorted((r["_natural_key"] or "", r["payload"]) for r in repaired.collect())
     assert kept == [("", "1"), ("a", "1"), ("b", "1"), ("b", "2"), ("c", "1"), ("d", "1"), ("d", "1")]
     assert lines(repaired._jdf.queryExecution().executedPlan(), "BroadcastHashJoin")
+
+
+def test_many_rows_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 10)
+    snapshot = spark.range(200).withColumn("name", F.lit("n"))
+    history = reconcile_snapshots(spark, [(snapshot, T1), (snapshot.where("id < 150"), T2)], ["id"]).history
+    held = [r["count"] for r in history.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 200 and len(held) > 20 and max(held) < 40

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +27,15 @@ def reconcile_snapshots(
     Snapshot ``i`` (from 1) is logged as run ``i``.
     """
     spec = EntitySpec(name, tuple(key), deletion=DELETE_FULL)
-    staged = checks = None
-    request_rows = []
-    for i, (frame, at) in enumerate(snapshots, start=1):
-        cols = frame.columns
-        tagged = frame.withColumn("extract_id", F.lit(i).cast("long"))
-        part = stage_typed(tagged, cols, key, pick=())
-        check = stage_typed(tagged, cols, key, pick=(), spread=False)
-        staged = part if staged is None else staged.unionByName(part)
-        checks = check if checks is None else checks.unionByName(check)
-        request_rows.append((i, name, "full", None, None, None, at))
+    tagged = [frame.withColumn("extract_id", F.lit(i).cast("long")) for i, (frame, _) in enumerate(snapshots, start=1)]
+
+    def staged(tasks: int | None = None, spread: bool = True) -> DataFrame:
+        parts = [stage_typed(rows, frame.columns, key, pick=(), spread=spread, tasks=tasks) for rows, (frame, _) in zip(tagged, snapshots)]
+        return reduce(DataFrame.unionByName, parts)
+
+    request_rows = [(i, name, "full", None, None, None, at) for i, (_, at) in enumerate(snapshots, start=1)]
     requests = spark.createDataFrame(
         request_rows,
         "extract_id long, endpoint string, run_type string, date_from date, date_to date, upper_bound string, requested_at timestamp",
     ).withColumns({"_win_start": F.col("date_from"), "_win_end": F.col("date_to"), "_valid": F.lit(True)})
-    return sync_entity(spec, requests, staged, history, checks=checks)
+    return sync_entity(spec, requests, staged, history, checks=staged(spread=False))
