@@ -12,6 +12,7 @@ from tidemark.operators.history import repair_duplicate_current
 from tidemark.operators.scd2 import fold, requests_frame
 from tidemark.plans import history_reports, windows
 from tidemark.plans.extract_audits import page_duplicate_audit
+from tidemark.plans.redaction import merge_equal_versions
 from tidemark.plans.revision_reports import cascade_width_tradeoff
 from tidemark.plans.snapshots import reconcile_snapshots
 from tidemark.session import small_table
@@ -88,6 +89,17 @@ def test_repair_of_copies_leaves_the_records_of_other_keys_in_place(spark):
     assert lines(repaired._jdf.queryExecution().executedPlan(), "BroadcastHashJoin")
 
 
+def test_merging_versions_leaves_the_records_of_other_keys_in_place(spark):
+    row = lambda key, start, end: (key, "h", start, end, end is None, start, None, "{}")
+    rows = [row("a", T1, T2), row("a", T2, None), row("b", T1, None), row(None, T1, T2), row(None, T2, None)]
+    history = small_table(spark, rows, "_natural_key string, _row_hash string, _valid_from timestamp, _valid_to timestamp, _is_current boolean, _synced_at timestamp, _reg_date date, payload string")
+    merged = merge_equal_versions(history)
+    found = sorted((r["_natural_key"] or "", r["_valid_from"], r["_valid_to"]) for r in merged.collect())
+    start = T1.replace(tzinfo=None)
+    assert found == [("", start, None), ("a", start, None), ("b", start, None)]
+    assert lines(merged._jdf.queryExecution().executedPlan(), "BroadcastHashJoin")
+
+
 def test_many_rows_are_dealt_out_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(staging, "ROWS_PER_TASK", 10)
     snapshot = spark.range(200).withColumn("name", F.lit("n"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.fingerprint import canonical_record, payload_json, row_hash
+from tidemark.operators.scd2 import BROADCAST_ROW_LIMIT
 from tidemark.plans import windows
 from tidemark.plans.engine import EntitySpec
 from tidemark.plans.store import HistoryStore
@@ -59,7 +60,19 @@ def redact_records(records: DataFrame, policy: RedactionPolicy) -> DataFrame:
 
 
 def merge_equal_versions(history: DataFrame) -> DataFrame:
-    """Join versions of a key that follow each other without a gap and have the same hash."""
+    """Join versions of a key that follow each other without a gap and have the same hash.
+
+    Most keys have one version, whose record stays where it is. Keys are counted by digest; one that
+    only shares a digest with another is looked at for nothing.
+    """
+    several = history.groupBy(F.xxhash64(K).alias("_digest")).agg(F.count("*").alias("_n")).where("_n > 1").select("_digest", F.lit(True).alias("_several"))
+    if several.count() > BROADCAST_ROW_LIMIT:
+        return _merged(history)
+    marked = history.withColumn("_digest", F.xxhash64(K)).join(F.broadcast(several), "_digest", "left")
+    return marked.where("_several is null").select(*HISTORY_COLUMNS).unionByName(_merged(marked.where("_several").select(*HISTORY_COLUMNS)))
+
+
+def _merged(history: DataFrame) -> DataFrame:
     by_start = Window.partitionBy(K).orderBy("_valid_from")
     goes_on = (F.lag("_valid_to").over(by_start) == F.col("_valid_from")) & (F.lag(H).over(by_start) == F.col(H))
     upto = by_start.rowsBetween(Window.unboundedPreceding, 0)
