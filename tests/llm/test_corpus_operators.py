@@ -441,3 +441,14 @@ def test_full_cells_are_split_without_losing_links(monkeypatch):
     expected = groups(simhash.linked(prints, 4))
     monkeypatch.setattr(simhash, "FULL_CELL", 50)
     assert groups(simhash.linked(prints, 4)) == expected and len(set(expected)) < len(prints)
+
+
+def test_words_are_the_same_for_one_byte_texts_as_for_others():
+    every = "".join(f"a{chr(c)}B {chr(c)}{chr(c)} " for c in range(256))
+    assert toxicity.words_of(every) == toxicity.WORD.findall(every.lower())
+    assert toxicity.words_of("Œuvre ÉTÉ_2x²") == ["œuvre", "été", "x²"] and toxicity.words_of(None) == []
+
+
+def test_one_byte_texts_are_cut_without_the_pattern(monkeypatch):
+    monkeypatch.setattr(toxicity, "WORD", None)
+    assert toxicity.words_of("Été 2025, isn't it_so?") == ["été", "isn", "t", "it", "so"]

@@ -37,11 +37,18 @@ POSTINGS_AT_ONCE = 1 << 18
 # A word in more than this share of the examples is kept as a row instead of postings.
 COMMON = 1 / 16
 WORD = re.compile(r"[^\W\d_]+")
+LETTERS = bytes(c if WORD.fullmatch(chr(c)) else 32 for c in range(256))
 SCORED = "struct<score:double,evidence:array<struct<example:bigint,similarity:double,toxic:int>>>"
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """Runs of letters, in lower case."""
+    text = (text or "").lower()
+    try:
+        # Same words as the pattern finds, several times as fast, for texts of one byte a character.
+        return text.encode("latin-1").translate(LETTERS).decode("latin-1").split()
+    except UnicodeEncodeError:
+        return WORD.findall(text)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
